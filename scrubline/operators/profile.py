@@ -128,19 +128,21 @@ def range_summary(df: DataFrame, table: str, columns: Sequence[str], mean: bool
 
 
 def distinct_estimates(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column, one pass.
+    """HyperLogLog++ estimate of distinct non-NULL values per column.
 
+    Values are turned into (column, text) pairs and one sketch is kept per
+    column name, so the aggregation buffer holds one sketch per group rather
+    than one per column in a single very wide row. Text forms preserve
+    distinctness for every column type used here.
     Columns: table_name, column_name, distinct_estimate (double).
     """
-    names = df.columns
-    stats = df.agg(*[F.approx_count_distinct(n, rsd).alias(f"d{i}") for i, n in enumerate(names)])
-    entries = [
-        F.struct(F.lit(n).alias("column_name"), F.col(f"d{i}").cast("double").alias("distinct_estimate"))
-        for i, n in enumerate(names)
-    ]
-    return stats.select(F.explode(F.array(*entries)).alias("_e")).select(
-        F.lit(table).alias("table_name"), "_e.column_name", "_e.distinct_estimate"
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("string").alias("value")) for n in df.columns])
+    )
+    est = df.select(pairs.alias("_p")).groupBy(F.col("_p.column_name").alias("column_name")).agg(
+        F.approx_count_distinct("_p.value", rsd).cast("double").alias("distinct_estimate")
     )
+    return est.select(F.lit(table).alias("table_name"), "column_name", "distinct_estimate")
 
 
 def encoding_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
