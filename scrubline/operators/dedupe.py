@@ -80,3 +80,18 @@ def group_min_losers(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFra
         cond = c if cond is None else cond & c
     joined = df.join(mins, cond, "inner").where(F.col(id_col).isNotNull() & (F.col(id_col) != F.col("kept_id")))
     return joined.groupBy(id_col).agg(F.min("kept_id").alias("kept_id"))
+
+
+def rank_duplicates(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], rank_col: str = "rn") -> DataFrame:
+    """Number rows within each key group under ``order`` (1 is the survivor).
+
+    A full ranking puts each group in one task; use ``keep_first`` or
+    ``survivor_map`` when only the survivor matters, which combine before the
+    shuffle.
+    """
+    return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def dedupe_keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
+    """Keep the rank-1 row of each key group; NULL keys form one group."""
+    return keep_first(df, keys, order)

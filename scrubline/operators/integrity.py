@@ -69,3 +69,23 @@ def reassign_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, plac
     target = placeholder if isinstance(placeholder, Column) else F.lit(placeholder).cast(child.schema[fk].dataType)
     cols = [F.when(F.col("_known"), F.col(fk)).otherwise(target).alias(fk) if c == fk else F.col(c) for c in child.columns]
     return flagged.select(*cols)
+
+
+def alias_map(df: DataFrame, id_col: str, col: str, marker: str = "_dup@", replacement: str = "@") -> DataFrame:
+    """Map each row whose ``col`` holds ``marker`` to the smallest other id holding the unmarked value.
+
+    Columns: alias_id, original_id. One hop: only one replacement pass.
+    """
+    keyed = df.select(F.col(id_col).alias("_id"), F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+    aliases = keyed.where(F.col("_v").contains(marker)).select(
+        F.col("_id").alias("alias_id"), F.replace(F.col("_v"), F.lit(marker), F.lit(replacement)).alias("_t")
+    )
+    holders = keyed.select(F.col("_id").alias("original_id"), F.col("_v").alias("_h"))
+    pairs = aliases.join(holders, aliases["_t"] == holders["_h"]).where(F.col("alias_id") != F.col("original_id"))
+    return pairs.groupBy("alias_id").agg(F.min("original_id").alias("original_id"))
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` under ``name`` for SQL queries in this session."""
+    df.createOrReplaceTempView(name)
+    return df

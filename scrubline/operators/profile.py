@@ -151,3 +151,84 @@ def encoding_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataF
 
     counts = value_counts(df, table, columns)
     return counts.select("table_name", "column_name", "value", utf8_hex("value").alias("hex"), "row_count")
+
+
+def count_missing(df: DataFrame, col: str, trim: bool = True) -> DataFrame:
+    """Number of NULL or empty values (empty after trimming when ``trim``): column missing."""
+    c = F.col(col)
+    empty = (F.trim(c) if trim else c) == F.lit("")
+    return df.agg(F.count_if(c.isNull() | F.coalesce(empty, F.lit(False))).alias("missing"))
+
+
+def count_violations(df: DataFrame, predicate: Column) -> DataFrame:
+    """Number of rows where ``predicate`` holds: column violations."""
+    return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias("violations"))
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The column's domain, NULL included."""
+    return df.select(col).distinct()
+
+
+def distinct_combinations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct value combinations, sorted with NULLs last."""
+    return df.select(*cols).distinct().orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+
+
+def child_counts(df: DataFrame, fk: str) -> DataFrame:
+    """Rows per non-NULL foreign key, largest first: columns fk, count."""
+    return df.where(F.col(fk).isNotNull()).groupBy(fk).count().orderBy(F.col("count").desc(), F.col(fk).asc())
+
+
+def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+    """Key values held by more than one row: columns key, count."""
+    return df.groupBy(key).count().where(F.col("count") > 1)
+
+
+def repeat_parents(df: DataFrame, fk: str) -> DataFrame:
+    """Parents referenced by more than one child row (a profile, not a defect)."""
+    return duplicate_keys(df, fk)
+
+
+def duplicate_composite_keys(df: DataFrame, keys: Sequence[str], drop_nulls: bool = False) -> DataFrame:
+    """Key combinations held by more than one row; NULLs group together unless dropped."""
+    base = df.dropna(subset=list(keys)) if drop_nulls else df
+    return base.groupBy(*keys).count().where(F.col("count") > 1)
+
+
+def duplicate_normalized(df: DataFrame, col: str, drop_nulls: bool = False) -> DataFrame:
+    """Normal forms (trimmed, lower-cased) held by more than one row."""
+    base = df.where(F.col(col).isNotNull()) if drop_nulls else df
+    return base.groupBy(normal_form(col).alias("normal_form")).count().where(F.col("count") > 1)
+
+
+def numeric_summary(df: DataFrame, cols: Sequence[str], table: str = "") -> DataFrame:
+    """Minimum, maximum and mean per column (see ``range_summary``)."""
+    return range_summary(df, table, cols)
+
+
+def latest_date(df: DataFrame, col: str) -> DataFrame:
+    """The latest value of a date column: column latest."""
+    return df.agg(F.max(col).alias("latest"))
+
+
+def missing_by_group(df: DataFrame, col: str, by: str) -> DataFrame:
+    """NULL values of ``col`` counted per ``by`` value (NULL is a group)."""
+    return df.where(F.col(col).isNull()).groupBy(by).count()
+
+
+def sorted_extremes(df: DataFrame, col: str, id_col: str, desc: bool = False, n: int | None = None) -> DataFrame:
+    """Non-NULL values sorted to show the extremes, ties by id; optionally the first ``n``."""
+    order = F.col(col).desc() if desc else F.col(col).asc()
+    out = df.where(F.col(col).isNotNull()).orderBy(order, F.col(id_col).asc_nulls_first())
+    return out.limit(n) if n is not None else out
+
+
+def sorted_domain(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values in code-point order, NULL last."""
+    return df.select(col).distinct().orderBy(F.col(col).asc_nulls_last())
+
+
+def sample_violations(df: DataFrame, predicate: Column, order: Sequence[Column], n: int = 20) -> DataFrame:
+    """Up to ``n`` rows breaking ``predicate``, in a repeatable order."""
+    return df.where(predicate).orderBy(*order).limit(n)

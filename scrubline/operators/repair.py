@@ -82,3 +82,90 @@ def flagged(predicate: Column, existing: Column | None = None) -> Column:
     return F.when(F.coalesce(predicate, F.lit(False)), F.lit(True)).otherwise(
         F.coalesce(existing, F.lit(False)) if existing is not None else F.lit(False)
     )
+
+
+# ---------------------------------------------------------------- DataFrame-level repairs
+
+
+def normalize_email(df: DataFrame, col: str = "email") -> DataFrame:
+    """Lower-case and trim ``col``; invalid addresses are not fixed."""
+    return replace_column(df, col, normalized_email(col))
+
+
+def trim_column(df: DataFrame, cols) -> DataFrame:
+    """Trim spaces from each of ``cols`` (a name or a list of names)."""
+    for c in [cols] if isinstance(cols, str) else cols:
+        df = replace_column(df, c, F.trim(c))
+    return df
+
+
+def fill_missing(df: DataFrame, col: str, value: str = "unknown") -> DataFrame:
+    """Replace a NULL or exactly empty value; spaces-only text stays."""
+    return replace_column(df, col, filled(col, value))
+
+
+def blank_to_null_column(df: DataFrame, col: str) -> DataFrame:
+    """Turn values that are empty after trimming into NULL."""
+    return replace_column(df, col, blank_to_null(col))
+
+
+def normalize_phone(df: DataFrame, col: str = "phone", prefix: str = "+48", n: int = 9, sentinel: str = "unknown") -> DataFrame:
+    """Fill missing phones, then write phones with at least ``n`` digits as prefix + last ``n``."""
+    return replace_column(df, col, standardized_phone(col, prefix, n, sentinel))
+
+
+def mark_invalid(df: DataFrame, col: str, pattern: str, marker: str = "do weryf") -> DataFrame:
+    """Overwrite non-NULL values not matching ``pattern`` with ``marker``."""
+    return replace_column(df, col, marked_if_not(col, pattern, marker))
+
+
+def build_mapping(pairs: DataFrame, key: str = "variant", value: str = "canonical", position: str = "entry_no") -> DataFrame:
+    """Keyed lookup table from ordered (key, value) entries; the first entry of a key wins."""
+    return pairs.where(F.col(key).isNotNull()).groupBy(key).agg(F.min_by(value, position).alias(value))
+
+
+def map_values(df: DataFrame, col: str, mapping: DataFrame, key: str = "variant", value: str = "canonical", fold=F.lower) -> DataFrame:
+    """Replace ``col`` by the mapped value of its folded (untrimmed) form; others stay."""
+    return mapped_by_table(df, col, mapping, key, value, fold)
+
+
+# Polish capital letters and their lower-case forms, for folding with an ASCII-only lower().
+POLISH_UPPER = "ĄĆĘŁŃÓŚŹŻ"
+POLISH_LOWER = "ąćęłńóśźż"
+
+
+def map_values_folded(df: DataFrame, col: str, mapping: DataFrame, key: str = "variant", value: str = "canonical") -> DataFrame:
+    """``map_values`` after folding the Polish capitals to lower case; accents are kept."""
+    return map_values(df, col, mapping, key, value, fold=lambda c: F.lower(F.translate(c, POLISH_UPPER, POLISH_LOWER)))
+
+
+def canonicalize_categories(df: DataFrame, col: str, synonyms: Mapping[str, str]) -> DataFrame:
+    """Map trimmed, lower-cased labels through ``synonyms`` in one projection; others stay."""
+    return replace_column(df, col, mapped_by_literal(col, synonyms))
+
+
+def normalize_dates(df: DataFrame, col: str) -> DataFrame:
+    """Rewrite readable day-first date text (dd.MM.yyyy, dd/MM/yyyy) as ISO text; other text stays."""
+    from scrubline.functions.dates import iso_text_of_store_day
+
+    return replace_column(df, col, iso_text_of_store_day(col))
+
+
+def cast_column(df: DataFrame, col: str, dtype: str, on_error: str = "fail") -> DataFrame:
+    """Change a column's type; ``on_error='null'`` turns unconvertible values into NULL."""
+    if on_error not in ("fail", "null"):
+        raise ValueError("on_error must be 'fail' or 'null'")
+    c = F.col(col)
+    return replace_column(df, col, c.try_cast(dtype) if on_error == "null" else c.cast(dtype))
+
+
+def flag_rows(df: DataFrame, flag: str, predicate: Column) -> DataFrame:
+    """Add boolean ``flag`` (default False) if absent and set it where ``predicate`` holds; never clears it."""
+    if flag in df.columns:
+        return replace_column(df, flag, flagged(predicate, F.col(flag)))
+    return df.withColumn(flag, flagged(predicate))
+
+
+def clamp_min(df: DataFrame, col: str, floor: int = 0) -> DataFrame:
+    """Raise values below ``floor`` to it; NULL stays NULL."""
+    return replace_column(df, col, clamped_min(col, floor))

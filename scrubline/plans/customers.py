@@ -26,9 +26,9 @@ from scrubline.functions.text import (
 from scrubline.operators.audit import audit_columns, audit_rows
 from scrubline.operators.dedupe import keep_first, survivor_map
 from scrubline.operators.graph import connected_components
-from scrubline.operators.integrity import bounded_broadcast, childless, remap_foreign_key
+from scrubline.operators.integrity import alias_map, bounded_broadcast, childless, remap_foreign_key
 from scrubline.operators.profile import duplicate_groups
-from scrubline.operators.repair import marked_if_not, normalized_email, replace_column, standardized_phone
+from scrubline.operators.repair import build_mapping, marked_if_not, normalized_email, replace_column, standardized_phone
 from scrubline.operators.similarity import within_one_edit
 from scrubline.plans import retail
 from scrubline.sources.storage import job_folder, materialize
@@ -214,9 +214,7 @@ def with_marked_postal_codes(customers: DataFrame) -> DataFrame:
 
 def build_city_dictionary(variants: DataFrame) -> DataFrame:
     """Variant -> canonical town; the lowest entry number wins for a repeated variant."""
-    return variants.where(F.col("variant").isNotNull()).groupBy("variant").agg(
-        F.min_by("canonical", "entry_no").alias("canonical")
-    )
+    return build_mapping(variants, "variant", "canonical", "entry_no")
 
 
 def with_standard_cities(customers: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -414,17 +412,10 @@ FROM s LEFT JOIN w ON w.customer_id = s.new_id WHERE s.new_id IS NOT NULL
 def alias_pairs(customers: DataFrame, email_expr=None) -> DataFrame:
     """alias_customer_id -> original_customer_id, one hop, smallest original id."""
     e = email_expr if email_expr is not None else normal_form("email")
-    keyed = customers.select("customer_id", e.alias("_email")).where(F.col("_email").isNotNull())
-    aliases = keyed.where(F.col("_email").contains(ALIAS_MARKER)).select(
-        F.col("customer_id").alias("alias_customer_id"), F.replace(F.col("_email"), F.lit(ALIAS_MARKER), F.lit("@")).alias("_target")
-    )
-    holders = keyed.select(F.col("customer_id").alias("original_customer_id"), F.col("_email").alias("_held"))
-    pairs = aliases.join(holders, aliases["_target"] == holders["_held"], "inner").where(
-        F.col("alias_customer_id").isNotNull()
-        & F.col("original_customer_id").isNotNull()
-        & (F.col("alias_customer_id") != F.col("original_customer_id"))
+    keyed = customers.select("customer_id", e.alias("_email")).where(F.col("customer_id").isNotNull())
+    return alias_map(keyed, "customer_id", "_email", ALIAS_MARKER, "@").select(
+        F.col("alias_id").alias("alias_customer_id"), F.col("original_id").alias("original_customer_id")
     )
-    return pairs.groupBy("alias_customer_id").agg(F.min("original_customer_id").alias("original_customer_id"))
 
 
 def alias_customer_map(spark: SparkSession, base_dir: str) -> DataFrame:
