@@ -303,14 +303,21 @@ def email_survivor_map(customers: DataFrame, email_expr=None) -> DataFrame:
 def merge_by_email(customers: DataFrame, orders: DataFrame, email_expr=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keep the rank-1 row per normal email and move the others' orders to it.
 
-    Returns (survivors with ``_email`` and ``group_rows``, remapped orders, id map).
-    The NULL-email group also keeps only its survivor; its other members'
-    orders are not moved (they become orphans), as the reference run does.
+    Returns (survivors with ``_email``, remapped orders, id map). The NULL-email
+    group also keeps only its survivor; its other members' orders are not
+    moved (they become orphans), as the reference run does. Groups are ranked
+    once; the id map joins every member to its group's survivor.
     """
     keyed = customers.withColumn("_email", email_expr if email_expr is not None else normal_form("email"))
-    order = _survivor_order(customers)
-    kept = keep_first(keyed, ["_email"], order)
-    id_map = email_survivor_map(customers, email_expr)
+    kept = keep_first(keyed, ["_email"], _survivor_order(customers))
+    winners = kept.where(F.col("_email").isNotNull()).select(F.col("_email").alias("_g"), F.col("customer_id").alias("new_customer_id"))
+    members = keyed.where(F.col("_email").isNotNull() & F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("old_customer_id"), F.col("_email").alias("_m")
+    )
+    pairs = members.join(winners, members["_m"] == winners["_g"]).where(F.col("old_customer_id") != F.col("new_customer_id"))
+    id_map = pairs.groupBy("old_customer_id").agg(
+        F.min_by(F.struct("new_customer_id", F.col("_m").alias("normal_email")), F.col("new_customer_id")).alias("_b")
+    ).select("old_customer_id", "_b.new_customer_id", "_b.normal_email")
     moved = remap_foreign_key(orders, "customer_id", id_map, "old_customer_id", "new_customer_id")
     return kept, moved, id_map
 

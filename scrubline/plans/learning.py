@@ -243,7 +243,8 @@ def duplicate_customer_matcher(spark: SparkSession, base_dir: str, threshold: fl
     whose emails differ or are missing.
     """
     keys = _customer_keys(Tables(spark, base_dir).customers)
-    feats = pair_features(candidate_pairs(keys), keys)
+    # Fitting passes over the pairs many times; build them once.
+    feats = materialize(pair_features(candidate_pairs(keys), keys), f"{job_folder(spark, 'duplicate_customer_matcher', base_dir)}/pairs")
     assembler = VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features")
     data = assembler.transform(feats)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(data)

@@ -4,10 +4,10 @@
 run uses (customer repairs and merges, order de-duplication and dates, the
 no-orders segment, returns, categories and price flags, the placeholder
 product and orphan lines, stock), writes the results as one snapshot and
-returns its manifest. Intermediate results that several later steps read
-(the merged customers and remapped orders, the removed order ids) are
-written to the shared work folder first, so each step reads a short,
-durable lineage instead of recomputing the merges.
+returns its manifest. Results that later steps read (merged customers,
+cleaned orders, orders remapped to survivors, removed order ids) are read
+back from their written copies, so each step has a short, durable lineage
+instead of recomputing the merges.
 """
 
 from __future__ import annotations
@@ -25,39 +25,36 @@ from scrubline.plans.order_items import clean_order_item_tables, extract_return_
 from scrubline.plans.orders import clean_order_tables
 from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import RETURNS, STORE_TABLES
-from scrubline.sources.snapshot import read_manifest, read_snapshot_table, snapshot_summary, write_snapshot
+from scrubline.sources.snapshot import SnapshotWriter, read_manifest, read_snapshot_table, snapshot_summary, write_snapshot
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables
 
 
-def clean_all(spark: SparkSession, base_dir: str, work: str, as_of: dt.date = retail.AS_OF) -> dict[str, DataFrame]:
-    """All cleaned tables, in reference order, keyed by output name."""
+def clean_all(spark: SparkSession, base_dir: str, snapshot: SnapshotWriter, work: str, as_of: dt.date = retail.AS_OF) -> None:
+    """Write every cleaned table into ``snapshot``, in reference order.
+
+    Tables that later steps build on are read back from the snapshot, and the
+    two intermediate results that are not outputs (orders remapped to the
+    surviving customers, removed double-submit ids) go to ``work``.
+    """
     t = Tables(spark, base_dir)
     customers, orders, dictionary = clean_customer_tables(t.customers, t.shop_orders, t.city_variants)
-    customers = materialize(customers, f"{work}/customers")
+    customers = snapshot.add("customers", customers)
     orders = materialize(orders, f"{work}/orders_remapped")
     clean_orders, removed, quarantine = clean_order_tables(orders)
     removed = materialize(removed, f"{work}/removed_order_ids")
-    clean_orders = materialize(clean_orders, f"{work}/orders")
-    segment = childless(customers, "customer_id", clean_orders, "customer_id")
+    clean_orders = snapshot.add("orders", clean_orders)
+    snapshot.add("order_date_quarantine", quarantine)
+    snapshot.add("customers_without_orders", childless(customers, "customer_id", clean_orders, "customer_id"))
     lines, _ = clean_order_item_tables(t.order_items, orders, t.products, as_of, removed)
+    snapshot.add("order_items", lines)
     prior = t.prior_returns
-    new_returns = _new_returns(t, removed, as_of)
     top = prior.agg(F.max("return_id")).first()[0] or 0
-    returns = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(new_returns, int(top) + 1))
-    products = clean_product_table(t.products)
-    inventory = clean_inventory_table(t.inventory)
-    return {
-        "customers": customers,
-        "orders": clean_orders,
-        "order_items": lines,
-        "products": products,
-        "inventory": inventory,
-        "returns": returns,
-        "city_dictionary": dictionary,
-        "customers_without_orders": segment,
-        "order_date_quarantine": quarantine,
-    }
+    returns = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(_new_returns(t, removed, as_of), int(top) + 1))
+    snapshot.add("returns", returns)
+    snapshot.add("products", clean_product_table(t.products))
+    snapshot.add("inventory", clean_inventory_table(t.inventory))
+    snapshot.add("city_dictionary", dictionary)
 
 
 def _new_returns(t: Tables, removed: DataFrame, as_of: dt.date) -> DataFrame:
@@ -81,7 +78,9 @@ def clean_all_tables(spark: SparkSession, base_dir: str, as_of: dt.date = retail
     snap = f"{folder}/snapshot"
     manifest = read_manifest(spark, snap)
     if manifest is None:
-        manifest = write_snapshot(spark, clean_all(spark, base_dir, f"{folder}/work", as_of), snap)
+        writer = SnapshotWriter(spark, snap)
+        clean_all(spark, base_dir, writer, f"{folder}/work", as_of)
+        manifest = writer.commit()
     read_snapshot_table(spark, snap, "customers_without_orders").createOrReplaceTempView("customers_without_orders")
     return snapshot_summary(manifest)
 

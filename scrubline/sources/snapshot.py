@@ -34,24 +34,45 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame | None:
     return read_if_present(spark, f"{folder}/{MANIFEST}", MANIFEST_SCHEMA)
 
 
+class SnapshotWriter:
+    """Write tables one by one into a snapshot folder, then commit its manifest.
+
+    ``add`` returns the table read back from the snapshot, so later steps of
+    a pipeline can build on the durable copy instead of recomputing it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.rows: list[tuple[str, int, int]] = []
+
+    def add(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        back = self.spark.read.parquet(path)
+        self.rows.append((name, back.count(), len(back.columns)))
+        return back
+
+    def commit(self) -> DataFrame:
+        manifest = self.spark.createDataFrame(self.rows, MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/{MANIFEST}")
+        return read_manifest(self.spark, self.folder)
+
+
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write every table under ``folder`` and return the manifest read back.
 
     Row and column counts in the manifest are taken from the written files,
-    so they describe what a reader of the snapshot will see.
+    so they describe what a reader of the snapshot will see. A complete
+    snapshot already at ``folder`` is returned as it is.
     """
     done = read_manifest(spark, folder)
     if done is not None:
         return done
-    rows = []
+    writer = SnapshotWriter(spark, folder)
     for name, df in tables.items():
-        path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        back = spark.read.parquet(path)
-        rows.append((name, back.count(), len(back.columns)))
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{MANIFEST}")
-    return read_manifest(spark, folder)
+        writer.add(name, df)
+    return writer.commit()
 
 
 def read_snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
