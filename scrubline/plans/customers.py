@@ -584,3 +584,42 @@ def clean_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     materialize(moved, f"{folder}/orders")
     materialize(dictionary, f"{folder}/city_dictionary")
     return kept
+
+
+CLEAN_CUSTOMERS_SQL = """
+WITH d AS (SELECT variant, arg_min(canonical, entry_no) AS canonical FROM city_variants GROUP BY variant),
+f AS (SELECT c.*, CASE WHEN phone IS NULL OR phone = '' THEN 'unknown' ELSE phone END AS p, d.canonical
+      FROM customers c LEFT JOIN d ON lower(c.city) = d.variant),
+r AS (
+  SELECT customer_id, first_name, last_name, lower(trim(email, ' ')) AS email,
+    CASE WHEN length(regexp_replace(p, '[^0-9]', '', 'g')) >= 9 THEN '+48' || right(regexp_replace(p, '[^0-9]', '', 'g'), 9)
+         ELSE p END AS phone,
+    coalesce(canonical, city) AS city,
+    CASE WHEN postal_code IS NOT NULL AND NOT regexp_matches(postal_code, '^[0-9]{2}-[0-9]{3}\\z') THEN 'do weryf'
+         ELSE postal_code END AS postal_code,
+    registration_date, birth_date, marketing_channel, loyalty_member
+  FROM f),
+k AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY registration_date ASC NULLS LAST,
+    customer_id ASC NULLS LAST, first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST,
+    city NULLS FIRST, postal_code NULLS FIRST, birth_date NULLS FIRST, marketing_channel NULLS FIRST,
+    loyalty_member NULLS FIRST) AS rn FROM r) WHERE rn = 1),
+a AS (SELECT DISTINCT k1.customer_id AS alias_id FROM k k1 JOIN k k2 ON replace(k1.email, '_dup@', '@') = k2.email
+      WHERE contains(k1.email, '_dup@') AND k2.customer_id <> k1.customer_id)
+SELECT * FROM k WHERE customer_id NOT IN (SELECT alias_id FROM a)
+"""
+
+RESOLVE_ALIAS_CHAINS_SQL = """
+WITH k AS (SELECT DISTINCT customer_id, lower(trim(email, ' ')) AS e FROM customers
+           WHERE email IS NOT NULL AND customer_id IS NOT NULL),
+a AS (SELECT customer_id AS alias_id,
+        regexp_extract(e, '^(.*?)((?:_dup)+)@(.*)$', 1) AS head,
+        length(regexp_extract(e, '^(.*?)((?:_dup)+)@(.*)$', 2)) // 4 AS markers,
+        regexp_extract(e, '^(.*?)((?:_dup)+)@(.*)$', 3) AS tail
+      FROM k WHERE contains(e, '_dup@')),
+s AS (SELECT alias_id, h AS hops, head || repeat('_dup', markers - h) || '@' || tail AS addr
+      FROM a, LATERAL (SELECT unnest(range(1, markers + 1)) AS h)),
+held AS (SELECT s.alias_id, s.hops, k.customer_id AS holder FROM s JOIN k ON k.e = s.addr WHERE k.customer_id <> s.alias_id),
+best AS (SELECT alias_id, max(hops) AS hops FROM held GROUP BY alias_id)
+SELECT b.alias_id AS alias_customer_id, min(h.holder) AS root_customer_id, CAST(b.hops AS INTEGER) AS hops
+FROM best b JOIN held h ON h.alias_id = b.alias_id AND h.hops = b.hops GROUP BY b.alias_id, b.hops
+"""

@@ -263,3 +263,41 @@ def clean_order_items(spark: SparkSession, base_dir: str, as_of: dt.date = retai
     kept, returns = clean_order_item_tables(t.order_items, t.shop_orders, t.products, as_of, removed)
     materialize(returns, f"{folder}/returns")
     return materialize(kept, f"{folder}/order_items")
+
+
+_LATEST_LINES_SQL = """
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY ingested_at DESC, order_item_id,
+    order_id NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST, unit_price_at_order NULLS FIRST,
+    discount_pct NULLS FIRST) AS rn FROM order_items) WHERE rn = 1"""
+
+_CLEAN_ORDER_REMOVED_SQL = """
+  SELECT DISTINCT order_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, order_id, customer_id NULLS FIRST,
+      order_date NULLS FIRST, order_status NULLS FIRST, payment_method NULLS FIRST, shipping_cost NULLS FIRST,
+      total_amount NULLS FIRST, marketing_channel NULLS FIRST) AS rn FROM shop_orders) cur
+  WHERE rn = 1 AND order_id NOT IN (
+    SELECT order_id FROM (SELECT order_id, row_number() OVER (PARTITION BY customer_id, order_date ORDER BY order_id) AS rk
+      FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, order_id,
+        customer_id NULLS FIRST, order_date NULLS FIRST, order_status NULLS FIRST, payment_method NULLS FIRST,
+        shipping_cost NULLS FIRST, total_amount NULLS FIRST, marketing_channel NULLS FIRST) AS rn FROM shop_orders) WHERE rn = 1))
+    WHERE rk = 1)"""
+
+CLEAN_ORDER_ITEMS_SQL = f"""
+WITH l AS ({_LATEST_LINES_SQL}), rm AS ({_CLEAN_ORDER_REMOVED_SQL})
+SELECT order_item_id, order_id,
+  CASE WHEN EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id) THEN product_id ELSE -1 END AS product_id,
+  quantity, unit_price_at_order, discount_pct
+FROM l WHERE NOT EXISTS (SELECT 1 FROM rm WHERE rm.order_id = l.order_id) AND NOT coalesce(quantity < 0, false)
+"""
+
+ORDER_LINE_RECONCILIATION_SQL = f"""
+WITH l AS ({_LATEST_LINES_SQL}),
+g AS (SELECT customer_id, order_date, min(order_id) AS kept FROM shop_orders GROUP BY customer_id, order_date),
+rm AS (SELECT DISTINCT o.order_id FROM shop_orders o JOIN g
+         ON o.customer_id IS NOT DISTINCT FROM g.customer_id AND o.order_date IS NOT DISTINCT FROM g.order_date
+       WHERE o.order_id <> g.kept),
+f AS (SELECT l.quantity, rm.order_id IS NOT NULL AS gone FROM l LEFT JOIN rm ON l.order_id = rm.order_id)
+SELECT count(*) AS lines_in, count(*) FILTER (WHERE NOT gone AND NOT coalesce(quantity < 0, false)) AS kept,
+  count(*) FILTER (WHERE NOT gone AND quantity < 0) AS returned, count(*) FILTER (WHERE gone) AS cascade_removed
+FROM f
+"""

@@ -24,6 +24,7 @@ from scrubline.operators.repair import blank_to_null, clamped_min
 from scrubline.plans import checks, retail
 from scrubline.plans.customers import build_city_dictionary, with_standard_cities
 from scrubline.sources.schemas import RAW_TABLES, STORE_TABLES
+from scrubline.plans.products import CATEGORY_SQL
 from scrubline.sources.tables import Tables, read_table
 
 
@@ -344,3 +345,46 @@ def repair_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
     ]
     return _union(parts)
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for table in PROFILE_TABLES:
+        for f in RAW_TABLES[table].fields:
+            blank = (
+                f"count(*) FILTER (WHERE trim({f.name}, ' ') = '')"
+                if f.dataType.simpleString() == "string"
+                else "CAST(NULL AS BIGINT)"
+            )
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, {blank} AS blank_count FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = _null_profile_sql()
+
+REPAIR_CHANGE_COUNTS_SQL = """
+WITH d AS (SELECT variant, arg_min(canonical, entry_no) AS canonical FROM city_variants GROUP BY variant),
+ph AS (SELECT phone, CASE WHEN phone IS NULL OR phone = '' THEN 'unknown' ELSE phone END AS p FROM customers),
+ph2 AS (SELECT phone, CASE WHEN length(regexp_replace(p, '[^0-9]', '', 'g')) >= 9
+  THEN '+48' || right(regexp_replace(p, '[^0-9]', '', 'g'), 9) ELSE p END AS fixed FROM ph),
+od AS (SELECT order_date, CASE
+  WHEN regexp_matches(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z') THEN try_strptime(order_date, '%Y-%m-%d')::DATE
+  WHEN regexp_matches(order_date, '^[0-9]{2}\\.[0-9]{2}\\.[0-9]{4}\\z') THEN try_strptime(order_date, '%d.%m.%Y')::DATE
+  WHEN regexp_matches(order_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}\\z') THEN try_strptime(order_date, '%d/%m/%Y')::DATE END AS day
+  FROM shop_orders)
+SELECT 'customers' AS table_name, 'email' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE email IS DISTINCT FROM lower(trim(email, ' '))) AS changed FROM customers
+UNION ALL SELECT 'customers', 'phone', count(*), count(*) FILTER (WHERE phone IS DISTINCT FROM fixed) FROM ph2
+UNION ALL SELECT 'customers', 'postal_code', count(*), count(*) FILTER (WHERE postal_code IS NOT NULL
+  AND NOT regexp_matches(postal_code, '^[0-9]{2}-[0-9]{3}\\z') AND postal_code <> 'do weryf') FROM customers
+UNION ALL SELECT 'customers', 'city', count(*), count(*) FILTER (WHERE d.canonical IS NOT NULL AND d.canonical <> c.city)
+  FROM customers c LEFT JOIN d ON lower(c.city) = d.variant
+UNION ALL SELECT 'shop_orders', 'order_date', count(*), count(*) FILTER (WHERE day IS NOT NULL AND strftime(day, '%Y-%m-%d') <> order_date) FROM od
+UNION ALL SELECT 'shop_orders', 'payment_method', count(*), count(*) FILTER (WHERE payment_method IS NOT NULL AND trim(payment_method, ' ') = '') FROM shop_orders
+UNION ALL SELECT 'products', 'category', count(*), count(*) FILTER (WHERE CATEGORY_EXPR IS DISTINCT FROM category) FROM products
+UNION ALL SELECT 'inventory', 'stock_quantity', count(*), count(*) FILTER (WHERE stock_quantity < 0) FROM inventory
+UNION ALL SELECT 'inventory', 'warehouse_location', count(*), count(*) FILTER (WHERE warehouse_location <> trim(warehouse_location, ' ')) FROM inventory
+""".replace("CATEGORY_EXPR", CATEGORY_SQL)

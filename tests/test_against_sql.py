@@ -34,6 +34,12 @@ CASES = [
     (customers.merge_alias_customers, customers.MERGE_ALIAS_CUSTOMERS_SQL),
     (customers.orders_per_surviving_customer, customers.ORDERS_PER_SURVIVING_CUSTOMER_SQL),
     (customers.customers_without_orders, customers.CUSTOMERS_WITHOUT_ORDERS_SQL),
+    (customers.clean_customers, customers.CLEAN_CUSTOMERS_SQL),
+    (customers.resolve_alias_chains, customers.RESOLVE_ALIAS_CHAINS_SQL),
+    (order_items.clean_order_items, order_items.CLEAN_ORDER_ITEMS_SQL),
+    (order_items.order_line_reconciliation, order_items.ORDER_LINE_RECONCILIATION_SQL),
+    (profiling.column_null_profile, profiling.COLUMN_NULL_PROFILE_SQL),
+    (profiling.repair_change_counts, profiling.REPAIR_CHANGE_COUNTS_SQL),
     (orders.order_date_audit_sample, orders.ORDER_DATE_AUDIT_SAMPLE_SQL),
     (orders.normalize_order_dates, orders.NORMALIZE_ORDER_DATES_SQL),
     (orders.repeated_customer_day_orders, orders.REPEATED_CUSTOMER_DAY_ORDERS_SQL),
