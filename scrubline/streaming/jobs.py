@@ -108,10 +108,10 @@ def validation_reason() -> F.Column:
     )
 
 
-def stream_order_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_order_validation(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Valid arriving orders with a real order day; the rest quarantined with a reason."""
     folder = job_folder(spark, "stream_order_validation", base_dir)
-    stream = table_stream(spark, base_dir, "shop_orders").select(
+    stream = table_stream(spark, base_dir, "shop_orders", files_per_batch).select(
         "*", parse_store_day("order_date").alias("order_day"), validation_reason().alias("reason")
     )
     valid_cols = ["order_id", "customer_id", "order_day", "order_status", "total_amount", "ingested_at"]
@@ -130,11 +130,11 @@ def stream_order_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*valid_cols)
 
 
-def stream_order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Current-orders table kept up to date from the order stream, latest version per id."""
     folder = job_folder(spark, "stream_order_upsert", base_dir)
     merge = _versioned_merge(f"{folder}/current", SHOP_ORDERS, lambda cur, b: latest_versions(cur.unionByName(b), "order_id"))
-    _run(table_stream(spark, base_dir, "shop_orders"), f"{folder}/checkpoint", merge)
+    _run(table_stream(spark, base_dir, "shop_orders", files_per_batch), f"{folder}/checkpoint", merge)
     return _latest_epoch(spark, f"{folder}/current", SHOP_ORDERS)
 
 
@@ -146,11 +146,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY ingested_
 """
 
 
-def stream_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_line_dedup(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving order lines without re-deliveries: the first arrival of each line id."""
     folder = job_folder(spark, "stream_line_dedup", base_dir)
     merge = _versioned_merge(f"{folder}/lines", ORDER_ITEMS, lambda cur, b: first_arrivals(cur.unionByName(b), "order_item_id"))
-    _run(table_stream(spark, base_dir, "order_items"), f"{folder}/checkpoint", merge)
+    _run(table_stream(spark, base_dir, "order_items", files_per_batch), f"{folder}/checkpoint", merge)
     return _latest_epoch(spark, f"{folder}/lines", ORDER_ITEMS)
 
 
@@ -163,7 +163,7 @@ FROM ({STREAM_LINE_DEDUP_SQL}) WHERE quantity < 0
 _RETURN_SCHEMA = StructType([f for f in RAW_TABLES["prior_returns"].fields if f.name != "return_id"])
 
 
-def stream_returns_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_returns_capture(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A return for each first-arriving order line with a negative quantity.
 
     Each micro-batch appends the returns of line ids not seen in earlier
@@ -186,7 +186,7 @@ def stream_returns_capture(spark: SparkSession, base_dir: str) -> DataFrame:
         _write_epoch(returns, f"{folder}/returns", epoch)
         _write_epoch(prev.unionByName(firsts.select("order_item_id")).distinct(), f"{folder}/seen", epoch)
 
-    _run(table_stream(spark, base_dir, "order_items"), f"{folder}/checkpoint", batch_fn)
+    _run(table_stream(spark, base_dir, "order_items", files_per_batch), f"{folder}/checkpoint", batch_fn)
     return _read_epochs(spark, f"{folder}/returns", _RETURN_SCHEMA)
 
 
@@ -203,14 +203,16 @@ WHERE customer_id IS NOT NULL AND order_status IS NOT NULL AND order_day IS NOT
 _DAILY_SCHEMA = "order_day date, orders bigint, missing_payment bigint, bad_total bigint"
 
 
-def stream_daily_order_quality(spark: SparkSession, base_dir: str, late_after_days: int = 8) -> DataFrame:
+def stream_daily_order_quality(
+    spark: SparkSession, base_dir: str, late_after_days: int = 8, files_per_batch: int | None = None
+) -> DataFrame:
     """Orders and defects per order day; rows arriving a week or more late go to a side output.
 
     Each micro-batch writes its partial counts per day; the result adds the
     partials, so it is the same however the stream was cut into batches.
     """
     folder = job_folder(spark, "stream_daily_order_quality", base_dir)
-    stream = table_stream(spark, base_dir, "shop_orders").withColumn("order_day", parse_store_day("order_date"))
+    stream = table_stream(spark, base_dir, "shop_orders", files_per_batch).withColumn("order_day", parse_store_day("order_date"))
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
         dated = batch.where(F.col("order_day").isNotNull())
@@ -251,11 +253,11 @@ GROUP BY order_day
 """
 
 
-def stream_orphan_line_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_orphan_line_watch(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving order lines whose product is NULL or unknown to the product table."""
     folder = job_folder(spark, "stream_orphan_line_watch", base_dir)
     products = read_table(spark, base_dir, "products")
-    lines = table_stream(spark, base_dir, "order_items").select("order_item_id", "order_id", "product_id", "ingested_at")
+    lines = table_stream(spark, base_dir, "order_items", files_per_batch).select("order_item_id", "order_id", "product_id", "ingested_at")
     flagged = has_parent(lines, "product_id", products, "product_id", "_known")
     orphans = flagged.where(~F.col("_known")).drop("_known")
     _run(orphans, f"{folder}/checkpoint", sink_path=f"{folder}/orphans")
