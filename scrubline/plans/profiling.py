@@ -97,10 +97,14 @@ def repeated_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
     for table, key in ID_COLUMNS.items():
         df = t.get(table).where(F.col(key).isNotNull())
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_id = whole.groupBy(key).agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+        # Counting per id moves one (id, count) pair per map task and id; only
+        # the rows of repeated ids are then compared whole.
+        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+        rows_of = df.join(repeated.select(key), key, "left_semi")
+        whole = rows_of.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        kinds = whole.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
         parts.append(
-            per_id.where(F.col("row_count") > 1).select(
+            repeated.join(kinds, key).select(
                 F.lit(table).alias("table_name"), F.col(key).alias("id"), F.col("row_count").cast("bigint"), "distinct_rows"
             )
         )
