@@ -11,9 +11,9 @@ Exactly-once output without a transactional table format:
 * ``foreachBatch`` sinks write each micro-batch to its own ``epoch=N``
   folder with ``overwrite``; a batch replayed after a failure rewrites the
   same folder, so no row is lost or repeated.
-* Keyed tables (current orders, first arrivals) are versioned: epoch N
-  holds the merge of epoch N-1 with batch N, and readers take the highest
-  complete epoch.
+* Keyed tables (current orders, first arrivals) are a compacted base plus
+  one delta per micro-batch (``KeyedLog``); readers reduce base and deltas
+  per key, so a micro-batch writes only its own rows.
 * Append-only outputs without a merge use Spark's file sink, whose commit
   log makes them exactly-once.
 
@@ -72,25 +72,68 @@ def _read_epochs(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return df.select(*schema.fieldNames())
 
 
-def _latest_epoch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The highest epoch of a versioned table, or an empty table."""
-    df = read_if_present(spark, folder)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    top = df.agg(F.max("epoch")).first()[0]
-    return df.where(F.col("epoch") == F.lit(top)).select(*schema.fieldNames())
+class KeyedLog:
+    """A keyed table kept as a compacted base plus one delta folder per micro-batch.
 
+    ``reduce`` picks one row per key from any set of versions (latest version,
+    first arrival); it is associative and order-independent, so reducing the
+    base together with the deltas gives the same table as merging batch by
+    batch. Each micro-batch writes only its own reduced rows, so its cost
+    grows with the batch, not with the table; every ``compact_every`` epochs
+    the base is rewritten to fold the deltas in. A replayed epoch overwrites
+    its own delta (and base) folder with the same rows.
+    """
 
-def _versioned_merge(folder: str, schema: StructType, merge):
-    """foreachBatch function: epoch N = merge(epoch N-1, batch N)."""
-
-    def apply(batch: DataFrame, epoch: int) -> None:
+    def __init__(self, folder: str, schema: StructType, reduce, compact_every: int = 16):
+        self.folder = folder
+        self.schema = schema
+        self.reduce = reduce
+        self.compact_every = compact_every
+
+    def _base_epoch(self, spark: SparkSession, upto: int | None) -> int | None:
+        base = read_if_present(spark, f"{self.folder}/base")
+        if base is None:
+            return None
+        if upto is not None:
+            base = base.where(F.col("epoch") <= F.lit(upto))
+        return base.agg(F.max("epoch")).first()[0]
+
+    def versions(self, spark: SparkSession, upto: int | None = None, base_upto: int | None = None) -> DataFrame:
+        """Base and deltas up to epoch ``upto`` (all when None), not yet reduced.
+
+        The base is the newest one written at or before ``base_upto``
+        (default ``upto``); the deltas after it fill the gap.
+        """
+        cols = self.schema.fieldNames()
+        b = self._base_epoch(spark, upto if base_upto is None else base_upto)
+        parts = []
+        if b is not None:
+            parts.append(spark.read.schema(self.schema).parquet(f"{self.folder}/base/epoch={b}").select(*cols))
+        deltas = read_if_present(spark, f"{self.folder}/deltas")
+        if deltas is not None:
+            keep = F.lit(True) if b is None else F.col("epoch") > F.lit(b)
+            if upto is not None:
+                keep = keep & (F.col("epoch") <= F.lit(upto))
+            parts.append(deltas.where(keep).select(*cols))
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The table as of epoch ``upto`` (the latest when None)."""
+        return self.reduce(self.versions(spark, upto))
+
+    def append(self, batch: DataFrame, epoch: int) -> None:
+        """foreachBatch function: record a micro-batch, compacting periodically."""
         spark = batch.sparkSession
-        previous = read_if_present(spark, f"{folder}/epoch={epoch - 1}", schema) if epoch > 0 else None
-        current = previous if previous is not None else spark.createDataFrame([], schema)
-        _write_epoch(merge(current, batch.select(*schema.fieldNames())), folder, epoch)
-
-    return apply
+        _write_epoch(self.reduce(batch.select(*self.schema.fieldNames())), f"{self.folder}/deltas", epoch)
+        if (epoch + 1) % self.compact_every == 0:
+            # Built from older bases only, so a replay never reads what it overwrites.
+            merged = self.reduce(self.versions(spark, upto=epoch, base_upto=epoch - 1))
+            _write_epoch(merged, f"{self.folder}/base", epoch)
 
 
 # ------------------------------------------------------------------ jobs
@@ -133,9 +176,9 @@ def stream_order_validation(spark: SparkSession, base_dir: str, files_per_batch:
 def stream_order_upsert(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Current-orders table kept up to date from the order stream, latest version per id."""
     folder = job_folder(spark, "stream_order_upsert", base_dir)
-    merge = _versioned_merge(f"{folder}/current", SHOP_ORDERS, lambda cur, b: latest_versions(cur.unionByName(b), "order_id"))
-    _run(table_stream(spark, base_dir, "shop_orders", files_per_batch), f"{folder}/checkpoint", merge)
-    return _latest_epoch(spark, f"{folder}/current", SHOP_ORDERS)
+    log = KeyedLog(f"{folder}/current", SHOP_ORDERS, lambda df: latest_versions(df, "order_id"))
+    _run(table_stream(spark, base_dir, "shop_orders", files_per_batch), f"{folder}/checkpoint", log.append)
+    return log.read(spark)
 
 
 STREAM_LINE_DEDUP_SQL = """
@@ -149,9 +192,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY ingested_
 def stream_line_dedup(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Arriving order lines without re-deliveries: the first arrival of each line id."""
     folder = job_folder(spark, "stream_line_dedup", base_dir)
-    merge = _versioned_merge(f"{folder}/lines", ORDER_ITEMS, lambda cur, b: first_arrivals(cur.unionByName(b), "order_item_id"))
-    _run(table_stream(spark, base_dir, "order_items", files_per_batch), f"{folder}/checkpoint", merge)
-    return _latest_epoch(spark, f"{folder}/lines", ORDER_ITEMS)
+    log = KeyedLog(f"{folder}/lines", ORDER_ITEMS, lambda df: first_arrivals(df, "order_item_id"))
+    _run(table_stream(spark, base_dir, "order_items", files_per_batch), f"{folder}/checkpoint", log.append)
+    return log.read(spark)
 
 
 STREAM_RETURNS_CAPTURE_SQL = f"""
@@ -171,20 +214,21 @@ def stream_returns_capture(spark: SparkSession, base_dir: str, files_per_batch:
     """
     folder = job_folder(spark, "stream_returns_capture", base_dir)
     seen_schema = StructType([ORDER_ITEMS["order_item_id"]])
+    seen = KeyedLog(f"{folder}/seen", seen_schema, lambda df: df.distinct())
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        prev = read_if_present(s, f"{folder}/seen/epoch={epoch - 1}", seen_schema) if epoch > 0 else None
-        prev = prev if prev is not None else s.createDataFrame([], seen_schema)
         firsts = first_arrivals(batch.select(*ORDER_ITEMS.fieldNames()), "order_item_id")
-        fresh = firsts.join(prev, "order_item_id", "left_anti")
+        # Only the id column of earlier versions is scanned for the check.
+        earlier = seen.versions(s, epoch - 1) if epoch > 0 else s.createDataFrame([], seen_schema)
+        fresh = firsts.join(earlier, "order_item_id", "left_anti")
         returns = fresh.where(F.col("quantity") < 0).select(
             "order_item_id",
             F.abs("quantity").cast("int").alias("quantity_returned"),
             utc_day("ingested_at").alias("return_date"),
         )
         _write_epoch(returns, f"{folder}/returns", epoch)
-        _write_epoch(prev.unionByName(firsts.select("order_item_id")).distinct(), f"{folder}/seen", epoch)
+        seen.append(firsts.select("order_item_id"), epoch)
 
     _run(table_stream(spark, base_dir, "order_items", files_per_batch), f"{folder}/checkpoint", batch_fn)
     return _read_epochs(spark, f"{folder}/returns", _RETURN_SCHEMA)

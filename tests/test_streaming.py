@@ -75,3 +75,21 @@ def test_stream_resumes_without_loss_or_repeats(spark, small_dir, arriving, job,
     # A further call with nothing new changes nothing.
     again = job(spark, str(base), files_per_batch=1)
     assert oracle.diff(again, oracle.duck(small_dir), sql) is None
+
+
+def test_keyed_log_compaction_keeps_the_reduction(spark, small_dir, tmp_path):
+    from scrubline.operators.dedupe import latest_versions
+    from scrubline.sources.schemas import SHOP_ORDERS
+    from scrubline.sources.tables import read_table
+
+    orders = read_table(spark, small_dir, "shop_orders")
+    batches = orders.randomSplit([1.0] * 5, seed=3)
+    log = streams.KeyedLog(str(tmp_path / "current"), SHOP_ORDERS, lambda df: latest_versions(df, "order_id"), compact_every=2)
+    for epoch, batch in enumerate(batches):
+        log.append(batch, epoch)
+    log.append(batches[3], 3)  # a replayed epoch rewrites the same rows
+    expect = sorted(map(tuple, latest_versions(orders, "order_id").collect()), key=str)
+    assert sorted(map(tuple, log.read(spark).collect()), key=str) == expect
+    assert (tmp_path / "current" / "base" / "epoch=3").is_dir()
+    partial = latest_versions(batches[0].unionByName(batches[1]).unionByName(batches[2]), "order_id")
+    assert sorted(map(tuple, log.read(spark, upto=2).collect()), key=str) == sorted(map(tuple, partial.collect()), key=str)
