@@ -202,3 +202,102 @@ def test_duplicate_matcher_scores_pairs(spark, mid_dir):
 def test_export_matches_extract(spark, fresh_dir):
     con = oracle.duck(fresh_dir)
     assert oracle.diff(order_items.export_returns_csv(spark, fresh_dir), con, order_items.EXTRACT_RETURNS_SQL) is None
+
+
+def _levenshtein(a: str, b: str) -> int:
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_fuzzy_city_suggestions_match_brute_force(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    variants = sorted((r["entry_no"], r["variant"], r["canonical"]) for r in t.city_variants.collect())
+    first: dict = {}
+    for _, v, c in variants:
+        first.setdefault(v, c)
+    canon = sorted({c for _, _, c in variants})
+    rows: dict = {}
+    for (city,) in t.customers.select("city").collect():
+        if city is not None:
+            rows[city] = rows.get(city, 0) + 1
+    expect = {}
+    for city, n in rows.items():
+        if city.lower() in first or city in canon:
+            continue
+        form = city.strip(" ").lower()
+        scored = sorted((_levenshtein(form, c.lower()), c) for c in canon)
+        if scored and scored[0][0] <= 1:
+            expect[city] = (scored[0][1], scored[0][0], n)
+    got = {r["city"]: (r["suggestion"], r["distance"], r["rows"]) for r in customers.fuzzy_city_suggestions(spark, mid_dir).collect()}
+    assert got == expect
+
+
+def test_identity_clusters_match_union_find(spark, small_dir):
+    import re
+
+    rows = Tables(spark, small_dir).customers.select("customer_id", "email", "phone").collect()
+    parent: dict = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner: dict = {}
+    for cid, email, phone in rows:
+        if cid is None:
+            continue
+        parent.setdefault(cid, cid)
+        keys = []
+        if email is not None:
+            e = re.sub(r"(_dup)+@", "@", email.strip(" ").lower())
+            if e:
+                keys.append("e:" + e)
+        if phone is not None:
+            d = re.sub(r"[^0-9]", "", phone)
+            if len(d) >= 9:
+                keys.append("p:" + d[-9:])
+        for k in keys:
+            if k in owner:
+                a, b = find(owner[k]), find(cid)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[k] = cid
+    members: dict = {}
+    for cid in parent:
+        members.setdefault(find(cid), []).append(cid)
+    expect = {cid: (min(members[find(cid)]), len(members[find(cid)])) for cid in parent}
+    got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in customers.customer_identity_clusters(spark, small_dir).collect()}
+    assert got == expect
+
+
+def test_sketched_quartiles_within_rank_error(spark, mid_dir):
+    p = Tables(spark, mid_dir).products
+    values: dict = {}
+    for r in p.select(pipeline.retail.canonical_category("category").alias("c"), "unit_price").collect():
+        if r["unit_price"] is not None:
+            values.setdefault(r["c"], []).append(float(r["unit_price"]))
+    for r in products.approx_category_price_quartiles(spark, mid_dir).collect():
+        vals = sorted(values[r["category"]])
+        n = len(vals)
+        assert r["n"] == n
+        for q, p_ in ((r["q1"], 0.25), (r["q3"], 0.75)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert any(abs(k - p_ * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_load_counts_match_the_files(spark, mid_dir):
+    import pyarrow.parquet as pq
+
+    got = {r["table_name"]: (r["row_count"], r["null_key_rows"]) for r in profiling.load_raw_tables(spark, mid_dir).collect()}
+    for name, (n, nulls) in got.items():
+        table = pq.read_table(f"{mid_dir}/{name}.parquet")
+        assert n == table.num_rows
+        assert nulls == table.column(0).null_count
