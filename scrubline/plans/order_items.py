@@ -21,7 +21,8 @@ from scrubline.operators.sequence import assign_sequence_ids
 from scrubline.plans import retail
 from scrubline.plans.orders import clean_order_tables, double_submits
 from scrubline.sources.schemas import RETURNS
-from scrubline.sources.storage import job_folder, materialize, read_if_present
+from scrubline.sources.snapshot import SnapshotWriter, read_manifest, read_snapshot_table
+from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables
 
 
@@ -194,21 +195,23 @@ SELECT row_number() OVER (ORDER BY order_item_id) AS return_id, order_item_id,
 def append_returns(spark: SparkSession, base_dir: str, as_of: dt.date = retail.AS_OF) -> DataFrame:
     """Earlier returns plus this run's new ones, numbered after the earlier maximum.
 
-    The combined table is written under a folder named for the run; a rerun
-    after a stop recomputes the same ids and rewrites the same rows, so no
-    return is added twice and no id is reused.
+    The combined table is written under a folder named for the run and
+    marked complete only after the write; a rerun after a stop recomputes the
+    same ids and rewrites the same rows, so no return is added twice and no
+    id is reused.
     """
     t = Tables(spark, base_dir)
     prior = t.prior_returns
-    folder = job_folder(spark, "append_returns", base_dir, as_of)
-    done = read_if_present(spark, f"{folder}/returns", RETURNS)
-    if done is not None:
-        return done
-    fresh = returns_of(latest_lines(t.order_items), as_of)
-    fresh = fresh.join(prior.select(F.col("order_item_id").alias("_seen")), F.col("order_item_id") == F.col("_seen"), "left_anti")
-    top = prior.agg(F.max("return_id")).first()[0] or 0
-    combined = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(fresh, int(top) + 1))
-    return materialize(combined, f"{folder}/returns")
+    folder = f"{job_folder(spark, 'append_returns', base_dir, as_of)}/run"
+    if read_manifest(spark, folder) is None:
+        fresh = returns_of(latest_lines(t.order_items), as_of)
+        fresh = fresh.join(prior.select(F.col("order_item_id").alias("_seen")), F.col("order_item_id") == F.col("_seen"), "left_anti")
+        top = prior.agg(F.max("return_id")).first()[0] or 0
+        combined = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(fresh, int(top) + 1))
+        writer = SnapshotWriter(spark, folder)
+        writer.add("returns", combined)
+        writer.commit()
+    return read_snapshot_table(spark, folder, "returns")
 
 
 APPEND_RETURNS_SQL = """
