@@ -1,8 +1,8 @@
 """All-or-nothing snapshots of several tables under one folder.
 
-Each table is written with Spark's output committer into its own sub-folder,
-its row count observed during the write; a manifest table listing every
-table, its row count and column count is written last. A snapshot without a manifest is incomplete and is rewritten
+Each table is written with Spark's output committer into its own sub-folder;
+a manifest table listing every table, its row count (counted from the
+written files) and column count is written last. A snapshot without a manifest is incomplete and is rewritten
 by the next run; a snapshot with one is never touched again, so a rerun
 after a stop ends with exactly the tables of one complete run. Input tables
 are never written to: the snapshot folder is always a new location.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -47,12 +47,12 @@ class SnapshotWriter:
         self.rows: list[tuple[str, int, int]] = []
 
     def add(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name``; its row count is observed during the write."""
+        """Write ``df`` as table ``name`` and return it read back from the snapshot."""
         path = f"{self.folder}/{name}"
-        seen = Observation(f"snapshot_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        self.rows.append((name, int(seen.get["rows"]), len(df.columns)))
-        return self.spark.read.schema(df.schema).parquet(path)
+        df.write.mode("overwrite").parquet(path)
+        back = self.spark.read.schema(df.schema).parquet(path)
+        self.rows.append((name, back.count(), len(back.columns)))
+        return back
 
     def commit(self) -> DataFrame:
         manifest = self.spark.createDataFrame(self.rows, MANIFEST_SCHEMA)
@@ -63,8 +63,8 @@ class SnapshotWriter:
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write every table under ``folder`` and return the manifest read back.
 
-    Row counts in the manifest are observed while each table is written, so
-    they count exactly the rows a reader of the snapshot will see. A complete
+    Row counts in the manifest are counted from the written files, so they
+    describe exactly what a reader of the snapshot will see. A complete
     snapshot already at ``folder`` is returned as it is.
     """
     done = read_manifest(spark, folder)

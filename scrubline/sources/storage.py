@@ -9,7 +9,9 @@ loss of an executor.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 import tempfile
 
 from pyspark.errors import AnalysisException
@@ -18,21 +20,40 @@ from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for this library's durable files."""
+    """Shared folder for this library's durable files, stable across driver restarts.
+
+    Spark keeps RDD checkpoints in a per-context sub-folder of the folder the
+    cluster names; job state must survive a new context, so it lives in the
+    named folder itself.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="scrubline-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = tempfile.mkdtemp(prefix="scrubline-")
+    sc.setCheckpointDir(root)
+    return root
+
+
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this library's source, so state from other code versions is never resumed."""
+    package = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        h.update(path.relative_to(package).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: object) -> str:
     """Stable folder for one job over given inputs, so a rerun finds its own state."""
-    digest = hashlib.sha1("|".join(map(str, inputs)).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join(map(str, (code_digest(), *inputs))).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/scrubline/{job}/{digest}"
 
 
