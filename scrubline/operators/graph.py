@@ -2,7 +2,8 @@
 
 The input is a bipartite edge list (record id, link key). Labels start as
 the record ids; each round sends the smallest label of every key's records
-to all records of that key, until no label changes. Every step is an
+to all records of that key and then lets every record adopt its label's own
+label (pointer jumping), until no label changes. Every step is an
 aggregation (partially combined before its shuffle) or an equi-join, so a
 key shared by a third of all records is combined map-side and its join is
 split by adaptive skew handling; no group is ever collected into one task.
@@ -31,9 +32,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
+        stepped = labels.join(offered, "id", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("_old")
+        )
+        # Pointer jumping: a node also takes its label's own label, which is
+        # never larger and lies in the same component, so chains shorten
+        # geometrically instead of by one step per round.
+        hop = stepped.select(F.col("id").alias("_via"), F.col("label").alias("_far"))
+        updated = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
+            "id",
+            F.least(F.col("label"), F.coalesce(F.col("_far"), F.col("label"))).alias("label"),
+            (F.least(F.col("label"), F.coalesce(F.col("_far"), F.col("label"))) < F.col("_old")).alias("_moved"),
         ).checkpoint()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
