@@ -3,14 +3,23 @@
 All three train and score with Spark ML estimators, so fitting is
 distributed over partitions and scoring is a projection. Features come from
 built-in tokenizers and hashing; nothing is collected to the driver except
-the fitted model's coefficients.
+the fitted model's coefficients. A fitted model is saved under the job's
+folder and reused by later calls over the same input and code.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import (
+    HashingTF,
+    IndexToString,
+    OneHotEncoder,
+    RegexTokenizer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +34,25 @@ from scrubline.sources.tables import Tables
 # Words are runs of letters or digits in any script.
 _WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
+
+
+def _stored(spark: SparkSession, folder: str, fit, load):
+    """Fit once per input and code version: load the model saved under ``folder`` if complete."""
+    from scrubline.sources.storage import read_if_present
+
+    done = f"{folder}/_complete"
+    if read_if_present(spark, done) is not None:
+        return load(folder)
+    model = fit()
+    if isinstance(model, tuple):
+        for i, part in enumerate(model):
+            part.write().overwrite().save(f"{folder}/part{i}")
+    else:
+        model.write().overwrite().save(f"{folder}/model")
+    spark.createDataFrame([(1,)], "saved int").write.mode("overwrite").parquet(done)
+    return model
+
+
 # ------------------------------------------------------------------ categories
 
 
@@ -71,10 +99,17 @@ def predict_categories(fitted, rows: DataFrame) -> DataFrame:
 
 def category_from_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Canonical category predicted from the name for products without a recognised one."""
+    folder = job_folder(spark, "category_from_name", base_dir)
     labelled, unlabelled = labelled_products(Tables(spark, base_dir).products)
-    # The optimiser passes over the training rows many times: read them once.
-    labelled = materialize(labelled, f"{job_folder(spark, 'category_from_name', base_dir)}/labelled")
-    return predict_categories(fit_category_model(labelled), unlabelled)
+
+    def fit():
+        # The optimiser passes over the training rows many times: read them once.
+        return fit_category_model(materialize(labelled, f"{folder}/labelled"))
+
+    def load(path):
+        return StringIndexerModel.load(f"{path}/part0"), PipelineModel.load(f"{path}/part1")
+
+    return predict_categories(_stored(spark, f"{folder}/fitted", fit, load), unlabelled)
 
 
 def held_out_accuracy(products: DataFrame) -> float:
@@ -140,11 +175,15 @@ def price_anomaly_scores(spark: SparkSession, base_dir: str, threshold: float =
     products = materialize(products, f"{job_folder(spark, 'price_anomaly_scores', base_dir)}/features")
     # Fit, drop the rows the first fit finds far off, and refit, so that prices
     # ten times too high do not pull the model towards themselves.
-    model = price_anomaly_model().fit(products)
-    first = model.transform(products).withColumn("residual", F.col("log_price") - F.col("prediction"))
-    mad = first.agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000)).first()[0] or 0.0
-    keep = F.abs(F.col("residual")) <= F.lit(threshold * max(float(mad) * 1.4826, 1e-6))
-    model = price_anomaly_model().fit(first.where(keep).select(*products.columns))
+    def fit():
+        first_model = price_anomaly_model().fit(products)
+        first = first_model.transform(products).withColumn("residual", F.col("log_price") - F.col("prediction"))
+        spread = first.agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000)).first()[0] or 0.0
+        keep = F.abs(F.col("residual")) <= F.lit(threshold * max(float(spread) * 1.4826, 1e-6))
+        return price_anomaly_model().fit(first.where(keep).select(*products.columns))
+
+    folder = job_folder(spark, "price_anomaly_scores", base_dir, threshold)
+    model = _stored(spark, f"{folder}/fitted", fit, lambda path: PipelineModel.load(f"{path}/model"))
     scored = model.transform(products).withColumn("residual", F.col("log_price") - F.col("prediction"))
     mad = scored.agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000)).first()[0] or 0.0
     scale = F.lit(max(float(mad) * 1.4826, 1e-6))
@@ -247,7 +286,12 @@ def duplicate_customer_matcher(spark: SparkSession, base_dir: str, threshold: fl
     feats = materialize(pair_features(candidate_pairs(keys), keys), f"{job_folder(spark, 'duplicate_customer_matcher', base_dir)}/pairs")
     assembler = VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features")
     data = assembler.transform(feats)
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(data)
+    model = _stored(
+        spark,
+        f"{job_folder(spark, 'duplicate_customer_matcher', base_dir)}/fitted",
+        lambda: LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(data),
+        lambda path: LogisticRegressionModel.load(f"{path}/model"),
+    )
     scored = model.transform(data).withColumn("match_probability", vector_to_array("probability")[1])
     return scored.select(
         F.col("id_a").alias("customer_id_a"),
