@@ -95,3 +95,39 @@ def rank_duplicates(df: DataFrame, keys: Sequence[str | Column], order: Sequence
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """Keep the rank-1 row of each key group; NULL keys form one group."""
     return keep_first(df, keys, order)
+
+
+def merge_duplicates(
+    parent: DataFrame, child: DataFrame, id_col: str, key: Column, order: Sequence[Column], fk: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Keep the first parent row per ``key`` and point children of the others at it.
+
+    Returns (surviving parents, remapped children). Parents with a NULL key
+    also keep only their first row, but their children are not moved, since
+    NULL matches no key. ``fk`` is the children's reference column (default
+    ``id_col``).
+    """
+    from scrubline.operators.integrity import remap_foreign_key
+
+    fk = fk or id_col
+    keyed = parent.withColumn("_key", key)
+    kept = keep_first(keyed, ["_key"], order)
+    winners = kept.where(F.col("_key").isNotNull()).select(F.col("_key").alias("_g"), F.col(id_col).alias("new_id"))
+    members = keyed.where(F.col("_key").isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("old_id"), F.col("_key").alias("_m")
+    )
+    pairs = members.join(winners, members["_m"] == winners["_g"]).where(F.col("old_id") != F.col("new_id"))
+    id_map = pairs.groupBy("old_id").agg(F.min("new_id").alias("new_id"))
+    return kept.drop("_key"), remap_foreign_key(child, fk, id_map)
+
+
+def dedupe_cascade(parent: DataFrame, child: DataFrame, id_col: str, keys: Sequence[str], fk: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Keep the lowest id per ``keys`` group (NULL equals NULL) and drop the other ids with their children.
+
+    Returns (parents without the removed ids, children without their rows).
+    Children with a NULL or unknown reference are never removed.
+    """
+    from scrubline.operators.integrity import delete_by_keys
+
+    removed = group_min_losers(parent, id_col, keys).select(id_col)
+    return delete_by_keys(parent, id_col, removed), delete_by_keys(child, fk or id_col, removed, id_col)

@@ -89,3 +89,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` under ``name`` for SQL queries in this session."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def childless_parents(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
+    """Parent rows whose ``key`` no child row references (same key name on both sides)."""
+    return childless(parent, key, child, key)
+
+
+def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows whose ``key`` is NULL or matches no parent (same key name on both sides)."""
+    return orphans(child, key, parent, key)

@@ -76,3 +76,8 @@ def iqr_outliers(
     v = F.col(value).cast("double")
     joined = df.join(fences, df[group] == fences["_g"], "inner")
     return joined.where((v < F.col("_low")) | (v > F.col("_high"))).select(*[df[c] for c in df.columns])
+
+
+def group_quartiles(df: DataFrame, col: str, by: str) -> DataFrame:
+    """Exact interpolated first and third quartiles of ``col`` per ``by``: columns by, q1, q3, n."""
+    return exact_group_quantiles(df, by, col, [0.25, 0.75], ["q1", "q3"])

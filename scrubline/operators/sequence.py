@@ -57,3 +57,19 @@ def assign_sequence_ids(
     return joined.withColumn(id_col, (first + F.col("_offset") + F.col("_rn") - F.lit(1)).cast("long")).drop(
         "_bucket", "_b", "_offset", "_rn"
     )
+
+
+def split_returns(
+    items: DataFrame, as_of, id_col: str = "order_item_id", qty: str = "quantity", start: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Move rows with a negative quantity out as return records with dense ids.
+
+    Returns (kept rows, returns with return_id, the line id, quantity_returned
+    and return_date = ``as_of``). Zero and NULL quantities stay kept.
+    """
+    negative = F.coalesce(F.col(qty) < 0, F.lit(False))
+    returns = items.where(negative).select(
+        id_col, F.abs(F.col(qty)).cast("int").alias("quantity_returned"), F.lit(as_of).alias("return_date")
+    )
+    numbered = assign_sequence_ids(returns, id_col, "return_id", start)
+    return items.where(~negative), numbered.select("return_id", id_col, "quantity_returned", "return_date")

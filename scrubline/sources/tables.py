@@ -20,12 +20,17 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir``: ``name.parquet``, else ``name``."""
+    """Location of table ``name`` under ``base_dir``: ``name.parquet``, else a folder ``name``.
+
+    Local folders are looked at; on other file systems the ``name.parquet``
+    layout is assumed.
+    """
     base = base_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in base.replace("file://", "") or not os.path.isdir(local):
         return candidate
-    return f"{base}/{name}"
+    return candidate if os.path.exists(f"{local}/{name}.parquet") else f"{base}/{name}"
 
 
 def validate(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
@@ -49,6 +54,11 @@ def read_table(
     path = table_path(base_dir, name)
     if check:
         validate(spark, name, path, schema)
+    return scan_table(spark, path, schema)
+
+
+def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a whole parquet table at ``path`` with a declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 

@@ -122,3 +122,29 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
     assert listed == set(JOBS) and len(JOBS) == 88
+
+
+def test_generic_multi_table_steps(spark):
+    from scrubline.operators.dedupe import dedupe_cascade, merge_duplicates
+    from scrubline.operators.integrity import childless_parents, orphan_rows
+    from scrubline.operators.quantiles import group_quartiles
+    from scrubline.operators.sequence import split_returns
+
+    # Made-up parents (customers) and children (orders) for the test.
+    parents = spark.createDataFrame([(1, "a", "2024-02"), (2, "a", "2024-01"), (3, None, "2024-01"), (4, None, "2023-01")], "id long, k string, reg string")
+    children = spark.createDataFrame([(10, 1), (11, 3), (12, 9), (13, None)], "oid long, id long")
+    kept, moved = merge_duplicates(parents, children, "id", F.col("k"), [F.col("reg").asc()])
+    assert sorted(r["id"] for r in kept.collect()) == [2, 4]
+    assert sorted(map(tuple, moved.collect()), key=str) == sorted([(10, 2), (11, 3), (12, 9), (13, None)], key=str)
+    assert sorted(r["oid"] for r in orphan_rows(children, parents, "id").collect()) == [12, 13]
+    assert sorted(r["id"] for r in childless_parents(parents, children, "id").collect()) == [2, 4]
+    orders = spark.createDataFrame([(5, 1, "d"), (6, 1, "d"), (7, None, None), (8, None, None)], "oid long, c long, d string")
+    lines = spark.createDataFrame([(100, 5), (101, 6), (102, 8), (103, None)], "lid long, oid long")
+    o, l = dedupe_cascade(orders, lines, "oid", ["c", "d"])
+    assert sorted(r["oid"] for r in o.collect()) == [5, 7] and sorted(r["lid"] for r in l.collect()) == [100, 103]
+    items = spark.createDataFrame([(1, -2), (2, 0), (3, None), (4, -1)], "order_item_id long, quantity int")
+    keep, ret = split_returns(items, dt.date(2026, 8, 19))
+    assert sorted(r["order_item_id"] for r in keep.collect()) == [2, 3]
+    assert [tuple(r) for r in ret.orderBy("return_id").collect()] == [(1, 1, 2, dt.date(2026, 8, 19)), (2, 4, 1, dt.date(2026, 8, 19))]
+    q = group_quartiles(spark.createDataFrame([("x", 1.0), ("x", 2.0), ("x", 3.0), ("x", 10.0)], "g string, v double"), "v", "g").first()
+    assert (q["q1"], q["q3"], q["n"]) == (1.75, 4.75, 4)
