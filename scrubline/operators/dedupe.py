@@ -99,17 +99,18 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequen
 
 def merge_duplicates(
     parent: DataFrame, child: DataFrame, id_col: str, key: Column, order: Sequence[Column], fk: str | None = None
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keep the first parent row per ``key`` and point children of the others at it.
 
-    Returns (surviving parents, remapped children). Parents with a NULL key
-    also keep only their first row, but their children are not moved, since
-    NULL matches no key. ``fk`` is the children's reference column (default
-    ``id_col``).
+    Returns (surviving parents with their key in ``_key``, remapped children,
+    id map with old_id, new_id and the group key ``_key``). Parents with a
+    NULL key also keep only their first row, but their children are not
+    moved, since NULL matches no key. Groups are ranked once; an old id that
+    reaches several survivors keeps the smallest. ``fk`` is the children's
+    reference column (default ``id_col``).
     """
     from scrubline.operators.integrity import remap_foreign_key
 
-    fk = fk or id_col
     keyed = parent.withColumn("_key", key)
     kept = keep_first(keyed, ["_key"], order)
     winners = kept.where(F.col("_key").isNotNull()).select(F.col("_key").alias("_g"), F.col(id_col).alias("new_id"))
@@ -117,8 +118,10 @@ def merge_duplicates(
         F.col(id_col).alias("old_id"), F.col("_key").alias("_m")
     )
     pairs = members.join(winners, members["_m"] == winners["_g"]).where(F.col("old_id") != F.col("new_id"))
-    id_map = pairs.groupBy("old_id").agg(F.min("new_id").alias("new_id"))
-    return kept.drop("_key"), remap_foreign_key(child, fk, id_map)
+    id_map = pairs.groupBy("old_id").agg(
+        F.min_by(F.struct("new_id", F.col("_m").alias("_key")), F.col("new_id")).alias("_b")
+    ).select("old_id", "_b.new_id", "_b._key")
+    return kept, remap_foreign_key(child, fk or id_col, id_map), id_map
 
 
 def dedupe_cascade(parent: DataFrame, child: DataFrame, id_col: str, keys: Sequence[str], fk: str | None = None) -> tuple[DataFrame, DataFrame]:

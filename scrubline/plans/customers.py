@@ -24,7 +24,7 @@ from scrubline.functions.text import (
     strip_all_alias_markers,
 )
 from scrubline.operators.audit import audit_columns, audit_rows
-from scrubline.operators.dedupe import keep_first, survivor_map
+from scrubline.operators.dedupe import merge_duplicates, survivor_map
 from scrubline.operators.graph import connected_components
 from scrubline.operators.integrity import alias_map, bounded_broadcast, childless, remap_foreign_key
 from scrubline.operators.profile import duplicate_groups
@@ -308,18 +308,12 @@ def merge_by_email(customers: DataFrame, orders: DataFrame, email_expr=None) ->
     moved (they become orphans), as the reference run does. Groups are ranked
     once; the id map joins every member to its group's survivor.
     """
-    keyed = customers.withColumn("_email", email_expr if email_expr is not None else normal_form("email"))
-    kept = keep_first(keyed, ["_email"], _survivor_order(customers))
-    winners = kept.where(F.col("_email").isNotNull()).select(F.col("_email").alias("_g"), F.col("customer_id").alias("new_customer_id"))
-    members = keyed.where(F.col("_email").isNotNull() & F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").alias("old_customer_id"), F.col("_email").alias("_m")
+    key = email_expr if email_expr is not None else normal_form("email")
+    kept, moved, id_map = merge_duplicates(customers, orders, "customer_id", key, _survivor_order(customers))
+    id_map = id_map.select(
+        F.col("old_id").alias("old_customer_id"), F.col("new_id").alias("new_customer_id"), F.col("_key").alias("normal_email")
     )
-    pairs = members.join(winners, members["_m"] == winners["_g"]).where(F.col("old_customer_id") != F.col("new_customer_id"))
-    id_map = pairs.groupBy("old_customer_id").agg(
-        F.min_by(F.struct("new_customer_id", F.col("_m").alias("normal_email")), F.col("new_customer_id")).alias("_b")
-    ).select("old_customer_id", "_b.new_customer_id", "_b.normal_email")
-    moved = remap_foreign_key(orders, "customer_id", id_map, "old_customer_id", "new_customer_id")
-    return kept, moved, id_map
+    return kept.withColumnRenamed("_key", "_email"), moved, id_map
 
 
 def customer_survivor_map(spark: SparkSession, base_dir: str) -> DataFrame:

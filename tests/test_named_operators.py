@@ -133,7 +133,8 @@ def test_generic_multi_table_steps(spark):
     # Made-up parents (customers) and children (orders) for the test.
     parents = spark.createDataFrame([(1, "a", "2024-02"), (2, "a", "2024-01"), (3, None, "2024-01"), (4, None, "2023-01")], "id long, k string, reg string")
     children = spark.createDataFrame([(10, 1), (11, 3), (12, 9), (13, None)], "oid long, id long")
-    kept, moved = merge_duplicates(parents, children, "id", F.col("k"), [F.col("reg").asc()])
+    kept, moved, id_map = merge_duplicates(parents, children, "id", F.col("k"), [F.col("reg").asc()])
+    assert [tuple(r) for r in id_map.collect()] == [(1, 2, "a")]
     assert sorted(r["id"] for r in kept.collect()) == [2, 4]
     assert sorted(map(tuple, moved.collect()), key=str) == sorted([(10, 2), (11, 3), (12, 9), (13, None)], key=str)
     assert sorted(r["oid"] for r in orphan_rows(children, parents, "id").collect()) == [12, 13]
