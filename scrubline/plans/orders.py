@@ -19,7 +19,6 @@ from scrubline.functions.dates import (
     utc_midnight_micros,
 )
 from scrubline.functions.text import is_missing
-from scrubline.operators.audit import audit_rows
 from scrubline.operators.dedupe import group_min_losers, keep_first, latest_versions
 from scrubline.operators.integrity import delete_by_keys
 from scrubline.operators.profile import duplicate_groups
