@@ -285,22 +285,28 @@ FROM customers c LEFT JOIN d ON lower(c.city) = d.variant
 # ------------------------------------------------------------------ merges
 
 # Survivor order inside an email group: registration text (code point order,
-# NULLs last), then id, then every other column for a total order.
-def _survivor_order(customers: DataFrame) -> list:
-    rest = [F.col(c).asc_nulls_first() for c in customers.columns if c not in ("registration_date", "customer_id")]
-    return [F.col("registration_date").asc_nulls_last(), F.col("customer_id").asc_nulls_last(), *rest]
+# NULLs last), then id. Keeping whole rows also needs every other column as a
+# final tie-break (repeated ids with other content); results that depend only
+# on ids leave it out, so the scan reads three columns instead of all.
+def _survivor_order(customers: DataFrame, whole_rows: bool = True) -> list:
+    order = [F.col("registration_date").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    if whole_rows:
+        order += [F.col(c).asc_nulls_first() for c in customers.columns if c not in ("registration_date", "customer_id")]
+    return order
 
 
 def email_survivor_map(customers: DataFrame, email_expr=None) -> DataFrame:
     """old_customer_id -> new_customer_id within each non-NULL normal email."""
     keyed = customers.withColumn("_email", email_expr if email_expr is not None else normal_form("email"))
-    m = survivor_map(keyed, "customer_id", "_email", _survivor_order(customers))
+    m = survivor_map(keyed, "customer_id", "_email", _survivor_order(customers, whole_rows=False))
     return m.select(
         F.col("old_id").alias("old_customer_id"), F.col("new_id").alias("new_customer_id"), F.col("_email").alias("normal_email")
     )
 
 
-def merge_by_email(customers: DataFrame, orders: DataFrame, email_expr=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def merge_by_email(
+    customers: DataFrame, orders: DataFrame, email_expr=None, whole_rows: bool = True
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keep the rank-1 row per normal email and move the others' orders to it.
 
     Returns (survivors with ``_email``, remapped orders, id map). The NULL-email
@@ -309,7 +315,7 @@ def merge_by_email(customers: DataFrame, orders: DataFrame, email_expr=None) ->
     once; the id map joins every member to its group's survivor.
     """
     key = email_expr if email_expr is not None else normal_form("email")
-    kept, moved, id_map = merge_duplicates(customers, orders, "customer_id", key, _survivor_order(customers))
+    kept, moved, id_map = merge_duplicates(customers, orders, "customer_id", key, _survivor_order(customers, whole_rows))
     id_map = id_map.select(
         F.col("old_id").alias("old_customer_id"), F.col("new_id").alias("new_customer_id"), F.col("_key").alias("normal_email")
     )
@@ -390,7 +396,7 @@ FROM s JOIN g ON s.normal_email IS NOT DISTINCT FROM g.normal_email LEFT JOIN w
 def orders_per_surviving_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct orders owned by each surviving customer after the email merge."""
     t = Tables(spark, base_dir)
-    kept, moved, _ = merge_by_email(t.customers, t.shop_orders)
+    kept, moved, _ = merge_by_email(t.customers, t.shop_orders, whole_rows=False)
     survivors = kept.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     counts = (
         moved.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
