@@ -26,7 +26,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from scrubline.functions.dates import parse_store_day, utc_day, utc_midnight_micros
 from scrubline.functions.text import is_missing
@@ -60,8 +60,11 @@ def _run(stream: DataFrame, checkpoint: str, batch_fn=None, sink_path: str | Non
     query.awaitTermination()
 
 
-def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+def _write_epoch(df: DataFrame, folder: str, epoch: int, partition_by: str | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{folder}/epoch={epoch}")
 
 
 def _read_epochs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -84,11 +87,12 @@ class KeyedLog:
     its own delta (and base) folder with the same rows.
     """
 
-    def __init__(self, folder: str, schema: StructType, reduce, compact_every: int = 16):
+    def __init__(self, folder: str, schema: StructType, reduce, compact_every: int = 16, partition_by: str | None = None):
         self.folder = folder
         self.schema = schema
         self.reduce = reduce
         self.compact_every = compact_every
+        self.partition_by = partition_by
 
     def _base_epoch(self, spark: SparkSession, upto: int | None) -> int | None:
         base = read_if_present(spark, f"{self.folder}/base")
@@ -129,11 +133,12 @@ class KeyedLog:
     def append(self, batch: DataFrame, epoch: int) -> None:
         """foreachBatch function: record a micro-batch, compacting periodically."""
         spark = batch.sparkSession
-        _write_epoch(self.reduce(batch.select(*self.schema.fieldNames())), f"{self.folder}/deltas", epoch)
+        delta = self.reduce(batch.select(*self.schema.fieldNames()))
+        _write_epoch(delta, f"{self.folder}/deltas", epoch, self.partition_by)
         if (epoch + 1) % self.compact_every == 0:
             # Built from older bases only, so a replay never reads what it overwrites.
             merged = self.reduce(self.versions(spark, upto=epoch, base_upto=epoch - 1))
-            _write_epoch(merged, f"{self.folder}/base", epoch)
+            _write_epoch(merged, f"{self.folder}/base", epoch, self.partition_by)
 
 
 # ------------------------------------------------------------------ jobs
@@ -205,6 +210,9 @@ FROM ({STREAM_LINE_DEDUP_SQL}) WHERE quantity < 0
 
 _RETURN_SCHEMA = StructType([f for f in RAW_TABLES["prior_returns"].fields if f.name != "return_id"])
 
+# Width of the line-id ranges the returns stream keeps its seen ids in.
+ID_BLOCK = 1_000_000
+
 
 def stream_returns_capture(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A return for each first-arriving order line with a negative quantity.
@@ -213,14 +221,22 @@ def stream_returns_capture(spark: SparkSession, base_dir: str, files_per_batch:
     batches, and records the ids it has seen as a new version.
     """
     folder = job_folder(spark, "stream_returns_capture", base_dir)
-    seen_schema = StructType([ORDER_ITEMS["order_item_id"]])
-    seen = KeyedLog(f"{folder}/seen", seen_schema, lambda df: df.distinct())
+    seen_schema = StructType([ORDER_ITEMS["order_item_id"], StructField("id_block", LongType())])
+    seen = KeyedLog(f"{folder}/seen", seen_schema, lambda df: df.distinct(), partition_by="id_block")
 
     def batch_fn(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        firsts = first_arrivals(batch.select(*ORDER_ITEMS.fieldNames()), "order_item_id")
-        # Only the id column of earlier versions is scanned for the check.
-        earlier = seen.versions(s, epoch - 1) if epoch > 0 else s.createDataFrame([], seen_schema)
+        firsts = first_arrivals(batch.select(*ORDER_ITEMS.fieldNames()), "order_item_id").withColumn(
+            "id_block", F.floor(F.col("order_item_id") / F.lit(ID_BLOCK)).cast("long")
+        )
+        firsts = firsts.persist()
+        # Line ids grow over time, so a batch touches few id blocks; only those
+        # partitions of the earlier ids are read (a short list of block numbers).
+        blocks = [r[0] for r in firsts.select("id_block").distinct().collect()]
+        if epoch > 0 and blocks:
+            earlier = seen.versions(s, epoch - 1).where(F.col("id_block").isin(blocks)).select("order_item_id")
+        else:
+            earlier = s.createDataFrame([], StructType([ORDER_ITEMS["order_item_id"]]))
         fresh = firsts.join(earlier, "order_item_id", "left_anti")
         returns = fresh.where(F.col("quantity") < 0).select(
             "order_item_id",
@@ -228,7 +244,8 @@ def stream_returns_capture(spark: SparkSession, base_dir: str, files_per_batch:
             utc_day("ingested_at").alias("return_date"),
         )
         _write_epoch(returns, f"{folder}/returns", epoch)
-        seen.append(firsts.select("order_item_id"), epoch)
+        seen.append(firsts.select("order_item_id", "id_block"), epoch)
+        firsts.unpersist()
 
     _run(table_stream(spark, base_dir, "order_items", files_per_batch), f"{folder}/checkpoint", batch_fn)
     return _read_epochs(spark, f"{folder}/returns", _RETURN_SCHEMA)

@@ -93,3 +93,20 @@ def test_keyed_log_compaction_keeps_the_reduction(spark, small_dir, tmp_path):
     assert (tmp_path / "current" / "base" / "epoch=3").is_dir()
     partial = latest_versions(batches[0].unionByName(batches[1]).unionByName(batches[2]), "order_id")
     assert sorted(map(tuple, log.read(spark, upto=2).collect()), key=str) == sorted(map(tuple, partial.collect()), key=str)
+
+
+def test_partitioned_keyed_log_reads_back_by_block(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    schema = StructType([StructField("order_item_id", LongType()), StructField("id_block", LongType())])
+    log = streams.KeyedLog(str(tmp_path / "seen"), schema, lambda df: df.distinct(), compact_every=2, partition_by="id_block")
+    ids = [[1, 2, 1_000_001], [2, 3], [2_000_005, 1], [4]]
+    for epoch, batch in enumerate(ids):
+        rows = [(i, i // 1_000_000) for i in batch]
+        log.append(spark.createDataFrame(rows, schema), epoch)
+    everything = sorted(r[0] for r in log.read(spark).collect())
+    assert everything == [1, 2, 3, 4, 1_000_001, 2_000_005]
+    block0 = sorted(r[0] for r in log.versions(spark, 2).where(F.col("id_block").isin([0])).distinct().collect())
+    assert block0 == [1, 2, 3]
+    assert (tmp_path / "seen" / "base" / "epoch=1" / "id_block=1").is_dir()
