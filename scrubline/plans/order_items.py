@@ -172,8 +172,9 @@ def numbered_returns(returns: DataFrame, start: int = 1) -> DataFrame:
     return numbered.select("return_id", "order_item_id", "quantity_returned", "return_date")
 
 
-def extract_return_table(items: DataFrame, as_of: dt.date = retail.AS_OF) -> DataFrame:
-    return numbered_returns(returns_of(latest_lines(items), as_of))
+def extract_return_table(items: DataFrame, as_of: dt.date = retail.AS_OF, latest: DataFrame | None = None) -> DataFrame:
+    """Returns of the latest line versions with dense ids (``latest`` may be precomputed)."""
+    return numbered_returns(returns_of(latest if latest is not None else latest_lines(items), as_of))
 
 
 def extract_returns(spark: SparkSession, base_dir: str, as_of: dt.date = retail.AS_OF) -> DataFrame:
@@ -241,13 +242,19 @@ def export_returns_csv(spark: SparkSession, base_dir: str, as_of: dt.date = reta
 
 
 def clean_order_item_tables(
-    items: DataFrame, orders: DataFrame, products: DataFrame, as_of: dt.date = retail.AS_OF, removed_orders: DataFrame | None = None
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    as_of: dt.date = retail.AS_OF,
+    removed_orders: DataFrame | None = None,
+    latest: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Deduplicated lines without double-submit orders or returns, orphans at -1.
 
-    Returns (clean lines, returns with dense ids).
+    Returns (clean lines, returns with dense ids). ``latest`` may supply the
+    already computed latest version of each line.
     """
-    lines = latest_lines(items)
+    lines = latest if latest is not None else latest_lines(items)
     if removed_orders is None:
         _, removed_orders, _ = clean_order_tables(orders)
     lines = delete_by_keys(lines, "order_id", removed_orders, "order_id")

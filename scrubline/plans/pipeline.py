@@ -17,11 +17,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.operators.integrity import childless
+from scrubline.operators.integrity import childless, delete_by_keys
 from scrubline.plans import checks, retail
 from scrubline.plans.customers import clean_customer_tables
 from scrubline.plans.inventory import clean_inventory_table
-from scrubline.plans.order_items import clean_order_item_tables, extract_return_table, numbered_returns, returns_of
+from scrubline.plans.order_items import clean_order_item_tables, extract_return_table, latest_lines, numbered_returns, returns_of
 from scrubline.plans.orders import clean_order_tables
 from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import RETURNS, STORE_TABLES
@@ -46,23 +46,21 @@ def clean_all(spark: SparkSession, base_dir: str, snapshot: SnapshotWriter, work
     clean_orders = snapshot.add("orders", clean_orders)
     snapshot.add("order_date_quarantine", quarantine)
     snapshot.add("customers_without_orders", childless(customers, "customer_id", clean_orders, "customer_id"))
-    lines, _ = clean_order_item_tables(t.order_items, orders, t.products, as_of, removed)
+    latest = materialize(latest_lines(t.order_items), f"{work}/latest_lines")
+    lines, _ = clean_order_item_tables(t.order_items, orders, t.products, as_of, removed, latest)
     snapshot.add("order_items", lines)
     prior = t.prior_returns
     top = prior.agg(F.max("return_id")).first()[0] or 0
-    returns = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(_new_returns(t, removed, as_of), int(top) + 1))
+    returns = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(_new_returns(t, latest, removed, as_of), int(top) + 1))
     snapshot.add("returns", returns)
     snapshot.add("products", clean_product_table(t.products))
     snapshot.add("inventory", clean_inventory_table(t.inventory))
     snapshot.add("city_dictionary", dictionary)
 
 
-def _new_returns(t: Tables, removed: DataFrame, as_of: dt.date) -> DataFrame:
+def _new_returns(t: Tables, latest: DataFrame, removed: DataFrame, as_of: dt.date) -> DataFrame:
     """This run's returns: negative lines of kept orders not returned in an earlier run."""
-    from scrubline.operators.integrity import delete_by_keys
-    from scrubline.plans.order_items import latest_lines
-
-    lines = delete_by_keys(latest_lines(t.order_items), "order_id", removed, "order_id")
+    lines = delete_by_keys(latest, "order_id", removed, "order_id")
     fresh = returns_of(lines, as_of)
     seen = t.prior_returns.select(F.col("order_item_id").alias("_seen"))
     return fresh.join(seen, F.col("order_item_id") == F.col("_seen"), "left_anti")
@@ -98,13 +96,14 @@ def write_clean_snapshot(spark: SparkSession, base_dir: str, as_of: dt.date = re
         return snapshot_summary(done)
     orders, removed, _ = clean_order_tables(t.shop_orders)
     removed = materialize(removed, f"{folder}/work/removed_order_ids")
-    lines, _ = clean_order_item_tables(t.order_items, t.shop_orders, t.products, as_of, removed)
+    latest = materialize(latest_lines(t.order_items), f"{folder}/work/latest_lines")
+    lines, _ = clean_order_item_tables(t.order_items, t.shop_orders, t.products, as_of, removed, latest)
     tables = {
         "orders": orders,
         "order_items": lines,
         "products": clean_product_table(t.products),
         "inventory": clean_inventory_table(t.inventory),
-        "returns": extract_return_table(t.order_items, as_of),
+        "returns": extract_return_table(t.order_items, as_of, latest),
     }
     return snapshot_summary(write_snapshot(spark, tables, f"{folder}/snapshot"))
 
