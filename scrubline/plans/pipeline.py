@@ -5,9 +5,10 @@ run uses (customer repairs and merges, order de-duplication and dates, the
 no-orders segment, returns, categories and price flags, the placeholder
 product and orphan lines, stock), writes the results as one snapshot and
 returns its manifest. Results that later steps read (merged customers,
-cleaned orders, orders remapped to survivors, removed order ids) are read
-back from their written copies, so each step has a short, durable lineage
-instead of recomputing the merges.
+cleaned orders, orders remapped to survivors, removed order ids, the latest
+version of every order line) are read back from their written copies, so
+each step has a short, durable lineage and the largest table is
+de-duplicated once rather than once per use.
 """
 
 from __future__ import annotations
