@@ -392,3 +392,15 @@ UNION ALL SELECT 'products', 'category', count(*), count(*) FILTER (WHERE CATEGO
 UNION ALL SELECT 'inventory', 'stock_quantity', count(*), count(*) FILTER (WHERE stock_quantity < 0) FROM inventory
 UNION ALL SELECT 'inventory', 'warehouse_location', count(*), count(*) FILTER (WHERE warehouse_location <> trim(warehouse_location, ' ')) FROM inventory
 """.replace("CATEGORY_EXPR", CATEGORY_SQL)
+
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE {schema.fieldNames()[0]} IS NULL) AS null_key_rows FROM {name}"
+    for name, schema in RAW_TABLES.items()
+)
+
+APPROX_TOP_PRODUCTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, product_id) AS INTEGER) AS "rank", product_id, CAST(n AS DOUBLE) AS line_estimate
+FROM (SELECT product_id, count(*) AS n FROM order_items WHERE product_id IS NOT NULL GROUP BY product_id)
+ORDER BY n DESC, product_id LIMIT 20
+"""

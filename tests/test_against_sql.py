@@ -40,6 +40,8 @@ CASES = [
     (order_items.order_line_reconciliation, order_items.ORDER_LINE_RECONCILIATION_SQL),
     (profiling.column_null_profile, profiling.COLUMN_NULL_PROFILE_SQL),
     (profiling.repair_change_counts, profiling.REPAIR_CHANGE_COUNTS_SQL),
+    (profiling.load_raw_tables, profiling.LOAD_RAW_TABLES_SQL),
+    (profiling.approx_top_products, profiling.APPROX_TOP_PRODUCTS_SQL),
     (orders.order_date_audit_sample, orders.ORDER_DATE_AUDIT_SAMPLE_SQL),
     (orders.normalize_order_dates, orders.NORMALIZE_ORDER_DATES_SQL),
     (orders.repeated_customer_day_orders, orders.REPEATED_CUSTOMER_DAY_ORDERS_SQL),
