@@ -311,7 +311,7 @@ def merge_by_email(
 
     Returns (survivors with ``_email``, remapped orders, id map). The NULL-email
     group also keeps only its survivor; its other members' orders are not
-    moved (they become orphans), as the reference run does. Groups are ranked
+    moved (they become orphans), as the cleaning rules require. Groups are ranked
     once; the id map joins every member to its group's survivor.
     """
     key = email_expr if email_expr is not None else normal_form("email")

@@ -27,7 +27,7 @@ from scrubline.plans import retail
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables
 
-# Readable order day in DuckDB, for the reference SQL below.
+# Readable order day in DuckDB, for the SQL statements below.
 _DAY_SQL = """CASE
   WHEN regexp_matches(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z') THEN try_strptime(order_date, '%Y-%m-%d')::DATE
   WHEN regexp_matches(order_date, '^[0-9]{2}\\.[0-9]{2}\\.[0-9]{4}\\z') THEN try_strptime(order_date, '%d.%m.%Y')::DATE

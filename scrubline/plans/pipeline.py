@@ -1,10 +1,9 @@
 """End-to-end cleaning of the store tables and the before/after quality report.
 
-``clean_all_tables`` runs every repair in the order the reference cleaning
-run uses (customer repairs and merges, order de-duplication and dates, the
-no-orders segment, returns, categories and price flags, the placeholder
-product and orphan lines, stock), writes the results as one snapshot and
-returns its manifest. Results that later steps read (merged customers,
+``clean_all_tables`` runs every repair in a fixed order (customer repairs
+and merges, order de-duplication and dates, the no-orders segment, returns,
+categories and price flags, the placeholder product and orphan lines,
+stock), writes the results as one snapshot and returns its manifest. Results that later steps read (merged customers,
 cleaned orders, orders remapped to survivors, removed order ids, the latest
 version of every order line) are read back from their written copies, so
 each step has a short, durable lineage and the largest table is
@@ -32,7 +31,7 @@ from scrubline.sources.tables import Tables
 
 
 def clean_all(spark: SparkSession, base_dir: str, snapshot: SnapshotWriter, work: str, as_of: dt.date = retail.AS_OF) -> None:
-    """Write every cleaned table into ``snapshot``, in reference order.
+    """Write every cleaned table into ``snapshot``, in pipeline order.
 
     Tables that later steps build on are read back from the snapshot, and the
     two intermediate results that are not outputs (orders remapped to the

@@ -25,7 +25,7 @@ from scrubline.plans.order_items import with_placeholder_product
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables
 
-# Canonical category in DuckDB, for the reference SQL below.
+# Canonical category in DuckDB, for the SQL statements below.
 CATEGORY_SQL = """coalesce(CASE lower(trim(category, ' '))
   WHEN 'elektronika' THEN 'Elektronika' WHEN 'electronics' THEN 'Elektronika'
   WHEN 'moda damska' THEN 'Moda damska' WHEN 'women fashion' THEN 'Moda damska'
