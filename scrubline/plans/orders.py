@@ -229,13 +229,16 @@ CLEAN_ORDER_COLUMNS = [
 ]
 
 
-def clean_order_tables(orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def clean_order_tables(orders: DataFrame, work: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Latest version per id, double submits dropped, blank payments NULL, dates parsed.
 
     Returns (clean orders, removed double-submit ids, quarantined rows with
-    unreadable dates).
+    unreadable dates). With ``work``, the latest versions are written there
+    once, since all three outputs build on them.
     """
     current = latest_versions(orders, "order_id")
+    if work is not None:
+        current = materialize(current, f"{work}/latest_orders")
     kept = keep_first(current, ["customer_id", "order_date"], [F.col("order_id").asc_nulls_last()])
     removed = current.select("order_id").join(kept.select("order_id"), "order_id", "left_anti").distinct()
     day = parse_store_day("order_date")
@@ -259,8 +262,8 @@ def clean_order_tables(orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
 def clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned orders; also writes the removed double-submit ids and the date quarantine."""
     o = Tables(spark, base_dir).shop_orders
-    clean, removed, quarantine = clean_order_tables(o)
     folder = job_folder(spark, "clean_orders", base_dir)
+    clean, removed, quarantine = clean_order_tables(o, f"{folder}/work")
     materialize(removed, f"{folder}/removed_order_ids")
     materialize(quarantine, f"{folder}/quarantine")
     return materialize(clean, f"{folder}/orders")

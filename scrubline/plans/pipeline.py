@@ -41,7 +41,7 @@ def clean_all(spark: SparkSession, base_dir: str, snapshot: SnapshotWriter, work
     customers, orders, dictionary = clean_customer_tables(t.customers, t.shop_orders, t.city_variants)
     customers = snapshot.add("customers", customers)
     orders = materialize(orders, f"{work}/orders_remapped")
-    clean_orders, removed, quarantine = clean_order_tables(orders)
+    clean_orders, removed, quarantine = clean_order_tables(orders, work)
     removed = materialize(removed, f"{work}/removed_order_ids")
     clean_orders = snapshot.add("orders", clean_orders)
     snapshot.add("order_date_quarantine", quarantine)
@@ -94,7 +94,7 @@ def write_clean_snapshot(spark: SparkSession, base_dir: str, as_of: dt.date = re
     done = read_manifest(spark, f"{folder}/snapshot")
     if done is not None:
         return snapshot_summary(done)
-    orders, removed, _ = clean_order_tables(t.shop_orders)
+    orders, removed, _ = clean_order_tables(t.shop_orders, f"{folder}/work")
     removed = materialize(removed, f"{folder}/work/removed_order_ids")
     latest = materialize(latest_lines(t.order_items), f"{folder}/work/latest_lines")
     lines, _ = clean_order_item_tables(t.order_items, t.shop_orders, t.products, as_of, removed, latest)
