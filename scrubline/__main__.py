@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB and TABLES_DIR are required")
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see --list")
-    spark = SparkSession.builder.appName(f"scrubline-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"scrubline-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = JOBS[args.job](spark, args.tables)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
