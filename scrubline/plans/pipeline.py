@@ -129,5 +129,7 @@ def quality_report(spark: SparkSession, base_dir: str, as_of: dt.date = retail.A
     before = checks.violation_counts(raw).withColumnRenamed("violations", "before")
     after = checks.violation_counts(cleaned).select(F.col("rule").alias("_rule"), F.col("violations").alias("after"))
     table_of = F.create_map(*[F.lit(x) for kv in checks.RULE_TABLE.items() for x in kv])
+    position = F.create_map(*[F.lit(x) for i, r in enumerate(checks.RULE_ORDER) for x in (r, i)])
     joined = before.join(after, before["rule"] == after["_rule"], "inner")
-    return joined.select("rule", F.element_at(table_of, F.col("rule")).alias("table_name"), "before", "after")
+    ordered = joined.orderBy(F.element_at(position, F.col("rule")))
+    return ordered.select("rule", F.element_at(table_of, F.col("rule")).alias("table_name"), "before", "after")
