@@ -342,26 +342,21 @@ GROUP BY r.customer_id
 """
 
 
-def _merge_duplicates_outputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    t = Tables(spark, base_dir)
-    customers = t.customers
-    kept, moved, _ = merge_by_email(customers, t.shop_orders)
-    sizes = customers.groupBy(normal_form("email").alias("_g")).agg(F.count(F.lit(1)).alias("group_rows"))
-    kept = kept.join(sizes, kept["_email"].eqNullSafe(sizes["_g"]), "inner").drop("_g")
-    return kept, moved, customers
-
-
 def merge_duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Survivor per email group with its group size and the orders it owns after the merge.
 
-    Writes the merged customers and the remapped orders under the job folder.
+    Writes the merged customers (customer columns only) and the remapped
+    orders under the job folder.
     """
-    kept, moved, customers = _merge_duplicates_outputs(spark, base_dir)
+    t = Tables(spark, base_dir)
+    customers = t.customers
+    kept, moved, _ = merge_by_email(customers, t.shop_orders)
     folder = job_folder(spark, "merge_duplicate_customers", base_dir)
-    kept = materialize(kept, f"{folder}/customers")
+    kept = materialize(kept.drop("_email"), f"{folder}/customers").withColumn("_email", normal_form("email"))
     moved = materialize(moved, f"{folder}/orders")
+    sizes = customers.groupBy(normal_form("email").alias("_g")).agg(F.count(F.lit(1)).alias("group_rows"))
     owned = moved.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_owned"))
-    out = kept.join(owned, "customer_id", "left")
+    out = kept.join(sizes, kept["_email"].eqNullSafe(sizes["_g"]), "inner").join(owned, "customer_id", "left")
     return out.select(
         "customer_id",
         F.col("_email").alias("normal_email"),
