@@ -26,7 +26,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from scrubline.functions.dates import parse_store_day, utc_day, utc_midnight_micros
 from scrubline.functions.text import is_missing
@@ -333,3 +333,21 @@ STREAM_ORPHAN_LINE_WATCH_SQL = """
 SELECT order_item_id, order_id, product_id, ingested_at FROM order_items i
 WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
 """
+
+
+def quarantined_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that ``stream_order_validation`` quarantined, with the first failed check in ``reason``."""
+    out = read_if_present(spark, f"{job_folder(spark, 'stream_order_validation', base_dir)}/quarantine")
+    cols = [*SHOP_ORDERS.fieldNames(), "reason"]
+    if out is None:
+        return spark.createDataFrame([], StructType([*SHOP_ORDERS.fields, StructField("reason", StringType())]))
+    return out.select(*cols)
+
+
+def late_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that ``stream_daily_order_quality`` left out for arriving a week or more late."""
+    out = read_if_present(spark, f"{job_folder(spark, 'stream_daily_order_quality', base_dir)}/late")
+    cols = [*SHOP_ORDERS.fieldNames(), "order_day"]
+    if out is None:
+        return spark.createDataFrame([], StructType([*SHOP_ORDERS.fields, StructField("order_day", DateType())]))
+    return out.select(*cols)

@@ -110,3 +110,22 @@ def test_partitioned_keyed_log_reads_back_by_block(spark, tmp_path):
     block0 = sorted(r[0] for r in log.versions(spark, 2).where(F.col("id_block").isin([0])).distinct().collect())
     assert block0 == [1, 2, 3]
     assert (tmp_path / "seen" / "base" / "epoch=1" / "id_block=1").is_dir()
+
+
+def test_side_outputs_complete_the_input(spark, small_dir, arriving):
+    base, pending = arriving
+    _deliver(pending)
+    valid = streams.stream_order_validation(spark, str(base), files_per_batch=1).count()
+    quarantined = streams.quarantined_orders(spark, str(base))
+    total = pq.read_table(os.path.join(small_dir, "shop_orders.parquet")).num_rows
+    assert valid + quarantined.count() == total
+    assert quarantined.where("reason is null").count() == 0
+    daily = streams.stream_daily_order_quality(spark, str(base), files_per_batch=1)
+    counted = daily.agg({"orders": "sum"}).first()[0]
+    late = streams.late_orders(spark, str(base)).count()
+    con = oracle.duck(small_dir)
+    dated = con.execute(
+        "SELECT count(*) FROM shop_orders WHERE regexp_matches(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+        "OR regexp_matches(order_date, '^[0-9]{2}[.][0-9]{2}[.][0-9]{4}$') OR regexp_matches(order_date, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')"
+    ).fetchone()[0]
+    assert counted + late <= dated and late > 0
