@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
 
 
@@ -14,3 +16,11 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component, set size and keep flag of every document, linked at 85% shared five-word shingles."""
     return near_duplicates(table(spark, base_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document, by source weight."""
+    mix = fair_mix(table(spark, base_dir, "documents"), carry=["doc_id"])
+    return mix.select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )

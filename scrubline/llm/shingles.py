@@ -52,18 +52,20 @@ _POWERS = _powers(_BASE, GROUP_BYTES + 1)
 _INVERSES = _powers(_BASE_INVERSE, GROUP_BYTES + 1)
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word in the UTF-8 bytes ``data``."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``data``; bytes that ``values`` maps alike count as equal."""
     n = len(data)
-    if n == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     powers, inverses = (_POWERS, _INVERSES) if n < len(_POWERS) else (_powers(_BASE, n + 1), _powers(_BASE_INVERSE, n + 1))
+    total = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(values[data] * powers[:n], out=total[1:])
+    return mix64((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64) * _LENGTH_SALT)
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word in the UTF-8 bytes ``data``."""
     inside = np.concatenate(([False], ~_SPACE[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * powers[:n], out=total[1:])
-    return starts, mix64((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64) * _LENGTH_SALT)
+    return edges[::2], span_hashes(data, edges[::2], edges[1::2], _VALUES)
 
 
 def groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
