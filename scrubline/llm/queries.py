@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import pathlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
+from scrubline.llm.packing import pack_documents
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,3 +28,14 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix.select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
+
+
+def tokenizer_file(path: str | None = None) -> str:
+    """Content of a tokenizer file; by default the byte-level vocabulary in the folder TOKENIZER_DIR."""
+    return pathlib.Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2,048."""
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(table(spark, base_dir, "documents"), tokenizer_file(), keep=digest)

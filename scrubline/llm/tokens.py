@@ -1,10 +1,4 @@
-"""Token ids of whole texts under a byte-level BPE vocabulary, encoding each distinct word once.
-
-No token of such a vocabulary runs from a visible character into white space,
-so a text can be cut before each such space and the pieces encoded apart.
-A few megabytes of text are encoded together: their distinct pieces go through
-the tokenizer once, and the ids of all pieces are gathered from there.
-"""
+"""Token ids of whole texts under a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
@@ -16,14 +10,11 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from scrubline.llm.shingles import groups, mix64, span_hashes
-
 #: How the vocabulary's texts are split before byte pairs merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_EXACT = mix64(np.arange(256, dtype=np.uint64))
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+#: Pieces leave a task in batches of about this many ids.
+BATCH_IDS = 1 << 20
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -33,119 +24,45 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-class Encoder:
-    """Encodes UTF-8 bytes with the vocabulary of a ``tokenizers`` JSON file of kind byte-level BPE."""
-
-    def __init__(self, vocabulary: str):
-        spec = json.loads(vocabulary)
-        if spec["model"]["type"] != "BPE" or spec["pre_tokenizer"]["type"] != "ByteLevel":
-            raise ValueError("the tokenizer file must hold a byte-level BPE vocabulary")
-        symbol = _byte_of_symbol()
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(symbol[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.width = np.zeros(self.encoding.max_token_value + 1, dtype=np.int64)
-        for token, i in ranks.items():
-            self.width[i] = len(token)
-        for token, i in special.items():
-            self.width[i] = len(token.encode())
-
-    def encode(self, data: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(data.decode("utf-8"), allowed_special="all")
-
-    def encode_group(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in ``data`` one after another, and where each text's ids start (and the end)."""
-        if not len(data):
-            return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
-        starts, opening = _cuts(data, offsets)
-        ends = np.append(starts[1:], len(data))
-        marks = span_hashes(data, starts, ends, _EXACT)
-        # Pieces that start a text or end in white space could merge with a neighbour, so they are encoded alone.
-        alone = opening | _BLANK[data[ends - 1]] | (data[ends - 1] >= 0x80) & _maybe_wide_blank(data, ends)
-        marks = np.where(alone, mix64(marks), marks)
-        _, first, of = np.unique(marks, return_index=True, return_inverse=True)
-        single = alone[first]
-        parts, counts = [], np.zeros(len(first), dtype=np.int64)
-        together = first[~single]
-        if len(together):
-            sizes = ends[together] - starts[together]
-            at = np.repeat(starts[together] - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
-            ids = self.encode(data[at].tobytes())
-            stops = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(sizes)) + 1
-            counts[~single] = np.diff(stops, prepend=0)
-            parts.append(ids)
-        for i in np.flatnonzero(single):
-            ids = self.encode(data[starts[first[i]] : ends[first[i]]].tobytes())
-            counts[i] = len(ids)
-            parts.append(ids)
-        order = np.concatenate([np.flatnonzero(~single), np.flatnonzero(single)])
-        begin = np.zeros(len(first), dtype=np.int64)
-        begin[order] = np.append(0, np.cumsum(counts[order])[:-1])
-        sizes = counts[of]
-        total = np.append(0, np.cumsum(sizes))
-        pool = np.concatenate(parts)
-        return pool[np.repeat(begin[of] - total[:-1], sizes) + np.arange(total[-1])], total[np.searchsorted(starts, offsets)]
-
-
-def _maybe_wide_blank(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether the character before each end may be one of Unicode's white space characters outside ASCII."""
-    last, second, third = (data[np.maximum(ends - i, 0)] for i in (1, 2, 3))
-    two = (second == 0xC2) & ((last == 0x85) | (last == 0xA0))
-    three = (third == 0xE1) & (second == 0x9A) | (third == 0xE2) & ((second == 0x80) | (second == 0x81)) | (third == 0xE3) & (second == 0x80)
-    return two | three
-
-
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where pieces start: at each text, and at each white space after a visible character."""
-    blank = _BLANK[data]
-    inner = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
-    inner = inner[~((data[inner - 1] >= 0x80) & _maybe_wide_blank(data, inner))]
-    opening = offsets[:-1][np.diff(offsets) > 0]
-    starts = np.union1d(inner, opening)
-    return starts, np.isin(starts, opening, assume_unique=True)
-
-
 @functools.lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> Encoder:
-    """The encoder for a vocabulary file's content, built once per Python worker."""
-    return Encoder(vocabulary)
+def encoder(vocabulary: str) -> tiktoken.Encoding:
+    """Encoder for the content of a ``tokenizers`` JSON file, built once per Python worker."""
+    spec = json.loads(vocabulary)
+    if spec["model"]["type"] != "BPE" or spec["pre_tokenizer"]["type"] != "ByteLevel":
+        raise ValueError("the tokenizer file must hold a byte-level BPE vocabulary")
+    symbol = _byte_of_symbol()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(symbol[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(vocabulary: str, capacity: int, end_id: int):
     """Arrow function: id and text to the text's ids plus ``end_id``, cut into pieces of ``capacity``.
 
     Only texts with more ids are cut; what does not fill a piece comes first.
-    Ids are little-endian unsigned 32-bit numbers.
+    Ids are little-endian unsigned 32-bit numbers. A null text counts as empty.
     """
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        ids, piece, start, length, data = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(data, pa.binary())],
+            names=["id", "piece", "start", "length", "ids"],
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_group
+        encoding, rows, held = encoder(vocabulary), [], 0
         for batch in batches:
-            for row, data, offsets in groups(batch.column(1)):
-                ids, at = encode(data, offsets)
-                texts = len(offsets) - 1
-                bounds = at + np.arange(texts + 1)
-                out = np.full(int(bounds[-1]), end_id, dtype="<u4")
-                keep = np.ones(len(out), dtype=bool)
-                keep[bounds[1:] - 1] = False
-                out[keep] = ids
-                length = np.diff(bounds)
-                pieces = -(-length // capacity)
-                text = np.repeat(np.arange(texts), pieces)
-                piece = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                end = length[text] - (pieces[text] - 1 - piece) * capacity
-                start = np.maximum(end - capacity, 0)
-                edges = np.append(0, np.cumsum(end - start)).astype(np.int64) * 4
-                values = pa.Array.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(edges), pa.py_buffer(out)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(row + text)),
-                        pa.array(piece.astype(np.int32)),
-                        pa.array(start),
-                        pa.array(end - start),
-                        values.cast(pa.binary()),
-                    ],
-                    names=["id", "piece", "start", "length", "ids"],
-                )
+            for name, text in zip(batch.column(0), batch.column(1), strict=True):
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((name.as_py(), i, a, b - a, ids[a:b].tobytes()))
+                    held += b - a
+                    if held >= BATCH_IDS:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+        if rows:
+            yield batch_of(rows)
 
     return run
