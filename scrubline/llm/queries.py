@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
 from scrubline.llm.packing import pack_documents
+from scrubline.llm.quality import score
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -39,3 +40,10 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 2,048."""
     digest = F.crc32("ids").alias("ids_crc32")
     return pack_documents(table(spark, base_dir, "documents"), tokenizer_file(), keep=digest)
+
+
+def good_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that read like trusted text of their language, with their perplexity."""
+    trusted = table(spark, base_dir, "labels").where("quality = 1").select("doc_id")
+    scores = score(table(spark, base_dir, "documents"), trusted).where("kept")
+    return scores.select(F.col("id").alias("doc_id"), "lang", "words", "perplexity", "lowest", "highest")

@@ -61,6 +61,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix64((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64) * _LENGTH_SALT)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word in the UTF-8 bytes ``data``."""
     inside = np.concatenate(([False], ~_SPACE[data], [False]))
@@ -84,7 +90,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in row order; null counts as empty."""
     for _, data, offsets in groups(texts):
         # A word cannot run from one text into the next: each text is cut out by its own offsets.
-        joined, shift = _separated(data, offsets)
+        joined, shift = separated(data, offsets)
         starts, hashes = word_hashes(joined)
         bounds = np.searchsorted(starts, shift)
         rolled = hashes[: max(0, len(hashes) - width + 1)].copy()
@@ -93,7 +99,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
         rolled = mix64(rolled)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if b - a >= width:
-                yield np.unique(rolled[a : b - width + 1])
+                yield distinct(rolled[a : b - width + 1])
             elif b > a:
                 whole = hashes[a : a + 1].copy()
                 for i in range(a + 1, b):
@@ -103,7 +109,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
                 yield rolled[:0]
 
 
-def _separated(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def separated(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts with one space after each, and where each now starts (and the end)."""
     shift = offsets + np.arange(len(offsets))
     out = np.full(int(shift[-1]), 0x20, dtype=np.uint8)
