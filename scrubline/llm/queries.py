@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import pathlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
 from scrubline.llm.packing import pack_documents
 from scrubline.llm.quality import score
+from scrubline.llm.sanitise import KINDS, PATTERNS, personal_data
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -47,3 +48,21 @@ def good_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     trusted = table(spark, base_dir, "labels").where("quality = 1").select("doc_id")
     scores = score(table(spark, base_dir, "documents"), trusted).where("kept")
     return scores.select(F.col("id").alias("doc_id"), "lang", "words", "perplexity", "lowest", "highest")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a digest of those found by pattern."""
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [
+        (F.size("spans") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)
+    ]
+    return personal_data(table(spark, base_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
