@@ -13,6 +13,8 @@ from scrubline.llm.near_dedup import near_duplicates
 from scrubline.llm.packing import pack_documents
 from scrubline.llm.quality import score
 from scrubline.llm.sanitise import KINDS, PATTERNS, personal_data
+from scrubline.llm.storage import scratch_path
+from scrubline.llm.warc import read_archives, write_archives
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -66,3 +68,10 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return personal_data(table(spark, base_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as it is read back from the WARC archives that it was written to."""
+    path = scratch_path(spark, "archives")
+    write_archives(table(spark, base_dir, "pages"), path)
+    return read_archives(spark, path, keep_payload=False).drop("url", "payload")
