@@ -8,12 +8,15 @@ import pathlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.ball_tree import highest_products
 from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
 from scrubline.llm.packing import pack_documents
 from scrubline.llm.quality import score
+from scrubline.llm.rotated_codes import nearest_neighbours
 from scrubline.llm.sanitise import KINDS, PATTERNS, personal_data
 from scrubline.llm.storage import scratch_path
+from scrubline.llm.vectors import usable
 from scrubline.llm.warc import read_archives, write_archives
 
 
@@ -75,3 +78,16 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     write_archives(table(spark, base_dir, "pages"), path)
     return read_archives(spark, path, keep_payload=False).drop("url", "payload")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    vectors = table(spark, base_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def highest_scoring_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty highest inner products of every twentieth embedding, on components in 64ths."""
+    whole = F.transform("embedding", lambda x: F.when(usable(F.array(x)), F.floor(x.cast("double") * 64)).cast("double"))
+    vectors = table(spark, base_dir, "embeddings").select("vec_id", whole.alias("embedding"))
+    return highest_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
