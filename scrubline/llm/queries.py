@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm.ball_tree import highest_products
+from scrubline.llm.html_text import main_text
+from scrubline.llm.licences import known_licences, licence_matches
 from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
 from scrubline.llm.packing import pack_documents
@@ -91,3 +93,13 @@ def highest_scoring_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.when(usable(F.array(x)), F.floor(x.cast("double") * 64)).cast("double"))
     vectors = table(spark, base_dir, "embeddings").select("vec_id", whole.alias("embedding"))
     return highest_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence texts and notices in the documents, by line."""
+    return licence_matches(table(spark, base_dir, "documents"), known_licences(spark))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text(table(spark, base_dir, "pages"))
