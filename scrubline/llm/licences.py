@@ -62,13 +62,14 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
 }
 
-#: Lines that name a holder or only a licence's title, which differ between copies of one licence.
-_HEADING = r"(?m)^\W*(?:(?:copyright|\(c\)|©)[^\n]*|all rights reserved\W*|(?:the )?(?:mit|isc) licen[sc]e(?: \((?:mit|isc)\))?\W*)$"
+#: Lines that name a holder or only a licence's title, which differ between copies of one licence. A line that
+#: merely happens to start with the word copyright is text.
+_HEADING = r"(?m)^\W*(?:(?:copyright\W*(?:\(c\)|©|[0-9]{4}|by\b)|\(c\)|©)[^\n]*|all rights reserved\W*|(?:the )?(?:mit|isc) licen[sc]e(?: \((?:mit|isc)\))?\W*)$"
 
 #: Equivalent spellings in canonical form (lower-case words with single spaces), applied in order.
 SPELLINGS = (
     (r"\blicence(d?)\b", "license$1"),
-    (r"\b(?:the|v|version|international|unported) ", ""),
+    (r"\b(?:the|v|version)\b ?| (?:international|unported)\b", ""),
     (r"^(?:this|all) (?:article|code|content|document|file|page|program|project|software|text|work)s? (?:is|are) ", ""),
     (r"\b(?:distributed|published|released|made available|available|provided) under\b", "licensed under"),
     (r"\bunder terms of ", "under "),

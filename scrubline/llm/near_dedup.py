@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.llm.components import connected
@@ -216,3 +216,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             (component.isNull() | (component == F.col("id"))).alias("kept"),
         )
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns.
+
+    Rows that share an id are one document, of which one row stays. Rows
+    without an id all stay.
+    """
+    found = written(near_duplicates(docs, id_col, text_col, **options), "components")
+    own_id = F.col(id_col).cast("long")
+    dropped = found.where(~F.col("kept")).select(F.col(id_col).alias("_id")).distinct()
+    kept = docs.join(dropped, own_id == F.col("_id"), "left_anti")
+    repeated = found.where("kept").groupBy(F.col(id_col).alias("_id")).count().where("count > 1").select("_id")
+    one = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col), text_col)
+    first = kept.join(repeated, own_id == F.col("_id"), "left_semi").withColumn("_place", F.row_number().over(one))
+    return kept.join(repeated, own_id == F.col("_id"), "left_anti").unionByName(first.where("_place = 1").drop("_place"))
