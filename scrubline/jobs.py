@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrubline.plans import customers, inventory, learning, order_items, orders, pipeline, products, profiling
+from scrubline.plans import customers, inventory, learning, order_items, orders, pipeline, products, profiling, reviews
 from scrubline.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -98,4 +98,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "export_returns_csv": order_items.export_returns_csv,
     "customers_without_orders": customers.customers_without_orders,
     "quality_report": pipeline.quality_report,
+    "city_category_brand_audit": reviews.city_category_brand_audit,
+    "orders_without_customer_or_date": reviews.orders_without_customer_or_date,
+    "quantity_and_launch_extremes": reviews.quantity_and_launch_extremes,
+    "returns_ledger": reviews.returns_ledger,
+    "order_total_consistency": reviews.order_total_consistency,
+    "orders_per_channel_quality": reviews.orders_per_channel_quality,
+    "double_submit_review": reviews.double_submit_review,
 }

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrubline.operators.integrity import delete_by_keys, remap_foreign_key, splittable
+
 
 def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """The first row of each key group under ``order``; NULL keys form one group."""
@@ -61,25 +63,29 @@ def survivor_map(df: DataFrame, id_col: str, group: str, order: Sequence[Column]
     )
     members = base.select(F.col(id_col).alias("old_id"), F.col(group).alias("_g")).where(F.col("old_id").isNotNull())
     pairs = members.join(winners, members["_g"].eqNullSafe(winners["_g"]), "inner").where(F.col("old_id") != F.col("new_id"))
-    return pairs.groupBy("old_id").agg(F.min_by(F.struct("new_id", members["_g"].alias(group)), F.col("new_id")).alias("_m")).select(
+    best = F.min(F.struct("new_id", members["_g"].alias(group))).alias("_m")
+    return pairs.groupBy(*splittable("old_id")).agg(best).select(
         "old_id", "_m.new_id", f"_m.{group}"
     )
 
 
 def group_min_losers(df: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
-    """Ids that are not the lowest id of some key group (NULL equals NULL in keys).
+    """Ids that are the lowest id of no key group (NULL equals NULL in keys).
 
     Columns: the id, kept_id (the lowest id of its group; the smallest when the
     id falls in several groups).
     """
     df = df.select(id_col, *keys).distinct()
-    mins = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.min(id_col).alias("kept_id"))
+    part = F.pmod(F.hash(*keys), F.lit(8)).alias("_part")  # see integrity.splittable
+    mins = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], part).agg(F.min(id_col).alias("kept_id"))
     cond = None
     for i, k in enumerate(keys):
         c = F.col(k).eqNullSafe(F.col(f"_k{i}"))
         cond = c if cond is None else cond & c
-    joined = df.join(mins, cond, "inner").where(F.col(id_col).isNotNull() & (F.col(id_col) != F.col("kept_id")))
-    return joined.groupBy(id_col).agg(F.min("kept_id").alias("kept_id"))
+    joined = df.join(mins, cond, "inner").where(F.col(id_col).isNotNull())
+    lowest = F.max(F.col(id_col) == F.col("kept_id"))
+    found = joined.groupBy(*splittable(id_col)).agg(F.min("kept_id").alias("kept_id"), lowest.alias("_lowest"))
+    return found.where(~F.col("_lowest")).select(id_col, "kept_id")
 
 
 def rank_duplicates(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], rank_col: str = "rn") -> DataFrame:
@@ -109,8 +115,6 @@ def merge_duplicates(
     reaches several survivors keeps the smallest. ``fk`` is the children's
     reference column (default ``id_col``).
     """
-    from scrubline.operators.integrity import remap_foreign_key
-
     keyed = parent.withColumn("_key", key)
     kept = keep_first(keyed, ["_key"], order)
     winners = kept.where(F.col("_key").isNotNull()).select(F.col("_key").alias("_g"), F.col(id_col).alias("new_id"))
@@ -118,9 +122,8 @@ def merge_duplicates(
         F.col(id_col).alias("old_id"), F.col("_key").alias("_m")
     )
     pairs = members.join(winners, members["_m"] == winners["_g"]).where(F.col("old_id") != F.col("new_id"))
-    id_map = pairs.groupBy("old_id").agg(
-        F.min_by(F.struct("new_id", F.col("_m").alias("_key")), F.col("new_id")).alias("_b")
-    ).select("old_id", "_b.new_id", "_b._key")
+    best = F.min(F.struct("new_id", F.col("_m").alias("_key"))).alias("_b")
+    id_map = pairs.groupBy(*splittable("old_id")).agg(best).select("old_id", "_b.new_id", "_b._key")
     return kept, remap_foreign_key(child, fk or id_col, id_map), id_map
 
 
@@ -130,7 +133,5 @@ def dedupe_cascade(parent: DataFrame, child: DataFrame, id_col: str, keys: Seque
     Returns (parents without the removed ids, children without their rows).
     Children with a NULL or unknown reference are never removed.
     """
-    from scrubline.operators.integrity import delete_by_keys
-
     removed = group_min_losers(parent, id_col, keys).select(id_col)
     return delete_by_keys(parent, id_col, removed), delete_by_keys(child, fk or id_col, removed, id_col)

@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.operators.integrity import splittable
 from scrubline.sources.storage import work_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (smallest member id) per node.
 
     ``nodes`` has column ``id`` (distinct); ``edges`` has columns ``id`` and
@@ -29,9 +30,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     work_root(spark)
     edges = edges.select("id", "key").where(F.col("key").isNotNull()).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
+    moved = 1
+    while moved:
+        key_label = edges.join(labels, "id").groupBy(*splittable("key")).agg(F.min("label").alias("key_label"))
+        offered = edges.join(key_label.drop("_part"), "key").groupBy("id").agg(F.min("key_label").alias("offer"))
         stepped = labels.join(offered, "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("_old")
         )
@@ -46,8 +48,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         ).checkpoint()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select("id", F.col("label").alias("component"))

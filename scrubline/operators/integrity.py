@@ -4,20 +4,29 @@ Reference checks are ``left_anti`` joins, which keep a row whose key is NULL
 (a NULL key matches nothing). Remaps are left joins against a map that is
 unique on its old key, so a row is changed at most once and the row count
 never grows. Join strategy is left to Catalyst and adaptive execution, which
-broadcast a side only when its measured size is under the threshold; only
-fixed-size dictionaries are broadcast on request, after a row-count check.
+broadcast a side only when its measured size is under the threshold, and
+split the rows of a hot key when both sides are shuffled for the join (see
+:func:`splittable`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for ``df`` when it holds at most ``max_rows`` rows, else ``df`` as is."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def splittable(*keys: str) -> list[Column]:
+    """Grouping columns for a side that is joined on ``keys`` afterwards.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for
+    the join itself. A side grouped by the join key alone is already in
+    place and prevents that; grouped by the key and a part of it (``_part``,
+    which the key determines, so groups are the same) it is shuffled again,
+    one row per key.
+    """
+    return [*map(F.col, keys), F.pmod(F.hash(*keys), F.lit(8)).alias("_part")]
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
@@ -34,8 +43,8 @@ def childless(parent: DataFrame, pk: str, child: DataFrame, fk: str) -> DataFram
 
 def has_parent(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``fk`` equals some parent ``pk`` (False for NULL)."""
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    keys = keys.withColumn("_hit", F.lit(True))
+    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
+    keys = keys.groupBy(*splittable("_pk")).agg(F.lit(True).alias("_hit")).drop("_part")
     joined = child.join(keys, child[fk] == keys["_pk"], "left")
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_pk", "_hit")
 
@@ -56,8 +65,12 @@ def delete_by_keys(df: DataFrame, key: str, doomed: DataFrame, doomed_key: str |
     return df.join(dk, df[key] == dk["_dk"], "left_anti")
 
 
-def insert_if_absent(df: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Append ``rows`` whose ``key`` is not yet present; missing columns are NULL."""
+def insert_if_absent(df: DataFrame, rows: DataFrame, key: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Append ``rows`` whose ``key`` is not yet present; columns they lack take ``defaults``, else NULL."""
+    types = dict(df.dtypes)
+    for name, value in (defaults or {}).items():
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(value).cast(types[name]))
     present = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
     new = rows.join(present, rows[key] == present["_k"], "left_anti")
     return df.unionByName(new, allowMissingColumns=True)
@@ -80,9 +93,19 @@ def alias_map(df: DataFrame, id_col: str, col: str, marker: str = "_dup@", repla
     aliases = keyed.where(F.col("_v").contains(marker)).select(
         F.col("_id").alias("alias_id"), F.replace(F.col("_v"), F.lit(marker), F.lit(replacement)).alias("_t")
     )
-    holders = keyed.select(F.col("_id").alias("original_id"), F.col("_v").alias("_h"))
-    pairs = aliases.join(holders, aliases["_t"] == holders["_h"]).where(F.col("alias_id") != F.col("original_id"))
-    return pairs.groupBy("alias_id").agg(F.min("original_id").alias("original_id"))
+    # The two smallest holders of an address are enough: one of them is not the alias itself.
+    lowest = F.min("_id").alias("_low")
+    first = keyed.groupBy(F.col("_v").alias("_h")).agg(lowest, F.max("_id").alias("_high"))
+    second = (
+        keyed.join(first.where("_low < _high"), F.col("_v") == F.col("_h"))
+        .where(F.col("_id") > F.col("_low"))
+        .groupBy(F.col("_h").alias("_h2"))
+        .agg(F.min("_id").alias("_next"))
+    )
+    holders = first.join(second, F.col("_h") == F.col("_h2"), "left")
+    original = F.when(F.col("_low") != F.col("alias_id"), F.col("_low")).otherwise(F.col("_next"))
+    pairs = aliases.join(holders, aliases["_t"] == holders["_h"]).select("alias_id", original.alias("original_id"))
+    return pairs.where(F.col("original_id").isNotNull()).groupBy(*splittable("alias_id")).agg(F.min("original_id").alias("original_id")).drop("_part")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -142,7 +142,10 @@ def distinct_estimates(df: DataFrame, table: str, rsd: float = 0.01) -> DataFram
     est = df.select(pairs.alias("_p")).groupBy(F.col("_p.column_name").alias("column_name")).agg(
         F.approx_count_distinct("_p.value", rsd).cast("double").alias("distinct_estimate")
     )
-    return est.select(F.lit(table).alias("table_name"), "column_name", "distinct_estimate")
+    names = df.sparkSession.createDataFrame([(n,) for n in df.columns], "column_name string")
+    return names.join(est, "column_name", "left").select(
+        F.lit(table).alias("table_name"), "column_name", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate")
+    )
 
 
 def encoding_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 
 def exact_group_quantiles(
-    df: DataFrame, group: str, value: str | Column, probs: Sequence[float], names: Sequence[str]
+    df: DataFrame, group: str, value: str | Column, probs: Sequence[float], names: Sequence[str], kind: str = "double"
 ) -> DataFrame:
     """Linearly interpolated quantiles of the non-NULL values per group.
 
     For n sorted values the p-quantile lies at position 1 + p(n - 1), as in
-    ``percentile_cont``. Columns: group, one double column per name, n.
+    ``percentile_cont``. Columns: group, one column per name of type ``kind``
+    (a decimal type gives exact quantiles), n.
     NULL is a group of its own; groups without a non-NULL value give no row.
     """
-    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    v = (F.col(value) if isinstance(value, str) else value).cast(kind)
+    share = "double" if kind == "double" else "decimal(6,4)"
     counts = df.select(F.col(group).alias("_g"), v.alias("_v")).where(F.col("_v").isNotNull())
     counts = counts.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -33,7 +35,7 @@ def exact_group_quantiles(
     counts = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
     aggs = [F.first("_n").alias("n")]
     for i, p in enumerate(probs):
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - F.lit(1))
+        pos = F.lit(str(p)).cast(share) * (F.col("_n") - F.lit(1)) + F.lit(1)
         lo, hi = F.floor(pos), F.ceil(pos)
         aggs += [
             F.min(F.when(F.col("_cum") >= lo, F.col("_v"))).alias(f"_lo{i}"),
@@ -42,7 +44,7 @@ def exact_group_quantiles(
         ]
     per_group = counts.groupBy("_g").agg(*aggs)
     outs = [
-        (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name)
+        (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).cast(kind).alias(name)
         for i, name in enumerate(names)
     ]
     return per_group.select(F.col("_g").alias(group), *outs, F.col("n").cast("bigint"))
@@ -66,14 +68,13 @@ def iqr_outliers(
     """Rows whose value lies strictly outside [q1 - k*iqr, q3 + k*iqr] of their group.
 
     The join on the group is an equi-join that is not NULL-safe, so rows of a
-    NULL group, like rows with a NULL value, are never reported.
+    NULL group, like rows with a NULL value, are never reported. Decimal
+    quartiles make the comparison exact, so a value on a fence stays inside.
     """
-    fences = quartiles.select(
-        F.col(group).alias("_g"),
-        (F.col(q1) - F.lit(k) * (F.col(q3) - F.col(q1))).alias("_low"),
-        (F.col(q3) + F.lit(k) * (F.col(q3) - F.col(q1))).alias("_high"),
-    )
-    v = F.col(value).cast("double")
+    kind = dict(quartiles.dtypes)[q1]
+    reach = F.lit(str(k)).cast("double" if kind == "double" else "decimal(6,4)") * (F.col(q3) - F.col(q1))
+    fences = quartiles.select(F.col(group).alias("_g"), (F.col(q1) - reach).alias("_low"), (F.col(q3) + reach).alias("_high"))
+    v = F.col(value).cast(kind)
     joined = df.join(fences, df[group] == fences["_g"], "inner")
     return joined.where((v < F.col("_low")) | (v > F.col("_high"))).select(*[df[c] for c in df.columns])
 

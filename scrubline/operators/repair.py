@@ -69,8 +69,7 @@ def mapped_by_table(
 ) -> DataFrame:
     """Replace ``name`` by the dictionary value of its folded form, if any.
 
-    ``dictionary`` must be unique on ``key``; it is joined as a broadcast when
-    the caller has bounded it (see ``integrity.bounded_broadcast``).
+    ``dictionary`` must be unique on ``key``.
     """
     d = dictionary.select(F.col(key).alias("_key"), F.col(value).alias("_value"))
     joined = df.join(d, fold(df[name]) == d["_key"], "left")

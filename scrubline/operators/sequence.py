@@ -2,7 +2,7 @@
 
 A global ``row_number()`` funnels every row through one task. Instead, rows
 are cut into key-range buckets whose bounds come from an approximate
-quantile sketch (a few hundred numbers, the only thing that reaches the
+quantile sketch (one number per bucket, the only thing that reaches the
 driver), numbered inside each bucket in parallel, and shifted by the running
 total of the bucket sizes. The bucket-size table has one row per bucket, so
 its broadcast is bounded by the bucket count, not by the data.
@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one bucket holds on average.
+BUCKET_ROWS = 500_000
+
+
 def _bucket_of(order_key: Column, bounds: list[float]) -> Column:
     """Index of the key-range bucket holding ``order_key`` (bounds ascending)."""
     if not bounds:
@@ -33,9 +37,7 @@ def assign_sequence_ids(
     Ties on ``order_col`` are broken by every other column, so the numbering
     is repeatable; NULL keys come last.
     """
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    n_buckets = max(1, min(n_buckets, 1000))
+    n_buckets = buckets or -(-df.count() // BUCKET_ROWS) or 1
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
         bounds = df.approxQuantile(order_col, probs, 0.001)

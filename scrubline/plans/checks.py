@@ -69,19 +69,25 @@ RULE_TABLE = {
 }
 
 
-def _group_count(df: DataFrame, rule: str, keys) -> DataFrame:
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return groups.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+def _counts(df: DataFrame, rules: list[Rule], repeated: str, keys: list) -> DataFrame:
+    """Row rules and repeated groups of one table in one pass: rows are counted per group, then groups are added up."""
+    per_group = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.coalesce(r.predicate, F.lit(False))).alias(f"_r{i}") for i, r in enumerate(rules)]
+    )
+    sums = [F.coalesce(F.sum(f"_r{i}"), F.lit(0)).alias(r.name) for i, r in enumerate(rules)]
+    totals = per_group.agg(F.count_if(F.col("_n") > 1).alias(repeated), *sums)
+    return totals.unpivot([], totals.columns, "rule", "violations")
 
 
 def violation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violations per re-check rule over the given tables: columns rule, violations."""
     parts = []
+    groups = {
+        "customers": ("repeated_emails", [normal_form("email").alias("_email")]),
+        "shop_orders": ("repeated_customer_day_orders", ["customer_id", "order_date"]),
+    }
     for table, rules in row_rules().items():
-        parts.append(count_rules(tables[table], rules))
-    customers, orders = tables["customers"], tables["shop_orders"]
-    parts.append(_group_count(customers, "repeated_emails", [normal_form("email")]))
-    parts.append(_group_count(orders, "repeated_customer_day_orders", ["customer_id", "order_date"]))
+        parts.append(_counts(tables[table], rules, *groups[table]) if table in groups else count_rules(tables[table], rules))
     lost = orphans(tables["order_items"].select("product_id"), "product_id", tables["products"], "product_id")
     parts.append(lost.agg(F.count(F.lit(1)).alias("violations")).select(F.lit("orphan_lines").alias("rule"), "violations"))
     out = parts[0]

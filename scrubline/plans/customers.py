@@ -26,7 +26,7 @@ from scrubline.functions.text import (
 from scrubline.operators.audit import audit_columns, audit_rows
 from scrubline.operators.dedupe import merge_duplicates, survivor_map
 from scrubline.operators.graph import connected_components
-from scrubline.operators.integrity import alias_map, bounded_broadcast, childless, remap_foreign_key
+from scrubline.operators.integrity import alias_map, childless, remap_foreign_key, splittable
 from scrubline.operators.profile import duplicate_groups
 from scrubline.operators.repair import build_mapping, marked_if_not, normalized_email, replace_column, standardized_phone
 from scrubline.operators.similarity import within_one_edit
@@ -219,7 +219,7 @@ def build_city_dictionary(variants: DataFrame) -> DataFrame:
 
 def with_standard_cities(customers: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace a city whose lower-cased, untrimmed text is a dictionary variant."""
-    d = bounded_broadcast(dictionary.select(F.col("variant").alias("_key"), F.col("canonical").alias("_value")), retail.DICTIONARY_MAX_ROWS)
+    d = dictionary.select(F.col("variant").alias("_key"), F.col("canonical").alias("_value"))
     joined = customers.join(d, F.lower(customers["city"]) == d["_key"], "left")
     return joined.select(
         *[F.coalesce(F.col("_value"), customers[c]).alias(c) if c == "city" else customers[c] for c in customers.columns]
@@ -335,7 +335,7 @@ WITH r AS (
   FROM customers),
 s AS (SELECT normal_email, customer_id AS new_customer_id FROM r WHERE rn = 1)
 SELECT r.customer_id AS old_customer_id, min(s.new_customer_id) AS new_customer_id,
-       arg_min(r.normal_email, s.new_customer_id) AS normal_email
+       arg_min(r.normal_email, (s.new_customer_id, r.normal_email)) AS normal_email
 FROM r JOIN s ON r.normal_email = s.normal_email
 WHERE r.rn > 1 AND r.customer_id <> s.new_customer_id AND r.customer_id IS NOT NULL
 GROUP BY r.customer_id
@@ -482,12 +482,24 @@ def resolve_alias_chains(spark: SparkSession, base_dir: str) -> DataFrame:
         "_email",
     ).select(
         "alias_customer_id",
+        "_email",
         "hops",
         F.regexp_replace("_email", F.concat(F.lit("(_dup){"), F.col("hops").cast("string"), F.lit("}@")), F.lit("@")).alias("_addr"),
     )
-    holders = keyed.select(F.col("customer_id").alias("_holder"), F.col("_email").alias("_addr")).distinct()
-    held = steps.join(holders, "_addr").where(F.col("_holder") != F.col("alias_customer_id"))
-    best = held.groupBy("alias_customer_id").agg(
+    holders = keyed.groupBy(F.col("_email").alias("_addr")).agg(
+        F.min("customer_id").alias("_low"), F.max("customer_id").alias("_high")
+    )
+    # The root is the held address nearest to the unmarked one, whoever holds it.
+    roots = steps.join(holders, "_addr").groupBy("alias_customer_id", "_email").agg(
+        F.max(F.struct("hops", "_addr", "_low", "_high")).alias("_r")
+    )
+    roots = roots.select("alias_customer_id", "_r.*").where((F.col("_low") != F.col("alias_customer_id")) | (F.col("_high") != F.col("_low")))
+    # The alias may hold the root itself, beside others.
+    others = keyed.select(F.col("customer_id").alias("_holder"), F.col("_email").alias("_addr")).distinct()
+    own = roots.where(F.col("_low") == F.col("alias_customer_id")).join(others, "_addr").where(F.col("_holder") != F.col("alias_customer_id"))
+    found = roots.where(F.col("_low") != F.col("alias_customer_id")).select("alias_customer_id", "hops", F.col("_low").alias("_holder"))
+    found = found.unionByName(own.select("alias_customer_id", "hops", "_holder"))
+    best = found.groupBy("alias_customer_id").agg(
         F.min(F.struct((-F.col("hops")).alias("neg_hops"), F.col("_holder").alias("holder"))).alias("_b")
     )
     return best.select(
@@ -513,8 +525,8 @@ def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     edges = keys.select("id", F.explode("_keys").alias("key"))
     nodes = c.select(F.col("customer_id").alias("id")).distinct()
     comp = connected_components(nodes, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(
+    sizes = comp.groupBy(*splittable("component")).agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comp.join(sizes.drop("_part"), "component").select(
         F.col("id").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
 
@@ -531,7 +543,7 @@ def fuzzy_city_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
         canon, cities["city"] == canon["canonical"], "left_anti"
     )
     left = unmatched.select("city", "rows", normal_form("city").alias("_form"))
-    right = bounded_broadcast(canon.select("canonical", F.lower("canonical").alias("_canon_form")), retail.DICTIONARY_MAX_ROWS)
+    right = canon.select("canonical", F.lower("canonical").alias("_canon_form"))
     near = within_one_edit(left, "_form", right, "_canon_form")
     best = near.groupBy("city", "rows").agg(
         F.min(F.struct(F.col("distance"), F.col("canonical"))).alias("_b")
@@ -606,14 +618,16 @@ SELECT * FROM k WHERE customer_id NOT IN (SELECT alias_id FROM a)
 RESOLVE_ALIAS_CHAINS_SQL = """
 WITH k AS (SELECT DISTINCT customer_id, lower(trim(email, ' ')) AS e FROM customers
            WHERE email IS NOT NULL AND customer_id IS NOT NULL),
-a AS (SELECT customer_id AS alias_id,
+a AS (SELECT customer_id AS alias_id, e AS address,
         regexp_extract(e, '^(.*?)((?:_dup)+)@(.*)$', 1) AS head,
         length(regexp_extract(e, '^(.*?)((?:_dup)+)@(.*)$', 2)) // 4 AS markers,
         regexp_extract(e, '^(.*?)((?:_dup)+)@(.*)$', 3) AS tail
       FROM k WHERE contains(e, '_dup@')),
-s AS (SELECT alias_id, h AS hops, head || repeat('_dup', markers - h) || '@' || tail AS addr
+s AS (SELECT alias_id, address, h AS hops, head || repeat('_dup', markers - h) || '@' || tail AS addr
       FROM a, LATERAL (SELECT unnest(range(1, markers + 1)) AS h)),
-held AS (SELECT s.alias_id, s.hops, k.customer_id AS holder FROM s JOIN k ON k.e = s.addr WHERE k.customer_id <> s.alias_id),
+top AS (SELECT s.alias_id, s.address, max(s.hops) AS hops FROM s JOIN k ON k.e = s.addr GROUP BY ALL),
+held AS (SELECT s.alias_id, s.hops, k.customer_id AS holder FROM s JOIN top USING (alias_id, address, hops)
+         JOIN k ON k.e = s.addr WHERE k.customer_id <> s.alias_id),
 best AS (SELECT alias_id, max(hops) AS hops FROM held GROUP BY alias_id)
 SELECT b.alias_id AS alias_customer_id, min(h.holder) AS root_customer_id, CAST(b.hops AS INTEGER) AS hops
 FROM best b JOIN held h ON h.alias_id = b.alias_id AND h.hops = b.hops GROUP BY b.alias_id, b.hops

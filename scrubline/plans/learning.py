@@ -3,30 +3,30 @@
 All three train and score with Spark ML estimators, so fitting is
 distributed over partitions and scoring is a projection. Features come from
 built-in tokenizers and hashing; nothing is collected to the driver except
-the fitted model's coefficients. A fitted model is saved under the job's
-folder and reused by later calls over the same input and code.
+the fitted model's coefficients. Models are fitted on the tables as they are
+at each call.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     HashingTF,
     IndexToString,
-    OneHotEncoder,
     RegexTokenizer,
     StringIndexer,
-    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import parse_iso_day
 from scrubline.functions.text import digits_only, is_missing, name_form, normal_form, strip_all_alias_markers
+from scrubline.operators.dedupe import column_order, keep_first
+from scrubline.operators.integrity import splittable
 from scrubline.plans import retail
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables
@@ -35,24 +35,6 @@ from scrubline.sources.tables import Tables
 _WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
 
-
-def _stored(spark: SparkSession, folder: str, fit, load):
-    """Fit once per input and code version: load the model saved under ``folder`` if complete."""
-    from scrubline.sources.storage import read_if_present
-
-    done = f"{folder}/_complete"
-    if read_if_present(spark, done) is not None:
-        return load(folder)
-    model = fit()
-    if isinstance(model, tuple):
-        for i, part in enumerate(model):
-            part.write().overwrite().save(f"{folder}/part{i}")
-    else:
-        model.write().overwrite().save(f"{folder}/model")
-    spark.createDataFrame([(1,)], "saved int").write.mode("overwrite").parquet(done)
-    return model
-
-
 # ------------------------------------------------------------------ categories
 
 
@@ -99,17 +81,10 @@ def predict_categories(fitted, rows: DataFrame) -> DataFrame:
 
 def category_from_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Canonical category predicted from the name for products without a recognised one."""
-    folder = job_folder(spark, "category_from_name", base_dir)
     labelled, unlabelled = labelled_products(Tables(spark, base_dir).products)
-
-    def fit():
-        # The optimiser passes over the training rows many times: read them once.
-        return fit_category_model(materialize(labelled, f"{folder}/labelled"))
-
-    def load(path):
-        return StringIndexerModel.load(f"{path}/part0"), PipelineModel.load(f"{path}/part1")
-
-    return predict_categories(_stored(spark, f"{folder}/fitted", fit, load), unlabelled)
+    # The optimiser passes over the training rows many times: read them once.
+    labelled = materialize(labelled, f"{job_folder(spark, 'category_from_name', base_dir)}/labelled")
+    return predict_categories(fit_category_model(labelled), unlabelled)
 
 
 def held_out_accuracy(products: DataFrame) -> float:
@@ -125,71 +100,76 @@ def held_out_accuracy(products: DataFrame) -> float:
 # ------------------------------------------------------------------ price anomalies
 
 
-def price_anomaly_model(num_features: int = 1 << 10) -> Pipeline:
-    """Ridge regression of log price on category, brand, name words and the median price paid."""
+def price_anomaly_model(num_features: int = 1 << 12) -> Pipeline:
+    """Ridge regression of log price on category, brand and name words, all hashed, and the median price paid."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="category", outputCol="category_ix", handleInvalid="keep"),
-            StringIndexer(inputCol="brand_key", outputCol="brand_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["category_ix", "brand_ix"], outputCols=["category_vec", "brand_vec"], handleInvalid="keep"),
-            RegexTokenizer(inputCol="name", outputCol="words", pattern=_WORD_SPLIT),
-            HashingTF(inputCol="words", outputCol="name_vec", numFeatures=num_features),
-            VectorAssembler(inputCols=["category_vec", "brand_vec", "name_vec", "paid_log", "has_paid"], outputCol="features"),
+            HashingTF(inputCol="traits", outputCol="trait_vec", numFeatures=num_features),
+            VectorAssembler(inputCols=["trait_vec", "paid_log", "has_paid"], outputCol="features"),
             LinearRegression(
-                featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0, standardization=False, solver="normal"
+                featuresCol="features", labelCol="log_price", regParam=0.01, standardization=False, maxIter=100, solver="l-bfgs"
             ),
         ]
     )
 
 
 def price_anomaly_scores(spark: SparkSession, base_dir: str, threshold: float = 3.5) -> DataFrame:
-    """Robust anomaly score of each product's list price against a learned price model.
+    """Robust anomaly score of each product's list price against a learned price model, one row per product row.
 
     The model predicts log list price from category, brand, name words and
     the median price actually paid on the product's order lines; the score
     is the residual divided by 1.4826 times the median absolute residual.
     Prices entered ten times too high stand out against what customers paid.
+    It learns from positive prices only. A price of zero or less counts as
+    one grosz, which is far below any expectation; a missing price has no
+    score and is no anomaly.
     """
     t = Tables(spark, base_dir)
-    products = t.products.select(
-        "product_id",
-        "product_name",
-        retail.canonical_category("category").alias("category"),
-        F.coalesce(F.nullif(normal_form("brand"), F.lit("")), F.lit("(none)")).alias("brand_key"),
-        F.coalesce(name_form("product_name"), F.lit("")).alias("name"),
-        "unit_price",
-    ).where(F.col("unit_price") > 0)
-    products = products.withColumn("category", F.coalesce(F.nullif(F.col("category"), F.lit("")), F.lit("(none)")))
-    products = products.withColumn("log_price", F.log(F.col("unit_price").cast("double")))
+    name = F.coalesce(name_form("product_name"), F.lit(""))
+    category = F.coalesce(F.nullif(retail.canonical_category("category"), F.lit("")), F.lit("(none)"))
+    brand = F.coalesce(F.nullif(normal_form("brand"), F.lit("")), F.lit("(none)"))
     paid = (
         t.order_items.where(F.col("unit_price_at_order") > 0)
-        .groupBy("product_id")
+        .groupBy(*splittable("product_id"))
         .agg(F.percentile_approx(F.col("unit_price_at_order").cast("double"), 0.5, 1_000).alias("median_paid"))
+        .drop("_part")
     )
-    products = products.join(paid, "product_id", "left").select(
+    products = t.products.select(
+        "product_id",
+        "product_name",
+        category.alias("category"),
+        "unit_price",
+        F.concat(
+            F.split(name, _WORD_SPLIT), F.array(F.concat(F.lit("category:"), category), F.concat(F.lit("brand:"), brand))
+        ).alias("traits"),
+        F.log(F.greatest(F.col("unit_price").cast("double"), F.lit(0.01))).alias("log_price"),
+    ).join(paid, "product_id", "left")
+    products = products.select(
         "*",
         F.coalesce(F.log("median_paid"), F.lit(0.0)).alias("paid_log"),
         F.col("median_paid").isNotNull().cast("double").alias("has_paid"),
     )
     # The model is fitted twice and scored twice; write the feature rows once.
     products = materialize(products, f"{job_folder(spark, 'price_anomaly_scores', base_dir)}/features")
-    # Fit, drop the rows the first fit finds far off, and refit, so that prices
-    # ten times too high do not pull the model towards themselves.
-    def fit():
-        first_model = price_anomaly_model().fit(products)
-        first = first_model.transform(products).withColumn("residual", F.col("log_price") - F.col("prediction"))
-        spread = first.agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000)).first()[0] or 0.0
-        keep = F.abs(F.col("residual")) <= F.lit(threshold * max(float(spread) * 1.4826, 1e-6))
-        return price_anomaly_model().fit(first.where(keep).select(*products.columns))
-
-    folder = job_folder(spark, "price_anomaly_scores", base_dir, threshold)
-    model = _stored(spark, f"{folder}/fitted", fit, lambda path: PipelineModel.load(f"{path}/model"))
-    scored = model.transform(products).withColumn("residual", F.col("log_price") - F.col("prediction"))
-    mad = scored.agg(F.percentile_approx(F.abs("residual"), 0.5, 10_000)).first()[0] or 0.0
-    scale = F.lit(max(float(mad) * 1.4826, 1e-6))
-    out = scored
-    score = F.abs(F.col("residual")) / scale
-    return out.select(
+    priced = products.where(F.col("unit_price") > 0)
+    residual = F.abs(F.col("log_price") - F.col("prediction"))
+
+    def spread(scored: DataFrame) -> float:
+        """1.4826 times the median absolute residual: the standard deviation of well-behaved residuals."""
+        return max(float(scored.agg(F.percentile_approx(residual, 0.5, 10_000)).first()[0] or 0.0) * 1.4826, 1e-6)
+
+    if priced.limit(1).count() == 0:
+        expected = products.withColumn("prediction", F.lit(None).cast("double"))
+        scale = 1.0
+    else:
+        # Fit, drop the rows the first fit finds far off, and refit, so that prices
+        # ten times too high do not pull the model towards themselves.
+        first = price_anomaly_model().fit(priced).transform(priced)
+        model = price_anomaly_model().fit(first.where(residual <= threshold * spread(first)).select(*products.columns))
+        expected = model.transform(products)
+        scale = spread(expected.where(F.col("unit_price") > 0))
+    score = F.when(F.col("unit_price").isNotNull(), residual / scale)
+    return expected.select(
         "product_id",
         "product_name",
         "category",
@@ -198,7 +178,7 @@ def price_anomaly_scores(spark: SparkSession, base_dir: str, threshold: float =
         F.col("median_paid").alias("median_order_price"),
         (F.col("unit_price").cast("double") / F.col("median_paid")).alias("list_to_paid_ratio"),
         score.alias("anomaly_score"),
-        (score > F.lit(threshold)).alias("is_anomaly"),
+        F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
     )
 
 
@@ -221,29 +201,31 @@ def _customer_keys(customers: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Record pairs sharing a blocking key, each record linked to its block's smallest id.
+    """All pairs of records that agree on a narrow key: two facts that strangers rarely share.
 
-    Linking to one representative per block keeps the number of pairs linear
-    in the number of records, however large a block is.
+    Every pair inside a block is compared. Blocks stay small because each key
+    joins a name with an address or date of its own.
     """
     blocks = {
-        "phone": F.col("phone_key"),
-        "email": F.when(F.col("email_key") != F.lit(""), F.col("email_key")),
-        "name_birth": F.when(F.col("last").isNotNull() & F.col("birth_date").isNotNull(), F.concat_ws("|", "last", F.col("birth_date").cast("string"))),
-        "name_postal": F.when(F.col("last").isNotNull() & (F.col("postal_key") != F.lit("")), F.concat_ws("|", "last", "postal_key")),
+        "phone": ("phone_key", "last"),
+        "email": ("email_key", "last"),
+        "birth": ("last", "birth_date"),
+        "postal": ("last", "first", "postal_key"),
     }
-    keyed = keys.select(
-        "customer_id",
-        F.explode(F.array_compact(F.array(*[F.when(v.isNotNull(), F.concat(F.lit(k + ":"), v)) for k, v in blocks.items()]))).alias("block"),
-    ).distinct()
-    reps = keyed.groupBy("block").agg(F.min("customer_id").alias("rep"))
-    pairs = keyed.join(reps, "block").where(F.col("customer_id") != F.col("rep"))
-    return pairs.select(F.col("rep").alias("id_a"), F.col("customer_id").alias("id_b")).distinct()
+
+    def joined(name: str, parts: tuple[str, ...]) -> Column:
+        there = [F.nullif(F.col(p).cast("string"), F.lit("")) for p in parts]
+        return F.when(~F.array_contains(F.transform(F.array(*there), lambda x: x.isNull()), True), F.concat_ws("|", F.lit(name), *there))
+
+    keyed = keys.select("customer_id", F.explode(F.array_compact(F.array(*[joined(k, v) for k, v in blocks.items()]))).alias("block"))
+    keyed = keyed.distinct()
+    a, b = keyed.withColumnRenamed("customer_id", "id_a"), keyed.withColumnRenamed("customer_id", "id_b")
+    return a.join(b, "block").where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
 
 
 def pair_features(pairs: DataFrame, keys: DataFrame) -> DataFrame:
     """Comparison features of two customer records (one row per id pair, first rows of each id)."""
-    one = keys.dropDuplicates(["customer_id"])
+    one = keep_first(keys, ["customer_id"], column_order(keys))
     a = one.select(*[F.col(c).alias(f"a_{c}") for c in one.columns])
     b = one.select(*[F.col(c).alias(f"b_{c}") for c in one.columns])
     j = pairs.join(a, pairs["id_a"] == a["a_customer_id"]).join(b, pairs["id_b"] == b["b_customer_id"])
@@ -261,43 +243,45 @@ def pair_features(pairs: DataFrame, keys: DataFrame) -> DataFrame:
         "id_b",
         sim("first").alias("first_sim"),
         sim("last").alias("last_sim"),
+        sim("email_key").alias("email_sim"),
         same("phone_key").alias("same_phone"),
         same("city_key").alias("same_city"),
         same("postal_key").alias("same_postal"),
         same("birth_date").alias("same_birth"),
         F.coalesce(F.abs(F.datediff("a_registered", "b_registered")) <= 30, F.lit(False)).cast("double").alias("close_registration"),
-        same("email_key").alias("label"),
+        same("email_key").alias("same_email"),
+        # One person if most of what identifies people agrees; no single fact decides.
+        (same("email_key") + same("phone_key") + same("birth_date") + same("postal_key") * same("city_key") >= 3).cast("double").alias("label"),
     )
 
 
-MATCH_FEATURES = ["first_sim", "last_sim", "same_phone", "same_city", "same_postal", "same_birth", "close_registration"]
+MATCH_FEATURES = ["first_sim", "last_sim", "email_sim", "same_phone", "same_city", "same_postal", "same_birth", "close_registration"]
 
 
 def duplicate_customer_matcher(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """Probability that two customer records are one person, for blocked candidate pairs.
 
-    Trained by weak supervision: pairs sharing a de-aliased email are taken
-    as the same person, and a logistic regression learns how names, phone,
-    town, postal code and dates predict that. Scores then also rank pairs
-    whose emails differ or are missing.
+    Trained by weak supervision: pairs that agree on most of email, phone,
+    birth date and address are taken as one person, and a logistic regression
+    learns how names, email, phone, town, postal code and dates predict that.
+    Scores then also rank pairs of which some facts differ or are missing.
     """
     keys = _customer_keys(Tables(spark, base_dir).customers)
     # Fitting passes over the pairs many times; build them once.
     feats = materialize(pair_features(candidate_pairs(keys), keys), f"{job_folder(spark, 'duplicate_customer_matcher', base_dir)}/pairs")
     assembler = VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features")
     data = assembler.transform(feats)
-    model = _stored(
-        spark,
-        f"{job_folder(spark, 'duplicate_customer_matcher', base_dir)}/fitted",
-        lambda: LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(data),
-        lambda path: LogisticRegressionModel.load(f"{path}/model"),
-    )
-    scored = model.transform(data).withColumn("match_probability", vector_to_array("probability")[1])
+    classes = feats.agg(F.count_distinct("label")).first()[0]
+    if classes < 2:
+        scored = data.withColumn("match_probability", F.col("label"))
+    else:
+        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50).fit(data)
+        scored = model.transform(data).withColumn("match_probability", vector_to_array("probability")[1])
     return scored.select(
         F.col("id_a").alias("customer_id_a"),
         F.col("id_b").alias("customer_id_b"),
         *MATCH_FEATURES,
-        (F.col("label") > 0).alias("same_email"),
+        (F.col("same_email") > 0).alias("same_email"),
         "match_probability",
         (F.col("match_probability") >= F.lit(threshold)).alias("is_match"),
     )

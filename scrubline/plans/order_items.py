@@ -21,7 +21,6 @@ from scrubline.operators.sequence import assign_sequence_ids
 from scrubline.plans import retail
 from scrubline.plans.orders import clean_order_tables, double_submits
 from scrubline.sources.schemas import RETURNS
-from scrubline.sources.snapshot import SnapshotWriter, read_manifest, read_snapshot_table
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables
 
@@ -167,7 +166,11 @@ def returns_of(lines: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def numbered_returns(returns: DataFrame, start: int = 1) -> DataFrame:
-    """Dense return ids from ``start`` in ascending line id."""
+    """Dense return ids from ``start`` in ascending line id.
+
+    Numbering reads its rows several times, so they are written once before.
+    """
+    returns = materialize(returns, job_folder(returns.sparkSession, "returns_to_number"))
     numbered = assign_sequence_ids(returns, "order_item_id", "return_id", start)
     return numbered.select("return_id", "order_item_id", "quantity_returned", "return_date")
 
@@ -196,23 +199,17 @@ SELECT row_number() OVER (ORDER BY order_item_id) AS return_id, order_item_id,
 def append_returns(spark: SparkSession, base_dir: str, as_of: dt.date = retail.AS_OF) -> DataFrame:
     """Earlier returns plus this run's new ones, numbered after the earlier maximum.
 
-    The combined table is written under a folder named for the run and
-    marked complete only after the write; a rerun after a stop recomputes the
-    same ids and rewrites the same rows, so no return is added twice and no
-    id is reused.
+    Every call works on the tables as they are and writes the combined table
+    as a new version, published only after the write; a rerun after a stop
+    gives the same ids, so no return is added twice and no id is reused.
     """
     t = Tables(spark, base_dir)
     prior = t.prior_returns
-    folder = f"{job_folder(spark, 'append_returns', base_dir, as_of)}/run"
-    if read_manifest(spark, folder) is None:
-        fresh = returns_of(latest_lines(t.order_items), as_of)
-        fresh = fresh.join(prior.select(F.col("order_item_id").alias("_seen")), F.col("order_item_id") == F.col("_seen"), "left_anti")
-        top = prior.agg(F.max("return_id")).first()[0] or 0
-        combined = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(fresh, int(top) + 1))
-        writer = SnapshotWriter(spark, folder)
-        writer.add("returns", combined)
-        writer.commit()
-    return read_snapshot_table(spark, folder, "returns")
+    fresh = returns_of(latest_lines(t.order_items), as_of)
+    fresh = fresh.join(prior.select(F.col("order_item_id").alias("_seen")), F.col("order_item_id") == F.col("_seen"), "left_anti")
+    top = prior.agg(F.max("return_id")).first()[0] or 0
+    combined = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(fresh, int(top) + 1))
+    return materialize(combined, f"{job_folder(spark, 'append_returns', base_dir, as_of)}/returns")
 
 
 APPEND_RETURNS_SQL = """
@@ -241,6 +238,13 @@ def export_returns_csv(spark: SparkSession, base_dir: str, as_of: dt.date = reta
 # ------------------------------------------------------------------ pipeline step
 
 
+def sold_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines that are no returns, with unknown products pointed at the placeholder."""
+    kept = lines.where(~F.coalesce(F.col("quantity") < 0, F.lit(False)))
+    kept = reassign_orphans(kept, "product_id", products, "product_id", retail.PLACEHOLDER_PRODUCT["product_id"])
+    return kept.drop("ingested_at")
+
+
 def clean_order_item_tables(
     items: DataFrame,
     orders: DataFrame,
@@ -259,9 +263,7 @@ def clean_order_item_tables(
         _, removed_orders, _ = clean_order_tables(orders)
     lines = delete_by_keys(lines, "order_id", removed_orders, "order_id")
     returns = numbered_returns(returns_of(lines, as_of))
-    kept = lines.where(~F.coalesce(F.col("quantity") < 0, F.lit(False)))
-    kept = reassign_orphans(kept, "product_id", products, "product_id", retail.PLACEHOLDER_PRODUCT["product_id"])
-    return kept.drop("ingested_at"), returns
+    return sold_lines(lines, products), returns
 
 
 def clean_order_items(spark: SparkSession, base_dir: str, as_of: dt.date = retail.AS_OF) -> DataFrame:
@@ -305,7 +307,7 @@ WITH l AS ({_LATEST_LINES_SQL}),
 g AS (SELECT customer_id, order_date, min(order_id) AS kept FROM shop_orders GROUP BY customer_id, order_date),
 rm AS (SELECT DISTINCT o.order_id FROM shop_orders o JOIN g
          ON o.customer_id IS NOT DISTINCT FROM g.customer_id AND o.order_date IS NOT DISTINCT FROM g.order_date
-       WHERE o.order_id <> g.kept),
+       WHERE o.order_id NOT IN (SELECT kept FROM g WHERE kept IS NOT NULL)),
 f AS (SELECT l.quantity, rm.order_id IS NOT NULL AS gone FROM l LEFT JOIN rm ON l.order_id = rm.order_id)
 SELECT count(*) AS lines_in, count(*) FILTER (WHERE NOT gone AND NOT coalesce(quantity < 0, false)) AS kept,
   count(*) FILTER (WHERE NOT gone AND quantity < 0) AS returned, count(*) FILTER (WHERE gone) AS cascade_removed

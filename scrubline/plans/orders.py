@@ -77,7 +77,7 @@ FROM shop_orders GROUP BY customer_id, order_date HAVING count(*) > 1
 
 
 def double_submits(orders: DataFrame) -> DataFrame:
-    """Order ids that are not the lowest of their (customer, date text) group."""
+    """Order ids that are the lowest of none of their (customer, date text) groups."""
     return group_min_losers(orders, "order_id", ["customer_id", "order_date"]).select(
         "order_id", F.col("kept_id").alias("kept_order_id")
     )
@@ -104,7 +104,7 @@ _REMOVED_ORDERS_SQL = """
 g AS (SELECT customer_id, order_date, min(order_id) AS kept FROM shop_orders GROUP BY customer_id, order_date),
 rm AS (SELECT o.order_id, min(g.kept) AS kept_order_id FROM shop_orders o JOIN g
          ON o.customer_id IS NOT DISTINCT FROM g.customer_id AND o.order_date IS NOT DISTINCT FROM g.order_date
-       WHERE o.order_id IS NOT NULL AND o.order_id <> g.kept GROUP BY o.order_id)"""
+       WHERE o.order_id NOT IN (SELECT kept FROM g WHERE kept IS NOT NULL) GROUP BY o.order_id)"""
 
 DEDUPE_ORDERS_CASCADE_SQL = f"""
 WITH {_REMOVED_ORDERS_SQL}
@@ -182,11 +182,13 @@ def merge_latest(current: DataFrame, batch: DataFrame, key: str = "order_id") ->
 def latest_order_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-orders table: the latest loaded version of every order id.
 
-    Written under the job folder; a rerun rewrites the same table.
+    The table starts empty and takes the loaded rows as one batch; a load
+    that follows is merged into the result with :func:`merge_latest`. Every
+    run writes a new version of the table.
     """
     o = Tables(spark, base_dir).shop_orders
     folder = job_folder(spark, "latest_order_versions", base_dir)
-    return materialize(latest_versions(o, "order_id"), f"{folder}/current_orders")
+    return materialize(merge_latest(o.limit(0), o), f"{folder}/current_orders")
 
 
 LATEST_ORDER_VERSIONS_SQL = """
@@ -233,7 +235,7 @@ def clean_order_tables(orders: DataFrame, work: str | None = None) -> tuple[Data
     """Latest version per id, double submits dropped, blank payments NULL, dates parsed.
 
     Returns (clean orders, removed double-submit ids, quarantined rows with
-    unreadable dates). With ``work``, the latest versions are written there
+    unreadable dates, whole and as stored). With ``work``, the latest versions are written there
     once, since all three outputs build on them.
     """
     current = latest_versions(orders, "order_id")
@@ -242,21 +244,10 @@ def clean_order_tables(orders: DataFrame, work: str | None = None) -> tuple[Data
     kept = keep_first(current, ["customer_id", "order_date"], [F.col("order_id").asc_nulls_last()])
     removed = current.select("order_id").join(kept.select("order_id"), "order_id", "left_anti").distinct()
     day = parse_store_day("order_date")
-    parsed = kept.select(
-        *[
-            day.alias("order_date")
-            if c == "order_date"
-            else blank_to_null("payment_method").alias(c)
-            if c == "payment_method"
-            else F.col(c)
-            for c in CLEAN_ORDER_COLUMNS
-        ],
-        F.col("order_date").alias("_order_text"),
-    )
-    quarantine = parsed.where(F.col("_order_text").isNotNull() & F.col("order_date").isNull()).select(
-        "order_id", F.col("_order_text").alias("order_date_text"), F.lit("unreadable_order_date").alias("reason")
-    )
-    return parsed.drop("_order_text"), removed, quarantine
+    clean = {"order_date": day, "payment_method": blank_to_null("payment_method")}
+    parsed = kept.select(*[clean.get(c, F.col(c)).alias(c) for c in CLEAN_ORDER_COLUMNS])
+    quarantine = kept.where(F.col("order_date").isNotNull() & day.isNull()).withColumn("reason", F.lit("unreadable_order_date"))
+    return parsed, removed, quarantine
 
 
 def clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:

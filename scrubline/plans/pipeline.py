@@ -21,12 +21,12 @@ from scrubline.operators.integrity import childless, delete_by_keys
 from scrubline.plans import checks, retail
 from scrubline.plans.customers import clean_customer_tables
 from scrubline.plans.inventory import clean_inventory_table
-from scrubline.plans.order_items import clean_order_item_tables, extract_return_table, latest_lines, numbered_returns, returns_of
+from scrubline.plans.order_items import extract_return_table, latest_lines, numbered_returns, returns_of, sold_lines
 from scrubline.plans.orders import clean_order_tables
 from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import RETURNS, STORE_TABLES
 from scrubline.sources.snapshot import SnapshotWriter, read_manifest, read_snapshot_table, snapshot_summary, write_snapshot
-from scrubline.sources.storage import job_folder, materialize
+from scrubline.sources.storage import job_folder, materialize, new_version, publish_version
 from scrubline.sources.tables import Tables
 
 
@@ -47,8 +47,7 @@ def clean_all(spark: SparkSession, base_dir: str, snapshot: SnapshotWriter, work
     snapshot.add("order_date_quarantine", quarantine)
     snapshot.add("customers_without_orders", childless(customers, "customer_id", clean_orders, "customer_id"))
     latest = materialize(latest_lines(t.order_items), f"{work}/latest_lines")
-    lines, _ = clean_order_item_tables(t.order_items, orders, t.products, as_of, removed, latest)
-    snapshot.add("order_items", lines)
+    snapshot.add("order_items", sold_lines(delete_by_keys(latest, "order_id", removed), t.products))
     prior = t.prior_returns
     top = prior.agg(F.max("return_id")).first()[0] or 0
     returns = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(_new_returns(t, latest, removed, as_of), int(top) + 1))
@@ -72,15 +71,19 @@ def clean_all_tables(spark: SparkSession, base_dir: str, as_of: dt.date = retail
     Also publishes the no-orders segment as the temporary view
     ``customers_without_orders`` over the written snapshot.
     """
+    return snapshot_summary(read_manifest(spark, new_clean_snapshot(spark, base_dir, as_of)))
+
+
+def new_clean_snapshot(spark: SparkSession, base_dir: str, as_of: dt.date = retail.AS_OF) -> str:
+    """Clean the tables as they are now into a new snapshot; returns its folder."""
     folder = job_folder(spark, "clean_all_tables", base_dir, as_of)
-    snap = f"{folder}/snapshot"
-    manifest = read_manifest(spark, snap)
-    if manifest is None:
-        writer = SnapshotWriter(spark, snap)
-        clean_all(spark, base_dir, writer, f"{folder}/work", as_of)
-        manifest = writer.commit()
+    snap = new_version(f"{folder}/snapshot")
+    writer = SnapshotWriter(spark, snap)
+    clean_all(spark, base_dir, writer, f"{folder}/work", as_of)
+    writer.commit()
+    publish_version(spark, f"{folder}/snapshot", snap)
     read_snapshot_table(spark, snap, "customers_without_orders").createOrReplaceTempView("customers_without_orders")
-    return snapshot_summary(manifest)
+    return snap
 
 
 def write_clean_snapshot(spark: SparkSession, base_dir: str, as_of: dt.date = retail.AS_OF) -> DataFrame:
@@ -91,13 +94,10 @@ def write_clean_snapshot(spark: SparkSession, base_dir: str, as_of: dt.date = re
     """
     t = Tables(spark, base_dir)
     folder = job_folder(spark, "write_clean_snapshot", base_dir, as_of)
-    done = read_manifest(spark, f"{folder}/snapshot")
-    if done is not None:
-        return snapshot_summary(done)
     orders, removed, _ = clean_order_tables(t.shop_orders, f"{folder}/work")
     removed = materialize(removed, f"{folder}/work/removed_order_ids")
     latest = materialize(latest_lines(t.order_items), f"{folder}/work/latest_lines")
-    lines, _ = clean_order_item_tables(t.order_items, t.shop_orders, t.products, as_of, removed, latest)
+    lines = sold_lines(delete_by_keys(latest, "order_id", removed), t.products)
     tables = {
         "orders": orders,
         "order_items": lines,
@@ -105,7 +105,10 @@ def write_clean_snapshot(spark: SparkSession, base_dir: str, as_of: dt.date = re
         "inventory": clean_inventory_table(t.inventory),
         "returns": extract_return_table(t.order_items, as_of, latest),
     }
-    return snapshot_summary(write_snapshot(spark, tables, f"{folder}/snapshot"))
+    snap = new_version(f"{folder}/snapshot")
+    manifest = write_snapshot(spark, tables, snap)
+    publish_version(spark, f"{folder}/snapshot", snap)
+    return snapshot_summary(manifest)
 
 
 def quality_report(spark: SparkSession, base_dir: str, as_of: dt.date = retail.AS_OF) -> DataFrame:
@@ -115,8 +118,7 @@ def quality_report(spark: SparkSession, base_dir: str, as_of: dt.date = retail.A
     to zero; rules it only reports (short phones, the postal marker, aliases
     without an original) keep their counts, which the report makes visible.
     """
-    clean_all_tables(spark, base_dir, as_of)
-    snap = f"{job_folder(spark, 'clean_all_tables', base_dir, as_of)}/snapshot"
+    snap = new_clean_snapshot(spark, base_dir, as_of)
     t = Tables(spark, base_dir)
     raw = {name: t.get(name) for name in STORE_TABLES}
     cleaned = {

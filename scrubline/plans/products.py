@@ -76,10 +76,10 @@ SELECT category AS raw_category, {CATEGORY_SQL} AS canonical_category, count(*)
 """
 
 
-def price_quartiles(products: DataFrame) -> DataFrame:
+def price_quartiles(products: DataFrame, kind: str = "double") -> DataFrame:
     """Exact interpolated q1 and q3 of unit price per canonical category."""
     cat = products.select(retail.canonical_category("category").alias("category"), "unit_price")
-    return exact_group_quantiles(cat, "category", "unit_price", [0.25, 0.75], ["q1", "q3"])
+    return exact_group_quantiles(cat, "category", "unit_price", [0.25, 0.75], ["q1", "q3"], kind)
 
 
 def category_price_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,16 +97,16 @@ FROM products WHERE unit_price IS NOT NULL GROUP BY 1
 def category_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products priced outside 1.5 interquartile ranges of their category."""
     p = with_canonical_categories(Tables(spark, base_dir).products)
-    q = price_quartiles(Tables(spark, base_dir).products)
+    q = price_quartiles(Tables(spark, base_dir).products, "decimal(20,6)")
     return iqr_outliers(p, "category", "unit_price", q).select("product_id", "product_name", "category", "unit_price")
 
 
 CATEGORY_PRICE_OUTLIERS_SQL = f"""
 WITH p AS (SELECT product_id, product_name, {CATEGORY_SQL} AS category, unit_price FROM products),
-q AS (SELECT category, quantile_cont(CAST(unit_price AS DOUBLE), 0.25) AS q1,
-  quantile_cont(CAST(unit_price AS DOUBLE), 0.75) AS q3 FROM p WHERE unit_price IS NOT NULL GROUP BY 1)
+q AS (SELECT category, CAST(round(quantile_cont(CAST(unit_price AS DOUBLE), 0.25) * 400) AS BIGINT) AS q1,
+  CAST(round(quantile_cont(CAST(unit_price AS DOUBLE), 0.75) * 400) AS BIGINT) AS q3 FROM p WHERE unit_price IS NOT NULL GROUP BY 1)
 SELECT p.product_id, p.product_name, p.category, p.unit_price FROM p JOIN q ON p.category = q.category
-WHERE CAST(p.unit_price AS DOUBLE) < q.q1 - 1.5 * (q.q3 - q.q1) OR CAST(p.unit_price AS DOUBLE) > q.q3 + 1.5 * (q.q3 - q.q1)
+WHERE 800 * p.unit_price < 2 * q.q1 - 3 * (q.q3 - q.q1) OR 800 * p.unit_price > 2 * q.q3 + 3 * (q.q3 - q.q1)
 """
 
 

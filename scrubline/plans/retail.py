@@ -67,9 +67,6 @@ PLACEHOLDER_PRODUCT = {
     "needs_review": False,
 }
 
-# Upper bound on the town dictionary's size before it may be broadcast.
-DICTIONARY_MAX_ROWS = 100_000
-
 
 def canonical_category(c: str | Column = "category") -> Column:
     """Category mapped to one of the eight canonical labels; others as stored."""

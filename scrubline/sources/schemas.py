@@ -85,6 +85,13 @@ RETURNS = _schema(
     ("return_date", DateType()),
 )
 
+ORDER_BILLS = _schema(
+    ("bill_id", LongType()),
+    ("order_id", LongType()),
+    ("shipping_cost", MONEY),
+    ("total_amount", MONEY),
+)
+
 CITY_VARIANTS = _schema(
     ("entry_no", IntegerType()),
     ("variant", StringType()),
@@ -102,5 +109,8 @@ RAW_TABLES: dict[str, StructType] = {
     "city_variants": CITY_VARIANTS,
 }
 
+# Tables of other systems that some reviews compare with.
+OTHER_TABLES: dict[str, StructType] = {"order_bills": ORDER_BILLS}
+
 # The five store tables that the cleaning pipeline repairs.
 STORE_TABLES = ("customers", "shop_orders", "order_items", "products", "inventory")

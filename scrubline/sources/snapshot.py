@@ -2,10 +2,9 @@
 
 Each table is written with Spark's output committer into its own sub-folder;
 a manifest table listing every table, its row count (counted from the
-written files) and column count is written last. A snapshot without a manifest is incomplete and is rewritten
-by the next run; a snapshot with one is never touched again, so a rerun
-after a stop ends with exactly the tables of one complete run. Input tables
-are never written to: the snapshot folder is always a new location.
+written files) and column count is written last, so a snapshot without a
+manifest is incomplete and no reader takes it for a result. Every run writes
+to a folder of its own and never touches input tables or earlier snapshots.
 """
 
 from __future__ import annotations
@@ -64,12 +63,9 @@ def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
     """Write every table under ``folder`` and return the manifest read back.
 
     Row counts in the manifest are counted from the written files, so they
-    describe exactly what a reader of the snapshot will see. A complete
-    snapshot already at ``folder`` is returned as it is.
+    describe exactly what a reader of the snapshot will see. ``folder`` must
+    be new.
     """
-    done = read_manifest(spark, folder)
-    if done is not None:
-        return done
     writer = SnapshotWriter(spark, folder)
     for name, df in tables.items():
         writer.add(name, df)

@@ -9,10 +9,10 @@ loss of an executor.
 
 from __future__ import annotations
 
-import functools
 import hashlib
-import pathlib
 import tempfile
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,20 +40,13 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-@functools.lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of this library's source, so state from other code versions is never resumed."""
-    package = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for path in sorted(package.rglob("*.py")):
-        h.update(path.relative_to(package).as_posix().encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
+#: Raise this when the layout of a job's kept state changes, so that older state is left alone.
+STATE_VERSION = 2
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: object) -> str:
-    """Stable folder for one job over given inputs, so a rerun finds its own state."""
-    digest = hashlib.sha1("|".join(map(str, (code_digest(), *inputs))).encode()).hexdigest()[:16]
+    """Stable folder for one job over given inputs; streams resume from what they left there."""
+    digest = hashlib.sha1("|".join(map(str, (STATE_VERSION, *inputs))).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/scrubline/{job}/{digest}"
 
 
@@ -68,14 +61,36 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | None =
         return None
 
 
+_VERSIONS = "version string, written_at bigint"
+
+
+def new_version(path: str) -> str:
+    """A folder under ``path`` that no other run writes to."""
+    return f"{path}/{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` the one that :func:`latest_version` finds under ``path``."""
+    row = spark.createDataFrame([(version, time.time_ns())], _VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(f"{path}/_versions")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder published last under ``path``, or None."""
+    versions = read_if_present(spark, f"{path}/_versions")
+    return None if versions is None else versions.selectExpr("max_by(version, written_at)").first()[0]
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet to ``path`` and read it back, cutting its lineage.
+    """Write ``df`` to a new version under ``path`` and read it back, cutting its lineage.
 
-    The write is all-or-nothing through Spark's output committer, so a retried
-    stage never leaves a half-written table behind.
+    Earlier versions stay as they are, so readers and a stopped rerun always
+    have a whole table; :func:`latest_version` names the newest complete one.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = new_version(path)
+    df.write.parquet(version)
+    publish_version(df.sparkSession, path, version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

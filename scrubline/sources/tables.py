@@ -35,7 +35,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 def validate(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Fail when the stored table lacks a declared column or types it differently."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    # Every file counts: merging fails on columns that files type differently.
+    found = {f.name: f.dataType for f in spark.read.option("mergeSchema", True).parquet(path).schema.fields}
     for field in schema.fields:
         if field.name not in found:
             raise SchemaMismatch(f"table {name}: column {field.name} is missing")

@@ -26,14 +26,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from scrubline.functions.dates import parse_store_day, utc_day, utc_midnight_micros
 from scrubline.functions.text import is_missing
 from scrubline.operators.dedupe import first_arrivals, latest_versions
 from scrubline.operators.integrity import has_parent
 from scrubline.sources.schemas import ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS
-from scrubline.sources.storage import job_folder, read_if_present
+from scrubline.sources.storage import job_folder, materialize, read_if_present
 from scrubline.sources.tables import read_table, table_path
 
 
@@ -67,14 +67,6 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int, partition_by: str | Non
     writer.parquet(f"{folder}/epoch={epoch}")
 
 
-def _read_epochs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Union of all epoch folders (without the epoch column), or an empty table."""
-    df = read_if_present(spark, folder)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
-
-
 class KeyedLog:
     """A keyed table kept as a compacted base plus one delta folder per micro-batch.
 
@@ -171,7 +163,7 @@ def stream_order_validation(spark: SparkSession, base_dir: str, files_per_batch:
         batch.unpersist()
 
     _run(stream, f"{folder}/checkpoint", batch_fn)
-    schema = StructType([f for f in SHOP_ORDERS.fields if f.name in valid_cols])
+    schema = StructType([*SHOP_ORDERS.fields, StructField("order_day", DateType())])
     out = read_if_present(spark, f"{folder}/valid")
     if out is None:
         return spark.createDataFrame([], schema).select(*valid_cols)
@@ -208,47 +200,23 @@ SELECT order_item_id, CAST(abs(quantity) AS INTEGER) AS quantity_returned,
 FROM ({STREAM_LINE_DEDUP_SQL}) WHERE quantity < 0
 """
 
-_RETURN_SCHEMA = StructType([f for f in RAW_TABLES["prior_returns"].fields if f.name != "return_id"])
-
-# Width of the line-id ranges the returns stream keeps its seen ids in.
-ID_BLOCK = 1_000_000
-
-
 def stream_returns_capture(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """A return for each first-arriving order line with a negative quantity.
+    """A return for each order line whose first arrival has a negative quantity.
 
-    Each micro-batch appends the returns of line ids not seen in earlier
-    batches, and records the ids it has seen as a new version.
+    The first arrivals are kept by line id whatever their quantity, so a
+    return is corrected, added or withdrawn when an earlier arrival of its
+    line is delivered later. The returns table is written anew after each run.
     """
     folder = job_folder(spark, "stream_returns_capture", base_dir)
-    seen_schema = StructType([ORDER_ITEMS["order_item_id"], StructField("id_block", LongType())])
-    seen = KeyedLog(f"{folder}/seen", seen_schema, lambda df: df.distinct(), partition_by="id_block")
-
-    def batch_fn(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
-        firsts = first_arrivals(batch.select(*ORDER_ITEMS.fieldNames()), "order_item_id").withColumn(
-            "id_block", F.floor(F.col("order_item_id") / F.lit(ID_BLOCK)).cast("long")
-        )
-        firsts = firsts.persist()
-        # Line ids grow over time, so a batch touches few id blocks; only those
-        # partitions of the earlier ids are read (a short list of block numbers).
-        blocks = [r[0] for r in firsts.select("id_block").distinct().collect()]
-        if epoch > 0 and blocks:
-            earlier = seen.versions(s, epoch - 1).where(F.col("id_block").isin(blocks)).select("order_item_id")
-        else:
-            earlier = s.createDataFrame([], StructType([ORDER_ITEMS["order_item_id"]]))
-        fresh = firsts.join(earlier, "order_item_id", "left_anti")
-        returns = fresh.where(F.col("quantity") < 0).select(
-            "order_item_id",
-            F.abs("quantity").cast("int").alias("quantity_returned"),
-            utc_day("ingested_at").alias("return_date"),
-        )
-        _write_epoch(returns, f"{folder}/returns", epoch)
-        seen.append(firsts.select("order_item_id", "id_block"), epoch)
-        firsts.unpersist()
-
-    _run(table_stream(spark, base_dir, "order_items", files_per_batch), f"{folder}/checkpoint", batch_fn)
-    return _read_epochs(spark, f"{folder}/returns", _RETURN_SCHEMA)
+    log = KeyedLog(f"{folder}/lines", ORDER_ITEMS, lambda df: first_arrivals(df, "order_item_id"))
+    _run(table_stream(spark, base_dir, "order_items", files_per_batch), f"{folder}/checkpoint", log.append)
+    returns = log.read(spark).where(F.col("quantity") < 0)
+    return materialize(
+        returns.select(
+            "order_item_id", F.abs("quantity").cast("int").alias("quantity_returned"), utc_day("ingested_at").alias("return_date")
+        ),
+        f"{folder}/returns",
+    )
 
 
 STREAM_ORDER_VALIDATION_SQL = """

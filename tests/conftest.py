@@ -14,7 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from scrubline.sources.schemas import RAW_TABLES
+from scrubline.sources.schemas import OTHER_TABLES, RAW_TABLES
 
 sys.path.insert(0, os.path.dirname(__file__))
 
@@ -35,7 +35,7 @@ def mid_dir(data_root) -> str:
 
 
 def _copy_tables(source: str, target) -> str:
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, *OTHER_TABLES):
         shutil.copyfile(os.path.join(source, f"{name}.parquet"), target / f"{name}.parquet")
     return str(target)
 

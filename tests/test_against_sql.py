@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from scrubline.plans import customers, inventory, order_items, orders, products, profiling
+from scrubline.plans import customers, inventory, order_items, orders, products, profiling, reviews
 from scrubline.streaming import jobs as streams
 
 CASES = [
@@ -83,6 +83,11 @@ CASES = [
     (profiling.date_ranges, profiling.DATE_RANGES_SQL),
     (profiling.rule_violation_counts, profiling.RULE_VIOLATION_COUNTS_SQL),
     (profiling.text_encoding_profile, profiling.TEXT_ENCODING_PROFILE_SQL),
+    (reviews.city_category_brand_audit, reviews.CITY_CATEGORY_BRAND_AUDIT_SQL),
+    (reviews.orders_without_customer_or_date, reviews.ORDERS_WITHOUT_CUSTOMER_OR_DATE_SQL),
+    (reviews.quantity_and_launch_extremes, reviews.QUANTITY_AND_LAUNCH_EXTREMES_SQL),
+    (reviews.returns_ledger, reviews.RETURNS_LEDGER_SQL),
+    (reviews.order_total_consistency, reviews.ORDER_TOTAL_CONSISTENCY_SQL),
     (streams.stream_order_upsert, orders.LATEST_ORDER_VERSIONS_SQL),
     (streams.stream_line_dedup, streams.STREAM_LINE_DEDUP_SQL),
     (streams.stream_returns_capture, streams.STREAM_RETURNS_CAPTURE_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from scrubline.plans import checks, customers, inventory, learning, order_items, orders, pipeline, products, profiling
-from scrubline.sources.storage import job_folder
+from scrubline.sources.storage import job_folder, latest_version
 from scrubline.sources.tables import SchemaMismatch, Tables
 
 
@@ -59,10 +59,11 @@ def test_clean_all_snapshot_is_complete_and_rerunnable(spark, fresh_dir):
     assert first == second
     names = {r[0] for r in first}
     assert {"customers", "orders", "order_items", "products", "inventory", "returns", "city_dictionary", "customers_without_orders"} <= names
-    lines = spark.read.parquet(f"{job_folder(spark, 'clean_all_tables', fresh_dir, pipeline.retail.AS_OF)}/snapshot/order_items")
-    prods = spark.read.parquet(f"{job_folder(spark, 'clean_all_tables', fresh_dir, pipeline.retail.AS_OF)}/snapshot/products")
+    snapshot = latest_version(spark, f"{job_folder(spark, 'clean_all_tables', fresh_dir, pipeline.retail.AS_OF)}/snapshot")
+    lines, prods = spark.read.parquet(f"{snapshot}/order_items"), spark.read.parquet(f"{snapshot}/products")
     assert lines.join(prods, "product_id", "left_anti").count() == 0
-    assert spark.table("customers_without_orders").count() >= 0
+    idle = spark.table("customers_without_orders").join(spark.read.parquet(f"{snapshot}/orders"), "customer_id", "left_semi")
+    assert idle.count() == 0
 
 
 def test_write_clean_snapshot_counts_match_jobs(spark, fresh_dir):

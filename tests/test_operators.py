@@ -107,7 +107,8 @@ def test_group_min_losers_matches_brute_force(spark):
         low = min(ids)
         for i in ids - {low}:
             expect[i] = min(expect.get(i, low), low)
-    assert got == expect
+    # An id that is the lowest of any group stays.
+    assert got == {i: low for i, low in expect.items() if all(i != min(ids) for ids in groups.values())}
 
 
 def test_remap_and_delete_keep_row_count_and_nulls(spark):

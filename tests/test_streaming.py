@@ -17,7 +17,7 @@ import pytest
 import oracle
 from scrubline.streaming import jobs as streams
 
-STATIC = ("customers", "products", "inventory", "prior_returns", "city_variants")
+STATIC = ("customers", "products", "inventory", "prior_returns", "city_variants", "order_bills")
 
 
 def _split(source_dir: str, target, name: str, parts: int, descending: bool) -> list:
