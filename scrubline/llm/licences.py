@@ -84,6 +84,12 @@ SPELLINGS = (
     (r" license$", ""),
 )
 
+#: Every known text has one of these in any of its spellings, so texts without them need no canonical form.
+MARKERS = (
+    r"(?i)licen[cs]e|copyright|permission|public\W+domain|unlicense"
+    r"|\b(?:distributed|published|released|available|provided)\W+under\b"
+)
+
 
 def canonical(text: Column) -> Column:
     """Canonical form of a text: texts that differ in layout, case, punctuation, holder or spelling only are equal."""
@@ -95,12 +101,17 @@ def canonical(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
-    """``digest`` and ``licence`` of the built-in notices and texts, and of ``texts`` (licence, text)."""
+    """``digest`` and ``licence`` of the built-in notices and texts, and of ``texts`` (licence, text).
+
+    A text without any of ``MARKERS`` could not be found and is refused.
+    """
     rows = [(k, f"Licensed under the {name}.") for k, name in NAMES.items()] + list(TEXTS.items())
     known = spark.createDataFrame(rows, "licence string, text string")
     if texts is not None:
         known = known.unionByName(texts.select("licence", "text"))
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").dropDuplicates(["digest"])
+    refused = F.raise_error(F.concat(F.lit("no word on licence, permission or copyright in "), "licence"))
+    text = F.when(F.col("text").rlike(MARKERS), F.col("text")).otherwise(refused)
+    return known.select(F.sha2(canonical(text), 256).alias("digest"), "licence").dropDuplicates(["digest"])
 
 
 def licence_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,7 +127,7 @@ def licence_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", t
     parts = F.when(F.size(lines) > 1, F.concat(F.array(F.regexp_replace(text, r"\r", "")), lines)).otherwise(
         F.concat(F.array(F.lit(None).cast("string")), lines)
     )
-    looked_up = docs.select(F.col(id_col).alias("id"), F.posexplode(parts).alias("line", "part")).select(
+    looked_up = docs.where(text.rlike(MARKERS)).select(F.col(id_col).alias("id"), F.posexplode(parts).alias("line", "part")).select(
         "id", "line", F.sha2(canonical(F.col("part")), 256).alias("digest")
     )
     return looked_up.join(known, "digest").select(F.col("id").alias(id_col), "line", "licence")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from scrubline.llm.licences import NAMES, TEXTS, known_licences, licence_matches
 
 
@@ -30,6 +32,8 @@ def test_whole_texts_and_lines(spark):
 
 def test_known_texts_stay_apart_and_can_be_added(spark):
     assert known_licences(spark).count() == len(NAMES) + len(TEXTS)
-    own = spark.createDataFrame([("House-1", "You may read this\n on weekdays.")], "licence string, text string")
-    docs = spark.createDataFrame([(1, "YOU MAY READ THIS ON WEEKDAYS")], "doc_id long, text string")
+    own = spark.createDataFrame([("House-1", "You have permission\n to read this on weekdays.")], "licence string, text string")
+    docs = spark.createDataFrame([(1, "YOU HAVE PERMISSION TO READ THIS, ON WEEKDAYS")], "doc_id long, text string")
     assert [r["licence"] for r in licence_matches(docs, known_licences(spark, own)).collect()] == ["House-1"]
+    with pytest.raises(Exception, match="House-2"):
+        known_licences(spark, spark.createDataFrame([("House-2", "Read this.")], "licence string, text string")).collect()
