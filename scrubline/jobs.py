@@ -105,4 +105,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_total_consistency": reviews.order_total_consistency,
     "orders_per_channel_quality": reviews.orders_per_channel_quality,
     "double_submit_review": reviews.double_submit_review,
+    "unified_order_history": reviews.unified_order_history,
+    "analysis_ready_sales": reviews.analysis_ready_sales,
+    "repair_change_log": profiling.repair_change_log,
 }

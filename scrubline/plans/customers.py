@@ -288,7 +288,7 @@ FROM customers c LEFT JOIN d ON lower(c.city) = d.variant
 # NULLs last), then id. Keeping whole rows also needs every other column as a
 # final tie-break (repeated ids with other content); results that depend only
 # on ids leave it out, so the scan reads three columns instead of all.
-def _survivor_order(customers: DataFrame, whole_rows: bool = True) -> list:
+def survivor_order(customers: DataFrame, whole_rows: bool = True) -> list:
     order = [F.col("registration_date").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
     if whole_rows:
         order += [F.col(c).asc_nulls_first() for c in customers.columns if c not in ("registration_date", "customer_id")]
@@ -298,7 +298,7 @@ def _survivor_order(customers: DataFrame, whole_rows: bool = True) -> list:
 def email_survivor_map(customers: DataFrame, email_expr=None) -> DataFrame:
     """old_customer_id -> new_customer_id within each non-NULL normal email."""
     keyed = customers.withColumn("_email", email_expr if email_expr is not None else normal_form("email"))
-    m = survivor_map(keyed, "customer_id", "_email", _survivor_order(customers, whole_rows=False))
+    m = survivor_map(keyed, "customer_id", "_email", survivor_order(customers, whole_rows=False))
     return m.select(
         F.col("old_id").alias("old_customer_id"), F.col("new_id").alias("new_customer_id"), F.col("_email").alias("normal_email")
     )
@@ -315,7 +315,7 @@ def merge_by_email(
     once; the id map joins every member to its group's survivor.
     """
     key = email_expr if email_expr is not None else normal_form("email")
-    kept, moved, id_map = merge_duplicates(customers, orders, "customer_id", key, _survivor_order(customers, whole_rows))
+    kept, moved, id_map = merge_duplicates(customers, orders, "customer_id", key, survivor_order(customers, whole_rows))
     id_map = id_map.select(
         F.col("old_id").alias("old_customer_id"), F.col("new_id").alias("new_customer_id"), F.col("_key").alias("normal_email")
     )

@@ -7,10 +7,11 @@ per-table pieces are combined with ``unionByName``. Jobs take
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import iso_text_of_store_day
+from scrubline.functions.text import POSTAL_PATTERN
 from scrubline.operators.integrity import has_parent
 from scrubline.operators.profile import (
     distinct_estimates,
@@ -20,11 +21,12 @@ from scrubline.operators.profile import (
     spelling_variants as spelling_variants_of,
     value_counts,
 )
-from scrubline.operators.repair import blank_to_null, clamped_min
+from scrubline.operators.repair import blank_to_null, clamped_min, marked_if_not, normalized_email, standardized_phone
 from scrubline.plans import checks, retail
 from scrubline.plans.customers import build_city_dictionary, with_standard_cities
 from scrubline.sources.schemas import RAW_TABLES, STORE_TABLES
 from scrubline.plans.products import CATEGORY_SQL
+from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables, read_table
 
 
@@ -297,58 +299,72 @@ def sampled_violation_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.sampled_rates({name: t.get(name) for name in STORE_TABLES})
 
 
-def repair_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Values each column repair changes when applied alone to its raw table."""
-    from scrubline.operators.repair import marked_if_not, normalized_email, standardized_phone
-    from scrubline.functions.text import POSTAL_PATTERN
-
-    t = Tables(spark, base_dir)
-    customers = t.customers
-    cities = with_standard_cities(customers.select(F.col("city").alias("_old"), "city"), build_city_dictionary(t.city_variants))
-
-    def changes(df: DataFrame, table: str, repairs: dict[str, tuple]) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, (old, new) in enumerate(repairs.values()):
-            aggs.append(F.count_if(~old.eqNullSafe(new)).alias(f"_c{i}"))
-        stats = df.agg(*aggs)
-        entries = [
-            F.struct(F.lit(name).alias("column_name"), F.col(f"_c{i}").alias("changed")) for i, name in enumerate(repairs)
-        ]
-        return stats.select("_rows", F.explode(F.array(*entries)).alias("_e")).select(
-            F.lit(table).alias("table_name"), "_e.column_name", F.col("_rows").alias("rows"), "_e.changed"
-        )
-
+def column_repairs(t: Tables) -> list[tuple[DataFrame, str, str, dict[str, tuple[Column, Column]]]]:
+    """Every column repair applied alone to its raw table: (rows, table, id column, {column: (stored, repaired)})."""
+    cities = with_standard_cities(t.customers.select("customer_id", F.col("city").alias("_old"), "city"), build_city_dictionary(t.city_variants))
     email, phone, postal = F.col("email"), F.col("phone"), F.col("postal_code")
-    parts = [
-        changes(
-            customers,
+    return [
+        (
+            t.customers,
             "customers",
+            "customer_id",
             {
                 "email": (email, normalized_email(email)),
                 "phone": (phone, standardized_phone(phone, retail.PHONE_PREFIX, 9, retail.PHONE_SENTINEL)),
                 "postal_code": (postal, marked_if_not(postal, POSTAL_PATTERN, retail.POSTAL_MARKER)),
             },
         ),
-        changes(cities, "customers", {"city": (F.col("_old"), F.col("city"))}),
-        changes(
+        (cities, "customers", "customer_id", {"city": (F.col("_old"), F.col("city"))}),
+        (
             t.shop_orders,
             "shop_orders",
+            "order_id",
             {
                 "order_date": (F.col("order_date"), iso_text_of_store_day("order_date")),
                 "payment_method": (F.col("payment_method"), blank_to_null("payment_method")),
             },
         ),
-        changes(t.products, "products", {"category": (F.col("category"), retail.canonical_category("category"))}),
-        changes(
+        (t.products, "products", "product_id", {"category": (F.col("category"), retail.canonical_category("category"))}),
+        (
             t.inventory,
             "inventory",
+            "product_id",
             {
                 "stock_quantity": (F.col("stock_quantity"), clamped_min("stock_quantity", 0)),
                 "warehouse_location": (F.col("warehouse_location"), F.trim("warehouse_location")),
             },
         ),
     ]
-    return _union(parts)
+
+
+def repair_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values each column repair changes when applied alone to its raw table."""
+
+    def changes(df: DataFrame, table: str, repairs: dict[str, tuple[Column, Column]]) -> DataFrame:
+        counts = [F.count_if(~old.eqNullSafe(new)).alias(f"_c{i}") for i, (old, new) in enumerate(repairs.values())]
+        entries = [F.struct(F.lit(name).alias("column_name"), F.col(f"_c{i}").alias("changed")) for i, name in enumerate(repairs)]
+        stats = df.agg(F.count(F.lit(1)).alias("_rows"), *counts).select("_rows", F.explode(F.array(*entries)).alias("_e"))
+        return stats.select(F.lit(table).alias("table_name"), "_e.column_name", F.col("_rows").alias("rows"), "_e.changed")
+
+    return _union([changes(df, table, repairs) for df, table, _, repairs in column_repairs(Tables(spark, base_dir))])
+
+
+def repair_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value that a column repair changes, as stored and as repaired; written as a table."""
+
+    def log(df: DataFrame, table: str, key: str, repairs: dict[str, tuple[Column, Column]]) -> DataFrame:
+        entries = [
+            F.when(
+                ~old.eqNullSafe(new),
+                F.struct(F.lit(name).alias("column_name"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value")),
+            )
+            for name, (old, new) in repairs.items()
+        ]
+        changed = df.select(F.col(key).alias("row_id"), F.explode(F.array_compact(F.array(*entries))).alias("_e"))
+        return changed.select(F.lit(table).alias("table_name"), "_e.column_name", "row_id", "_e.old_value", "_e.new_value")
+
+    parts = [log(*repair) for repair in column_repairs(Tables(spark, base_dir))]
+    return materialize(_union(parts), f"{job_folder(spark, 'repair_change_log', base_dir)}/log")
 
 
 def _null_profile_sql() -> str:

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from scrubline.functions.dates import parse_store_day, utc_day, utc_midnight_micros
 from scrubline.functions.text import is_missing, is_padded, normal_form
 from scrubline.operators.audit import Rule, audit_columns, audit_rows
-from scrubline.operators.dedupe import latest_versions
-from scrubline.operators.integrity import splittable
+from scrubline.operators.dedupe import column_order, keep_first, latest_versions
+from scrubline.operators.integrity import delete_by_keys, remap_foreign_key, splittable
+from scrubline.operators.repair import blank_to_null
 from scrubline.plans import retail
-from scrubline.plans.order_items import latest_lines, numbered_returns, returns_of
+from scrubline.plans.customers import alias_pairs, email_survivor_map, survivor_order
+from scrubline.plans.order_items import latest_lines, numbered_returns, returns_of, sold_lines
+from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import ORDER_BILLS
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables, read_table
@@ -212,3 +215,58 @@ def double_submit_review(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("lines").eqNullSafe(F.col("k_lines")).alias("same_lines"),
         F.floor(F.abs(F.col("arrived") - F.col("k_arrived")) / 1_000_000).cast("long").alias("seconds_apart"),
     )
+
+
+def unified_orders(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Each person's orders under one customer id, an order submitted twice in one day once.
+
+    Customers without an email never merge. Writes the customers left after
+    both merges and the removed orders with the order kept instead.
+    """
+    t = Tables(spark, base_dir)
+    email = F.nullif(normal_form("email"), F.lit(""))
+    rows = t.customers.withColumn("_email", email)
+    named = keep_first(rows.where("_email is not null"), ["_email"], survivor_order(t.customers))
+    left = materialize(named.unionByName(rows.where("_email is null")), f"{folder}/merged_by_email")
+    survivors = email_survivor_map(t.customers, email)
+    aliases = materialize(alias_pairs(left, F.col("_email")), f"{folder}/aliases")
+    materialize(delete_by_keys(left.drop("_email"), "customer_id", aliases, "alias_customer_id"), f"{folder}/customers")
+
+    orders = latest_versions(t.shop_orders, "order_id")
+    orders = remap_foreign_key(orders, "customer_id", survivors, "old_customer_id", "new_customer_id")
+    orders = remap_foreign_key(orders, "customer_id", aliases, "alias_customer_id", "original_customer_id")
+    orders = orders.select(
+        *("order_id", "customer_id", parse_store_day("order_date").alias("order_day"), "order_status"),
+        blank_to_null("payment_method").alias("payment_method"),
+        *("shipping_cost", "total_amount", "marketing_channel"),
+    )
+    orders = materialize(orders, f"{folder}/all_orders")
+    days = orders.where("customer_id is not null and order_day is not null").groupBy(*splittable("customer_id", "order_day"))
+    kept = days.agg(F.min("order_id").alias("kept_order_id")).drop("_part")
+    removed = orders.join(kept, ["customer_id", "order_day"]).where("order_id <> kept_order_id").select("order_id", "kept_order_id")
+    removed = materialize(removed, f"{folder}/removed_orders")
+    return materialize(delete_by_keys(orders, "order_id", removed), f"{folder}/orders")
+
+
+def unified_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One clean order history per person; see :func:`unified_orders`."""
+    return unified_orders(spark, base_dir, job_folder(spark, "unified_order_history", base_dir))
+
+
+def analysis_ready_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold lines with day, customer, channel, category, brand and net amount; written as a table."""
+    t = Tables(spark, base_dir)
+    folder = job_folder(spark, "analysis_ready_sales", base_dir)
+    orders = unified_orders(spark, base_dir, folder).select("order_id", "order_day", "customer_id", "marketing_channel")
+    one_each = keep_first(t.products, ["product_id"], column_order(t.products))
+    products = clean_product_table(one_each).select(F.col("product_id").alias("_id"), "category", "brand")
+    lines = sold_lines(latest_lines(t.order_items), t.products)
+    amount = line_amount(F.col("quantity"), F.col("unit_price_at_order"), F.col("discount_pct"))
+    sales = lines.join(orders, "order_id").join(products, F.col("product_id") == F.col("_id"), "left")
+    return materialize(
+        sales.select(
+            *("order_item_id", "order_id", "order_day", "customer_id", "marketing_channel", "product_id", "category", "brand", "quantity"),
+            amount.alias("net_amount"),
+        ),
+        f"{folder}/sales",
+    )
