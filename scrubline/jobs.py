@@ -106,6 +106,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "orders_per_channel_quality": reviews.orders_per_channel_quality,
     "double_submit_review": reviews.double_submit_review,
     "unified_order_history": reviews.unified_order_history,
+    "clean_order_changes": reviews.clean_order_changes,
+    "customer_merge_audit_trail": reviews.customer_merge_audit_trail,
     "analysis_ready_sales": reviews.analysis_ready_sales,
     "repair_change_log": profiling.repair_change_log,
 }

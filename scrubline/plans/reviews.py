@@ -18,14 +18,19 @@ from scrubline.operators.dedupe import column_order, keep_first, latest_versions
 from scrubline.operators.integrity import delete_by_keys, remap_foreign_key, splittable
 from scrubline.operators.repair import blank_to_null
 from scrubline.plans import retail
-from scrubline.plans.customers import alias_pairs, email_survivor_map, survivor_order
+from scrubline.plans.customers import alias_pairs, email_survivor_map, merge_by_email, survivor_order
 from scrubline.plans.order_items import latest_lines, numbered_returns, returns_of, sold_lines
+from scrubline.plans.orders import clean_order_tables
 from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import ORDER_BILLS
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables, read_table
 
 
+#: Start of the newest load of orders.
+LOAD_START = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
 def line_amount(quantity: Column, price: Column, discount: Column) -> Column:
     """quantity x price less the discount in percent, exact to four places."""
     cents = quantity.cast("decimal(12,0)") * price * (F.lit(100) - discount).cast("decimal(6,0)")
@@ -270,3 +275,55 @@ def analysis_ready_sales(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
         f"{folder}/sales",
     )
+
+
+def clean_order_changes(spark: SparkSession, base_dir: str, load_start: dt.datetime = LOAD_START) -> DataFrame:
+    """Cleaned orders that the load from ``load_start`` on added, changed or removed.
+
+    The changes are applied to the cleaned orders as they were before the
+    load, and the result is written as their new version.
+    """
+    folder = job_folder(spark, "clean_order_changes", base_dir, load_start)
+    loaded = Tables(spark, base_dir).shop_orders
+    earlier = loaded.where(F.coalesce(F.col("ingested_at") < F.lit(load_start), F.lit(True)))
+    before = materialize(clean_order_tables(earlier)[0], f"{folder}/before")
+    after = clean_order_tables(loaded)[0]
+    columns = before.columns
+    old = before.select(F.col("order_id").alias("_id"), F.struct(*columns).alias("old"))
+    new = after.select("order_id", F.struct(*columns).alias("new"))
+    both = new.join(old, F.col("order_id") == F.col("_id"), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    changes = both.select(change.alias("change"), F.coalesce("new", "old").alias("row"))
+    changes = materialize(changes.select("row.order_id", "change", *[f"row.{c}" for c in columns if c != "order_id"]), f"{folder}/changes")
+    current = delete_by_keys(before, "order_id", changes).unionByName(changes.where("change <> 'removed'").drop("change"))
+    materialize(current, f"{folder}/orders")
+    return changes
+
+
+def customer_merge_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer id merged away, with its survivor, the rule that merged it and the orders moved.
+
+    Follows the cleaning: the email merge first, then the alias merge over the
+    rows left. Written as a table.
+    """
+    t = Tables(spark, base_dir)
+    folder = job_folder(spark, "customer_merge_audit_trail", base_dir)
+    kept, moved, id_map = merge_by_email(t.customers, t.shop_orders)
+    kept = materialize(kept.select("customer_id", "_email"), f"{folder}/left")
+    id_map = materialize(id_map, f"{folder}/email_map")
+
+    def counted(pairs: DataFrame, orders: DataFrame, rule: str) -> DataFrame:
+        """``pairs`` (merged id, survivor id) with the number of order rows that name the merged id."""
+        rows = orders.where("customer_id is not null").groupBy(F.col("customer_id").alias("_c")).agg(F.count(F.lit(1)).alias("n"))
+        pairs = pairs.toDF("customer_id", "survivor_id")
+        return pairs.join(rows, F.col("customer_id") == F.col("_c"), "left").select(
+            "customer_id", F.lit(rule).alias("rule"), "survivor_id", F.coalesce("n", F.lit(0)).cast("long").alias("orders_moved")
+        )
+
+    by_email = counted(id_map.select("old_customer_id", "new_customer_id"), t.shop_orders, "email")
+    by_alias = counted(alias_pairs(kept, F.col("_email")), moved, "alias")
+    nameless = t.customers.where("email is null and customer_id is not null").select("customer_id").distinct()
+    lost = delete_by_keys(delete_by_keys(nameless, "customer_id", kept), "customer_id", id_map, "old_customer_id").select(
+        "customer_id", F.lit("email").alias("rule"), F.lit(None).cast("long").alias("survivor_id"), F.lit(0).cast("long").alias("orders_moved")
+    )
+    return materialize(by_email.unionByName(lost).unionByName(by_alias), f"{folder}/trail")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scrubline.plans import customers, orders, profiling, reviews
 from scrubline.sources.schemas import CUSTOMERS, ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
+from scrubline.sources.storage import job_folder, latest_version
 
 
 def at(day: int, second: int = 0) -> dt.datetime:
@@ -30,17 +31,17 @@ def shop(spark, tmp_path):
         (10, 1, "2025-03-01", "card", at(1)), (11, 2, "01.03.2025", " ", at(1, 7)), (12, 3, "2025-03-02", "card", at(2)),
         (13, 4, "2025-03-01", "card", at(1)), (14, 5, "2025-03-01", "card", at(1)), (15, None, "2025-03-01", "card", at(1)),
         (16, 4, None, "card", at(3)), (17, 4, None, "card", at(3)), (18, 4, "2025-03-01", "card", at(1, 30)),
-    ]
+    ]
     total = Decimal("10.00")
     write("shop_orders", SHOP_ORDERS, [
         {"order_id": o, "customer_id": c, "order_date": d, "payment_method": p, "ingested_at": t, "total_amount": total, "order_status": "Shipped"}
         for o, c, d, p, t in placed
-    ])
+    ])
     lines = [(100, 13, 7, 2, 10), (101, 18, 7, 2, 10), (102, 10, 8, 1, 0), (103, 10, 7, -1, 0), (104, 16, 99, 3, None), (105, 11, 7, 1, 0)]
     write("order_items", ORDER_ITEMS, [
         {"order_item_id": i, "order_id": o, "product_id": p, "quantity": q, "discount_pct": d, "unit_price_at_order": Decimal("9.99"), "ingested_at": at(4)}
         for i, o, p, q, d in lines
-    ])
+    ])
     write("products", PRODUCTS, [{"product_id": 7, "category": " SPORT", "brand": "B"}, {"product_id": 8, "category": "Inne", "brand": None}])
     return str(tmp_path)
 
@@ -83,3 +84,25 @@ def test_channel_rates_add_up(spark, small_dir):
     assert len({(r["channel"], r["month"]) for r in rows}) == len(rows)
     for rate, job in (("missing_payment_rate", orders.unpaid_open_orders), ("late_rate", orders.late_arriving_orders)):
         assert round(sum(r["orders"] * r[rate] for r in rows)) == job(spark, small_dir).count()
+
+
+def test_changes_of_a_load_lead_from_the_old_orders_to_the_new(spark, shop, small_dir):
+    found = {(r["order_id"], r["change"]) for r in reviews.clean_order_changes(spark, shop, at(1, 5)).collect()}
+    # Of the orders that arrive later, 17 repeats 16 (no date twice) and 18 repeats 13.
+    assert found == {(11, "added"), (12, "added"), (16, "added")}
+    changes = reviews.clean_order_changes(spark, small_dir)
+    assert {r["change"] for r in changes.select("change").distinct().collect()} <= {"added", "changed", "removed"}
+    folder = job_folder(spark, "clean_order_changes", small_dir, reviews.LOAD_START)
+    applied = spark.read.parquet(latest_version(spark, f"{folder}/orders"))
+    clean = orders.clean_orders(spark, small_dir)
+    assert applied.exceptAll(clean).count() == clean.exceptAll(applied).count() == 0
+
+
+def test_every_merged_customer_is_in_the_trail(spark, shop, small_dir):
+    found = {tuple(r) for r in reviews.customer_merge_audit_trail(spark, shop).collect()}
+    assert found == {(2, "email", 1, 1), (3, "alias", 1, 1)}
+    trail = reviews.customer_merge_audit_trail(spark, small_dir)
+    assert trail.groupBy("customer_id", "rule").count().where("count > 1").count() == 0
+    left = customers.clean_customers(spark, small_dir).select("customer_id")
+    gone = spark.read.parquet(f"{small_dir}/customers.parquet").select("customer_id").distinct().join(left, "customer_id", "left_anti")
+    assert gone.count() > 0 and gone.join(trail, "customer_id", "left_anti").count() == 0
