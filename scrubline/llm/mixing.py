@@ -20,6 +20,9 @@ from scrubline.llm.storage import written
 
 WEIGHTS = (3, 1, 2)
 
+#: How often a queue is searched for documents that fit behind one that does not.
+FILLS = 2
+
 #: A word is a run of characters other than space and the controls 0x09 to 0x0D.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -72,8 +75,9 @@ def fair_mix(
     time of its first copy) and ``lap`` (how much later each further one
     finishes).
 
-    Documents are taken whole. What a source's queue leaves of its target goes
-    to the one waiting document that fills it best. A null or empty text has
+    Documents are taken whole. A document too long for what its source has left
+    is passed over for later ones that fit, and what then remains goes to the
+    one waiting document that comes closest, if any. A null or empty text has
     size 0. A null source is a source of its own. Rows without an id queue
     like all others, and rows equal in id, text and source are taken alike.
     The order follows from id and text, so reruns agree.
@@ -92,17 +96,24 @@ def fair_mix(
     queues = running_total(queues, "number", "spread", ["size"], F.col("all_size"), sizes.count(), "before")
     end = F.col("before") + F.col("all_size")
     ends = [end + F.col("source_size") * k for k in range(repeats)]
-    queues = written(
-        queues.withColumn("copies", sum(F.when(e <= F.col("target"), 1).otherwise(0) for e in ends)).withColumn(
-            "sent", F.greatest(F.lit(0), *[F.when(e <= F.col("target"), e) for e in ends])
-        ),
-        "queues",
-    )
-    gaps = queues.groupBy("number").agg((F.max("target") - F.max("sent")).alias("gap"), F.min("copies").alias("lap"))
+    queues = written(queues.withColumn("copies", sum(F.when(e <= F.col("target"), 1).otherwise(0) for e in ends)), "queues")
+
+    def waiting(queues: DataFrame) -> DataFrame:
+        """Documents not yet taken in their source's last lap, with the ``gap`` up to its target."""
+        sent = F.sum(F.col("all_size") * F.col("copies"))
+        gaps = queues.groupBy("number").agg((F.max("target") - sent).alias("gap"), F.min("copies").alias("lap"))
+        return queues.join(gaps, "number").where((F.col("copies") == F.col("lap")) & (F.col("copies") < repeats))
+
+    for _ in range(FILLS):
+        fitting = waiting(queues).where("all_size between 1 and gap").select("number", "spread", "all_size", "gap")
+        fitting = running_total(fitting, "number", "spread", ["all_size"], F.col("all_size"), sizes.count(), "ahead")
+        more = fitting.where("ahead + all_size <= gap").select("number", "spread", F.lit(1).alias("more"))
+        queues = queues.join(more, ["number", "spread"], "left")
+        queues = written(queues.withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0))).drop("more"), "queues")
     miss = F.abs(F.col("gap") - F.col("all_size"))
     last = (
-        queues.join(gaps, "number")
-        .where((F.col("copies") == F.col("lap")) & (F.col("copies") < repeats) & (miss < F.col("gap")))
+        waiting(queues)
+        .where(miss < F.col("gap"))
         .groupBy("number")
         .agg(F.min_by("spread", F.struct(miss, "spread")).alias("last"))
     )
