@@ -39,7 +39,7 @@ ODD = [
     None, "", "a.b@c.d@e.f.g", "x@y", "a@b.c_d@e.f", "..@a.b", "a@b..c", "1.2.3.4.5.6.7.8", "999.1.1.1 0255.1.1.1 01.02.03.04",
     "4111 1111 1111 1111", "4111-1111-1111-1111 4111  1111", "0000000000000", "+1 (555) 123-4567", "+1 2", "++12345678901+123456789",
     "é😀 a@b.co 😀 10.0.0.1", "4" * 5000 + " 1", "a" * 200_000, "1 " * 50_000, "+1" + " " * 1000 + "x", "\na@b.c\n1.1.1.1\n",
-]
+]
 
 
 def test_spans_equal_the_plain_patterns(spark):

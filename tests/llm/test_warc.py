@@ -32,7 +32,7 @@ def test_round_trip(spark):
     assert kind == [
         (0, "response", 0), (0, "revisit", 5), (1, "revisit", 5), (2, "revisit", 5), (3, "revisit", 4), (4, "response", 0),
         (5, "response", 0), (6, "response", 0), (7, "response", 0), (7, "response", 0),
-    ]
+    ]
     html = {r[0]: (r[2] or "").encode() for r in ROWS if r[0]}
     for r in found:
         if r["page_id"]:
