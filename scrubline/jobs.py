@@ -1,113 +1,36 @@
-"""Every job of the library by name, each a function of ``(spark, tables_folder)``."""
+"""Every store job by name, each a function of ``(spark, tables_folder)``.
+
+A job is a public function of the plan and streaming modules that takes a
+session and a table folder, needs nothing else, and returns a DataFrame.
+"""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.plans import customers, inventory, learning, order_items, orders, pipeline, products, profiling, reviews
 from scrubline.streaming import jobs as streams
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "customer_name_audit": customers.customer_name_audit,
-    "email_audit": customers.email_audit,
-    "phone_audit": customers.phone_audit,
-    "postal_code_audit": customers.postal_code_audit,
-    "registration_date_audit": customers.registration_date_audit,
-    "birth_date_audit": customers.birth_date_audit,
-    "loyalty_members_without_email": customers.loyalty_members_without_email,
-    "spelling_variants": profiling.spelling_variants,
-    "duplicate_emails": customers.duplicate_emails,
-    "repeated_ids": profiling.repeated_ids,
-    "normalize_emails": customers.normalize_emails,
-    "standardize_phones": customers.standardize_phones,
-    "mark_postal_codes": customers.mark_postal_codes,
-    "city_dictionary": customers.city_dictionary,
-    "standardize_cities": customers.standardize_cities,
-    "customer_survivor_map": customers.customer_survivor_map,
-    "alias_customer_map": customers.alias_customer_map,
-    "merge_duplicate_customers": customers.merge_duplicate_customers,
-    "merge_alias_customers": customers.merge_alias_customers,
-    "orders_per_surviving_customer": customers.orders_per_surviving_customer,
-    "lines_per_order": order_items.lines_per_order,
-    "lines_per_product": order_items.lines_per_product,
-    "repeated_order_product_pairs": order_items.repeated_order_product_pairs,
-    "quantity_audit": order_items.quantity_audit,
-    "line_price_audit": order_items.line_price_audit,
-    "orphan_order_lines": order_items.orphan_order_lines,
-    "reassign_orphan_lines": order_items.reassign_orphan_lines,
-    "order_line_reconciliation": order_items.order_line_reconciliation,
-    "product_name_audit": products.product_name_audit,
-    "duplicate_product_names": products.duplicate_product_names,
-    "order_date_audit_sample": orders.order_date_audit_sample,
-    "normalize_order_dates": orders.normalize_order_dates,
-    "repeated_customer_day_orders": orders.repeated_customer_day_orders,
-    "dedupe_orders_cascade": orders.dedupe_orders_cascade,
-    "missing_payment_by_status": orders.missing_payment_by_status,
-    "unpaid_open_orders": orders.unpaid_open_orders,
-    "non_positive_order_totals": orders.non_positive_order_totals,
-    "repeat_customers": orders.repeat_customers,
-    "latest_order_versions": orders.latest_order_versions,
-    "late_arriving_orders": orders.late_arriving_orders,
-    "canonical_category_counts": products.canonical_category_counts,
-    "category_price_quartiles": products.category_price_quartiles,
-    "category_price_outliers": products.category_price_outliers,
-    "launch_date_audit": products.launch_date_audit,
-    "product_value_audit": products.product_value_audit,
-    "price_extremes": products.price_extremes,
-    "category_price_combinations": products.category_price_combinations,
-    "inventory_audit": inventory.inventory_audit,
-    "referential_integrity_report": profiling.referential_integrity_report,
-    "value_frequencies": profiling.value_frequencies,
-    "column_null_profile": profiling.column_null_profile,
-    "numeric_summaries": profiling.numeric_summaries,
-    "date_ranges": profiling.date_ranges,
-    "customer_ages": customers.customer_ages,
-    "rule_violation_counts": profiling.rule_violation_counts,
-    "repair_change_counts": profiling.repair_change_counts,
-    "resolve_alias_chains": customers.resolve_alias_chains,
-    "customer_identity_clusters": customers.customer_identity_clusters,
-    "fuzzy_city_suggestions": customers.fuzzy_city_suggestions,
-    "text_encoding_profile": profiling.text_encoding_profile,
-    "sentinel_values": customers.sentinel_values,
-    "write_clean_snapshot": pipeline.write_clean_snapshot,
-    "near_duplicate_product_names": products.near_duplicate_product_names,
-    "category_from_name": learning.category_from_name,
-    "price_anomaly_scores": learning.price_anomaly_scores,
-    "duplicate_customer_matcher": learning.duplicate_customer_matcher,
-    "stream_order_validation": streams.stream_order_validation,
-    "stream_order_upsert": streams.stream_order_upsert,
-    "stream_line_dedup": streams.stream_line_dedup,
-    "stream_returns_capture": streams.stream_returns_capture,
-    "stream_daily_order_quality": streams.stream_daily_order_quality,
-    "stream_orphan_line_watch": streams.stream_orphan_line_watch,
-    "approx_distinct_per_column": profiling.approx_distinct_per_column,
-    "approx_category_price_quartiles": products.approx_category_price_quartiles,
-    "approx_top_products": profiling.approx_top_products,
-    "sampled_violation_rates": profiling.sampled_violation_rates,
-    "load_raw_tables": profiling.load_raw_tables,
-    "clean_all_tables": pipeline.clean_all_tables,
-    "clean_customers": customers.clean_customers,
-    "clean_orders": orders.clean_orders,
-    "clean_order_items": order_items.clean_order_items,
-    "clean_products": products.clean_products,
-    "clean_inventory": inventory.clean_inventory,
-    "extract_returns": order_items.extract_returns,
-    "append_returns": order_items.append_returns,
-    "export_returns_csv": order_items.export_returns_csv,
-    "customers_without_orders": customers.customers_without_orders,
-    "quality_report": pipeline.quality_report,
-    "city_category_brand_audit": reviews.city_category_brand_audit,
-    "orders_without_customer_or_date": reviews.orders_without_customer_or_date,
-    "quantity_and_launch_extremes": reviews.quantity_and_launch_extremes,
-    "returns_ledger": reviews.returns_ledger,
-    "order_total_consistency": reviews.order_total_consistency,
-    "orders_per_channel_quality": reviews.orders_per_channel_quality,
-    "double_submit_review": reviews.double_submit_review,
-    "unified_order_history": reviews.unified_order_history,
-    "clean_order_changes": reviews.clean_order_changes,
-    "customer_merge_audit_trail": reviews.customer_merge_audit_trail,
-    "analysis_ready_sales": reviews.analysis_ready_sales,
-    "repair_change_log": profiling.repair_change_log,
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def _jobs_of(module: ModuleType) -> dict[str, Job]:
+    found = {}
+    for name, function in vars(module).items():
+        if not inspect.isfunction(function) or function.__module__ != module.__name__ or name.startswith("_"):
+            continue
+        needed = [n for n, p in inspect.signature(function).parameters.items() if p.default is p.empty]
+        if needed == ["spark", "base_dir"] and function.__annotations__.get("return") == "DataFrame":
+            found[name] = function
+    return found
+
+
+JOBS: dict[str, Job] = {
+    name: job
+    for module in (customers, inventory, orders, order_items, products, profiling, learning, pipeline, reviews, streams)
+    for name, job in _jobs_of(module).items()
 }
