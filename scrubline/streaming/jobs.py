@@ -33,7 +33,7 @@ from scrubline.functions.text import is_missing
 from scrubline.operators.dedupe import first_arrivals, latest_versions
 from scrubline.operators.integrity import has_parent
 from scrubline.sources.schemas import ORDER_ITEMS, RAW_TABLES, SHOP_ORDERS
-from scrubline.sources.storage import job_folder, materialize, read_if_present
+from scrubline.sources.storage import job_folder, materialize, read_if_present, read_or_empty
 from scrubline.sources.tables import read_table, table_path
 
 
@@ -303,6 +303,41 @@ WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
 """
 
 
+def stream_late_line_alerts(
+    spark: SparkSession, base_dir: str, late_after_days: int = 7, files_per_batch: int | None = None
+) -> DataFrame:
+    """Order lines that arrive more than a week after the first arrival of their order.
+
+    Both tables are streams, and lines and orders may be delivered in any
+    order: the first arrival of each order and the lines seen so far are kept,
+    and the alerts are drawn from them into a table of their own.
+    """
+    folder = job_folder(spark, "stream_late_line_alerts", base_dir)
+    arrival = StructType([SHOP_ORDERS["order_id"], SHOP_ORDERS["ingested_at"]])
+    first = KeyedLog(f"{folder}/arrivals", arrival, lambda df: df.groupBy("order_id").agg(F.min("ingested_at").alias("ingested_at")))
+    _run(table_stream(spark, base_dir, "shop_orders", files_per_batch), f"{folder}/orders_checkpoint", first.append)
+    columns = ["order_item_id", "order_id", "ingested_at"]
+    lines = table_stream(spark, base_dir, "order_items", files_per_batch).where("order_id is not null").select(*columns)
+    _run(lines, f"{folder}/lines_checkpoint", sink_path=f"{folder}/lines")
+    seen = read_or_empty(spark, f"{folder}/lines", StructType([ORDER_ITEMS[c] for c in columns]))
+    orders = first.read(spark).select(F.col("order_id").alias("_order"), F.col("ingested_at").alias("order_arrived_at"))
+    delay = F.unix_micros("ingested_at") - F.unix_micros("order_arrived_at")
+    day = 86_400_000_000
+    late = seen.join(orders, F.col("order_id") == F.col("_order")).where(delay > late_after_days * day)
+    return materialize(
+        late.select("order_item_id", "order_id", "order_arrived_at", "ingested_at", F.floor(delay / day).cast("int").alias("delay_days")),
+        f"{folder}/alerts",
+    )
+
+
+STREAM_LATE_LINE_ALERTS_SQL = """
+SELECT i.order_item_id, i.order_id, o.arrived AS order_arrived_at, i.ingested_at,
+  CAST((epoch_us(i.ingested_at) - epoch_us(o.arrived)) // 86400000000 AS INTEGER) AS delay_days
+FROM order_items i JOIN (SELECT order_id, min(ingested_at) AS arrived FROM shop_orders GROUP BY order_id) o ON i.order_id = o.order_id
+WHERE epoch_us(i.ingested_at) - epoch_us(o.arrived) > 7 * 86400000000
+"""
+
+
 def quarantined_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows that ``stream_order_validation`` quarantined, with the first failed check in ``reason``."""
     out = read_if_present(spark, f"{job_folder(spark, 'stream_order_validation', base_dir)}/quarantine")

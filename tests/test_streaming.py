@@ -59,6 +59,7 @@ def _deliver(pending) -> None:
         (streams.stream_order_validation, streams.STREAM_ORDER_VALIDATION_SQL),
         (streams.stream_daily_order_quality, streams.STREAM_DAILY_ORDER_QUALITY_SQL),
         (streams.stream_orphan_line_watch, streams.STREAM_ORPHAN_LINE_WATCH_SQL),
+        (streams.stream_late_line_alerts, streams.STREAM_LATE_LINE_ALERTS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
