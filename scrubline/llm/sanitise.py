@@ -193,11 +193,15 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     revealing = written(_revealing_terms(written(_pattern_spans(source), "spans"), source), "revealing")
     columns = docs.columns
     mark = F.xxhash64(docs[id_col].cast("long"), F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    out = docs.join(revealing.toDF("_mark", "_pattern"), mark == F.col("_mark"), "left").withColumn(
-        text_col, F.when(F.col("_pattern").isNull(), F.col(text_col)).otherwise(F.regexp_replace(text_col, F.col("_pattern"), "<term>"))
-    )
+    out = docs.join(revealing.toDF("_mark", "_pattern"), mark == F.col("_mark"), "left")
     for kind, pattern in PATTERNS.items():
         out = out.withColumn("_parts", _parts(F.col(text_col), F.lit(pattern))).withColumn(
             text_col, F.when(F.col(text_col).isNotNull(), F.array_join(F.transform("_parts", _generalised(kind)), ""))
         )
+    # Terms go last and only between the values: a term within an address would hide the address from its pattern.
+    without_terms = F.transform(
+        _parts(F.col(text_col), F.lit(f"<(?:{'|'.join(PATTERNS)})>")),
+        lambda part: F.concat(F.regexp_replace(part["gap"], F.col("_pattern"), "<term>"), F.coalesce(part["value"], F.lit(""))),
+    )
+    out = out.withColumn(text_col, F.when(F.col("_pattern").isNull(), F.col(text_col)).otherwise(F.array_join(without_terms, "")))
     return out.select(*columns)

@@ -77,6 +77,17 @@ def test_terms_that_always_stand_by_a_value_are_found(spark):
     assert "call <term> <phone> today" in text[0]
 
 
+def test_terms_within_an_address_leave_no_part_of_it(spark):
+    rng = random.Random(10)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+    # A made-up company and surname stand by made-up addresses that hold them.
+    middles = ["Acme jmiller@acme.com", "Miller miller@acme.com"]
+    rows = [(i, f"{' '.join(rng.choices(words, k=9))} {middles[i % 2]} {' '.join(rng.choices(words, k=9))}") for i in range(80)]
+    rows += [(100 + i, " ".join(rng.choices(words, k=18))) for i in range(800)]
+    text = {r["doc_id"]: r["text"] for r in sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(" <term> <email> " in text[i] and "@" not in text[i] for i in range(80))
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     rows = [(None, "a@b.c"), (None, None), (3, "q@w.e"), (3, "q@w.e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
