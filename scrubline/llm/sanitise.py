@@ -5,8 +5,9 @@ Removing them is not enough when the words around one give it away, so the
 corpus is asked how much it tells: a term reveals a protected value when
 seeing the term makes the value much likelier than it is on its own. This is
 their pointwise mutual information, as a share of the value's own information
-content. Terms beyond the threshold are generalised in every document that
-holds the value.
+content. Both are counted over whole texts, wherever in them term and value
+stand. Terms beyond the threshold are generalised in every document that holds
+the value.
 
 Everything runs on built-in functions.
 """
@@ -31,13 +32,12 @@ KINDS = (*PATTERNS, "term")
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 IP_PARTS = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 
-#: Terms are words of at least four letters, up to so many characters from the value.
+#: Terms are words of at least four letters.
 TERM = r"\p{L}{4,}"
-NEAR = 30
 
-#: A term must occur with a value in so many different surroundings (as an effective number, so that copies of
-#: one text hardly count), and tell at least this share of the value's information.
-SURROUNDINGS = 5
+#: A term must occur with a value in so many different texts (copies of one text count once), and tell at least
+#: this share of the value's information.
+TEXTS = 5
 DISCLOSURE = 0.5
 
 
@@ -83,68 +83,61 @@ def _pattern_spans(source: DataFrame) -> DataFrame:
     kinds = [F.struct(F.lit(i).alias("kind"), _parts(F.col("text"), F.lit(p)).alias("parts")) for i, p in enumerate(PATTERNS.values())]
     parts = (
         source.withColumn("row", F.monotonically_increasing_id())
-        .select("row", "id", "mark", F.explode(F.array(*kinds)).alias("found"))
-        .select("row", "id", "mark", "found.kind", F.posexplode("found.parts").alias("place", "part"))
-        .select(
-            *("row", "id", "mark", "kind", "place", "part.value"),
-            F.length("part.gap").alias("size"),
-            F.right("part.gap", F.lit(NEAR + 1)).alias("before"),
-            F.left("part.gap", F.lit(NEAR + 1)).alias("opening"),
-        )
+        .select("row", "id", "mark", "copy", F.explode(F.array(*kinds)).alias("found"))
+        .select("row", "id", "mark", "copy", "found.kind", F.posexplode("found.parts").alias("place", "part"))
+        .select("row", "id", "mark", "copy", "kind", "place", "part.value", F.length("part.gap").alias("size"))
     )
     valid = F.lit(False)
     for i, kind in enumerate(PATTERNS):
         valid = F.when(F.col("kind") == i, _valid(kind, F.col("value"))).otherwise(valid)
-    following = F.lead("opening").over(Window.partitionBy("row", "kind").orderBy("place"))
-    return (
-        _placed(parts)
-        .withColumn("after", following)
-        .where(F.col("value").isNull() | valid)
-        .select("row", "id", "mark", "kind", "value", "start", "end", "before", "after")
-    )
+    return _placed(parts).where(F.col("value").isNull() | valid).select("row", "id", "mark", "copy", "kind", "value", "start", "end")
+
+
+def _terms(texts: DataFrame, *carry: Column) -> DataFrame:
+    """``copy``, ``carry`` and ``term`` for the different terms of each text; those within an email address are part of the value."""
+    plain = F.lower(F.regexp_replace("text", PATTERNS["email"], " "))
+    return texts.select("copy", *carry, F.explode(F.array_distinct(F.regexp_extract_all(plain, F.lit(TERM), F.lit(0)))).alias("term"))
 
 
 def _revealing_terms(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """``mark`` of each text that holds revealing terms, with a ``pattern`` that matches them."""
-    # A word that is cut by the edge of the surroundings is no term.
-    left = F.when(F.length("before") > NEAR, F.regexp_replace("before", r"^\p{L}+", "")).otherwise(F.col("before"))
-    right = F.when(F.length("after") > NEAR, F.regexp_replace("after", r"\p{L}+$", "")).otherwise(F.col("after"))
-    around = F.concat_ws(" ", left, right)
-    mentions = spans.where("value is not null").select(
-        "mark",
-        F.xxhash64("kind", F.lower("value")).alias("entity"),
-        F.xxhash64(F.lower("before"), F.lower("after")).alias("surroundings"),
-        F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(TERM), F.lit(0))).alias("terms"),
-    )
-    effective = (F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))).alias("contexts")
-    entities = mentions.groupBy("entity", "surroundings").agg(F.count("*").alias("n")).groupBy("entity").agg(effective)
-    entities = entities.where(F.col("contexts") >= SURROUNDINGS).select("entity", F.col("contexts").alias("all_contexts"))
-    known = mentions.join(entities, "entity").select("mark", "entity", "all_contexts", "surroundings", F.explode("terms").alias("term"))
-    pairs = (
-        known.groupBy("entity", "all_contexts", "term", "surroundings")
-        .agg(F.count("*").alias("n"))
-        .groupBy("entity", "all_contexts", "term")
-        .agg(effective)
-        .where(F.col("contexts") >= SURROUNDINGS)
+    """``copy`` of each text with a value that terms reveal, with a ``pattern`` that matches these terms."""
+    mentions = spans.where("value is not null").select("copy", F.xxhash64("kind", F.lower("value")).alias("entity")).distinct()
+    recurring = mentions.groupBy("entity").agg(F.count("*").alias("held")).where(F.col("held") >= TEXTS)
+    holders = written(mentions.join(recurring, "entity"), "holders")
+    words = _terms(texts.join(holders.select("copy").distinct(), "copy", "left_semi")).distinct()
+    words = written(words, "words")
+    often = written(words.groupBy("term").count().where(F.col("count") >= TEXTS).select("term"), "often")
+    # Each of n copies counts as one nth, so terms are added up where the texts lie.
+    copies = written(texts.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    total = F.lit(texts.select("copy").distinct().count()).cast("double")
+    shares = _terms(texts.join(copies, "copy", "left"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    spread = shares.groupBy("term").agg(F.round(F.sum("share")).alias("texts")).join(often, "term", "left_semi")
+    spread = written(spread, "spread")
+    # A term in more texts than this cannot tell enough, even if it stood in every text that holds the value.
+    most = total * F.pow(F.col("held") / total, F.lit(DISCLOSURE)) * (1 + 1e-9)
+    told = F.log2(F.col("both") / F.col("held") * total / F.col("texts"))
+    revealing = (
+        words.join(spread, "term")
+        .join(holders, "copy")
+        .where(F.col("texts") <= most)
+        .groupBy("entity", "held", "term", "texts")
+        .agg(F.count("*").alias("both"))
+        .where((F.col("both") >= TEXTS) & (told > 0) & (told >= DISCLOSURE * F.log2(total / F.col("held"))))
+        .groupBy("entity")
+        .agg(F.collect_set("term").alias("terms"))
     )
-    pairs = written(pairs, "pairs")
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    spread = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
-    total = F.lit(texts.count())
-    told = F.log2(F.least(F.col("contexts") / F.col("all_contexts"), F.lit(1.0)) * total / F.col("texts"))
-    revealing = pairs.join(spread, "term").where(told >= DISCLOSURE * F.log2(total / F.col("all_contexts"))).select("entity", "term")
     return (
-        known.join(revealing, ["entity", "term"])
-        .groupBy("mark")
-        .agg(F.array_sort(F.collect_set("term")).alias("terms"))
-        .select("mark", F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
+        holders.join(revealing, "entity")
+        .groupBy("copy")
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("terms")))).alias("terms"))
+        .select("copy", F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
     )
 
 
 def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     ids = F.col(id_col).cast("long")
-    return docs.select(ids.alias("id"), F.xxhash64(ids, text).alias("mark"), text.alias("text"))
+    return docs.select(ids.alias("id"), F.xxhash64(ids, text).alias("mark"), F.xxhash64(text).alias("copy"), text.alias("text"))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,7 +153,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans = written(_pattern_spans(source), "spans")
     revealing = written(_revealing_terms(spans, source), "revealing")
     terms = (
-        source.join(revealing, "mark")
+        source.join(revealing, "copy")
         .select("mark", F.monotonically_increasing_id().alias("row"), _parts(F.col("text"), F.col("pattern")).alias("parts"))
         .select("row", "mark", F.lit(KINDS.index("term")).alias("kind"), F.posexplode("parts").alias("place", "part"))
         .select("row", "mark", "kind", "place", "part.value", F.length("part.gap").alias("size"))
@@ -192,8 +185,8 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     source = _source(docs, id_col, text_col)
     revealing = written(_revealing_terms(written(_pattern_spans(source), "spans"), source), "revealing")
     columns = docs.columns
-    mark = F.xxhash64(docs[id_col].cast("long"), F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    out = docs.join(revealing.toDF("_mark", "_pattern"), mark == F.col("_mark"), "left")
+    copy = F.xxhash64(F.coalesce(docs[text_col].cast("string"), F.lit("")))
+    out = docs.join(revealing.toDF("_copy", "_pattern"), copy == F.col("_copy"), "left")
     for kind, pattern in PATTERNS.items():
         out = out.withColumn("_parts", _parts(F.col(text_col), F.lit(pattern))).withColumn(
             text_col, F.when(F.col(text_col).isNotNull(), F.array_join(F.transform("_parts", _generalised(kind)), ""))

@@ -77,6 +77,23 @@ def test_terms_that_always_stand_by_a_value_are_found(spark):
     assert "call <term> <phone> today" in text[0]
 
 
+def test_terms_far_from_a_value_and_in_a_repeated_signature_are_found(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+
+    def some(n: int) -> str:
+        return " ".join(rng.choices(words, k=n))
+
+    # Made-up surnames: one far from its phone number, one in a signature that is the same under every text.
+    rows = [(i, f"Kowalczyk {some(12)} +48 600 100 200 {some(4)}") for i in range(40)]
+    rows += [(100 + i, f"{some(16)}\nWieczorek, Long Street, +48 600 100 400") for i in range(40)]
+    rows += [(200 + i, some(18)) for i in range(800)]
+    text = {r["doc_id"]: r["text"] for r in sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(text[i].startswith("<term> ") for i in range(40))
+    assert not any("Wieczorek" in text[100 + i] for i in range(40))
+    assert not any("<term>" in text[200 + i] for i in range(800))
+
+
 def test_terms_within_an_address_leave_no_part_of_it(spark):
     rng = random.Random(10)
     words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
