@@ -41,6 +41,16 @@ _ASIDE_NAME = re.compile(
     r"|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Within an article, a name must say as a whole that the part is not the author's text.
+_ASIDE_PART = re.compile(
+    r"(?:(?:site|page|post|entry|article|blog|user|google)[_-]+)?"
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsored|promo(?:tion)?s?|banner|cookies?|consent|gdpr|popup|modal|sidebar|widget"
+    r"|menu|nav(?:bar|igation)?|breadcrumbs?|pagination|footer|masthead|comments?|disqus|replies|respond|share|sharing|social|related"
+    r"|recommended|newsletter|subscribe|signup|login)"
+    r"(?:[_-]+(?:area|bar|block|box|buttons?|container|content|form|icons?|inner|left|links?|list|media|menu|notice|posts?|articles?|reading"
+    r"|right|section|slot|stories|thread|unit|widget|wrapper))*",
+    re.IGNORECASE,
+)
 _ASIDE_ROLE = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL)
@@ -57,6 +67,20 @@ _PRIME = (1 << 61) - 1
 _BASE = 1_000_003
 
 
+def _named_aside(name: str, named: dict[str, str], in_article: bool) -> bool:
+    """Whether an element's class or id declares it no part of the article.
+
+    Ids of sections, headings and other prose are often made from the words
+    of a heading, so within an article they say nothing.
+    """
+    if not in_article:
+        return any(_ASIDE_NAME.search(named.get(k, "")) for k in ("class", "id"))
+    names = named.get("class", "").split()
+    if name != "section" and name not in _PROSE and "section" not in names:
+        names += named.get("id", "").split()
+    return any(map(_ASIDE_PART.fullmatch, names))
+
+
 class Page:
     """A page as a list of texts and the elements around them.
 
@@ -119,7 +143,7 @@ class Page:
                 or "hidden" in named
                 or named.get("aria-hidden") == "true"
                 or named.get("role", "").lower() in _ASIDE_ROLE
-                or name not in ("html", "body", *_ARTICLE) and any(_ASIDE_NAME.search(named.get(k, "")) for k in ("class", "id"))
+                or name not in ("html", "body", *_ARTICLE) and _named_aside(name, named, self.articles > 0)
             )
         prose = name in _PROSE and self.articles > 0
         self.open.append((name, len(self.texts), len(self.prefix) - 1, aside, prose))

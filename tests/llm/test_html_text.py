@@ -57,3 +57,12 @@ def test_long_broken_pages_take_no_more_than_their_share():
     for source in ("<" * 200_000, '<a "' * 50_000, "<div>" * 20_000 + "x", "<!--" * 50_000, "<p>x" * 50_000):
         Page(source).text(set())
     assert time.process_time() - began < 20
+
+
+def test_ids_made_from_headings_delete_nothing_of_an_article():
+    page = Page(
+        "<article><h1>Title</h1><section id='related-work'><h2 id='social-impact'>Impact</h2><p>One.</p></section>"
+        "<div class='section' id='search'><h2 id='search-algorithms'>Search</h2><p id='notice'>Two.</p></div>"
+        "<div class='related-posts'>Other</div><div id='comments'>Nice</div><section class='comments'>Thanks</section></article>"
+    )
+    assert page.text(set()) == "Title Impact One. Search Two."
