@@ -9,6 +9,8 @@ their lines, where notices stand. Everything runs on built-in functions.
 
 from __future__ import annotations
 
+import pathlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ NAMES = {
     "Unlicense": "Unlicense",
 }
 
-#: Complete texts of short licences, by SPDX identifier; longer ones come from the caller.
+#: Complete texts of short licences, by SPDX identifier; longer ones come from :func:`full_texts` or the caller.
 TEXTS = {
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
@@ -64,10 +66,11 @@ ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEAL
 
 #: Lines that name a holder or only a licence's title, which differ between copies of one licence. A line that
 #: merely happens to start with the word copyright is text.
-_HEADING = r"(?m)^\W*(?:(?:copyright\W*(?:\(c\)|©|[0-9]{4}|by\b)|\(c\)|©)[^\n]*|all rights reserved\W*|(?:the )?(?:mit|isc) licen[sc]e(?: \((?:mit|isc)\))?\W*)$"
+_HEADING = r"(?m)^\W*(?:(?:copyright\W*(?:\(c\)|©|[0-9]{4}|yyyy|by\b)|\(c\)|©)[^\n]*|all rights reserved\W*|(?:the )?(?:mit|isc|bsd [23]-clause(?: \Wnew\W or \Wrevised\W| \Wsimplified\W)?|bsd zero clause) licen[sc]e(?: \((?:mit|isc)\))?\W*)$"
 
 #: Equivalent spellings in canonical form (lower-case words with single spaces), applied in order.
 SPELLINGS = (
+    (r"\bhttps\b", "http"),
     (r"\blicence(d?)\b", "license$1"),
     (r"\b(?:the|v|version)\b ?| (?:international|unported)\b", ""),
     (r"^(?:this|all) (?:article|code|content|document|file|page|program|project|software|text|work)s? (?:is|are) ", ""),
@@ -100,6 +103,13 @@ def canonical(text: Column) -> Column:
     return F.trim(form)
 
 
+def full_texts(spark: SparkSession) -> DataFrame:
+    """``licence`` and ``text`` of the complete licence texts in ``licence_texts``; a name's part after ~ tells variants apart."""
+    files = sorted((pathlib.Path(__file__).parent / "licence_texts").glob("*.txt"))
+    rows = [(path.stem.partition("~")[0], path.read_text("utf-8")) for path in files]
+    return spark.createDataFrame(rows, "licence string, text string")
+
+
 def known_licences(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
     """``digest`` and ``licence`` of the built-in notices and texts, and of ``texts`` (licence, text).
 

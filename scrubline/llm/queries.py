@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.ball_tree import highest_products
 from scrubline.llm.html_text import main_text
-from scrubline.llm.licences import known_licences, licence_matches
+from scrubline.llm.licences import full_texts, known_licences, licence_matches
 from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
 from scrubline.llm.packing import pack_documents
@@ -97,7 +97,7 @@ def highest_scoring_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence texts and notices in the documents, by line."""
-    return licence_matches(table(spark, base_dir, "documents"), known_licences(spark))
+    return licence_matches(table(spark, base_dir, "documents"), known_licences(spark, full_texts(spark)))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from scrubline.llm.licences import NAMES, TEXTS, known_licences, licence_matches
+from scrubline.llm.licences import NAMES, TEXTS, full_texts, known_licences, licence_matches
+from scrubline.llm.queries import licensed_documents
 
 
 def test_whole_texts_and_lines(spark):
@@ -37,3 +38,13 @@ def test_known_texts_stay_apart_and_can_be_added(spark):
     assert [r["licence"] for r in licence_matches(docs, known_licences(spark, own)).collect()] == ["House-1"]
     with pytest.raises(Exception, match="House-2"):
         known_licences(spark, spark.createDataFrame([("House-2", "Read this.")], "licence string, text string")).collect()
+
+
+def test_documents_that_are_a_whole_licence_are_found(spark, tmp_path):
+    texts = {(r["licence"], r["text"]) for r in full_texts(spark).collect()}
+    assert {"0BSD", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} == {k for k, _ in texts}
+    # Each text with other line ends, and with a holder that is made up for the test.
+    rows = [(i, k, "Copyright (c) 2020 Some Holder\n\n" + t.replace("[yyyy] [name of copyright owner]", "2020 Some Holder").replace("\n", "\r\n")) for i, (k, t) in enumerate(sorted(texts))]
+    spark.createDataFrame(rows, "doc_id long, licence string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {(r["doc_id"], r["licence"]) for r in licensed_documents(spark, str(tmp_path)).where("line = 0").collect()}
+    assert found == {(i, k) for i, k, _ in rows}
