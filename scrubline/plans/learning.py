@@ -80,10 +80,15 @@ def predict_categories(fitted, rows: DataFrame) -> DataFrame:
 
 
 def category_from_name(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Canonical category predicted from the name for products without a recognised one."""
+    """Canonical category predicted from the name for products without a recognised one.
+
+    Without a single recognised category there is nothing to learn from, and no row.
+    """
     labelled, unlabelled = labelled_products(Tables(spark, base_dir).products)
     # The optimiser passes over the training rows many times: read them once.
     labelled = materialize(labelled, f"{job_folder(spark, 'category_from_name', base_dir)}/labelled")
+    if labelled.isEmpty():
+        return spark.createDataFrame([], "product_id bigint, predicted_category string, confidence double")
     return predict_categories(fit_category_model(labelled), unlabelled)
 
 

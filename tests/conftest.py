@@ -55,6 +55,14 @@ def fresh_dir(small_dir, tmp_path_factory) -> str:
     return _copy_tables(small_dir, tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture
+def own_dir(small_dir, tmp_path) -> str:
+    """A copy of the smallest tables that one test may change."""
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    return _copy_tables(small_dir, folder)
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

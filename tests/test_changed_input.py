@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import shutil
 from decimal import Decimal
 
 import duckdb
@@ -18,13 +17,12 @@ from scrubline.sources.schemas import CUSTOMERS
 from scrubline.sources.storage import latest_version, materialize
 
 
-def test_halving_the_lines_changes_every_stored_result(spark, small_dir, tmp_path):
-    base = shutil.copytree(small_dir, tmp_path / "tables", copy_function=shutil.copyfile)
-    lines = str(base / "order_items.parquet")
+def test_halving_the_lines_changes_every_stored_result(spark, small_dir, own_dir):
+    lines = f"{own_dir}/order_items.parquet"
 
     def results():
-        returns = order_items.append_returns(spark, str(base)).count()
-        snapshot = {r["table_name"]: r["row_count"] for r in pipeline.write_clean_snapshot(spark, str(base)).collect()}
+        returns = order_items.append_returns(spark, own_dir).count()
+        snapshot = {r["table_name"]: r["row_count"] for r in pipeline.write_clean_snapshot(spark, own_dir).collect()}
         return returns, snapshot["order_items"]
 
     before = results()
@@ -115,13 +113,20 @@ def test_every_pair_of_a_block_is_compared(spark):
     assert {tuple(r) for r in learning.candidate_pairs(keys).collect()} == {(1, 2), (1, 3), (2, 3)}
 
 
-def test_every_product_has_a_price_score_however_many_brands(spark, small_dir, tmp_path):
-    base = shutil.copytree(small_dir, tmp_path / "tables", copy_function=shutil.copyfile)
+def test_every_product_has_a_price_score_however_many_brands(spark, small_dir, own_dir):
     duckdb.sql(
         f"""COPY (SELECT p.* REPLACE (p.product_id + 1000000 * r AS product_id, 'brand ' || p.product_id || '-' || r AS brand)
-        FROM '{small_dir}/products.parquet' p, range(50) t(r)) TO '{base}/products.parquet' (FORMAT parquet)"""
+        FROM '{small_dir}/products.parquet' p, range(50) t(r)) TO '{own_dir}/products.parquet' (FORMAT parquet)"""
     )
-    found = learning.price_anomaly_scores(spark, str(base))
-    assert found.count() == spark.read.parquet(f"{base}/products.parquet").count() >= 6000
+    found = learning.price_anomaly_scores(spark, own_dir)
+    assert found.count() == spark.read.parquet(f"{own_dir}/products.parquet").count() >= 6000
     assert found.where("unit_price <= 0 and not is_anomaly").count() == 0
     assert found.where("unit_price is null and anomaly_score is not null").count() == 0
+
+
+def test_without_a_known_category_nothing_is_predicted(spark, small_dir, own_dir):
+    stored = f"{own_dir}/products.parquet"
+    duckdb.sql(f"COPY (SELECT * REPLACE ('Zabawki' AS category) FROM '{small_dir}/products.parquet') TO '{stored}' (FORMAT parquet)")
+    found = learning.category_from_name(spark, own_dir)
+    assert found.dtypes == [("product_id", "bigint"), ("predicted_category", "string"), ("confidence", "double")]
+    assert found.count() == 0
