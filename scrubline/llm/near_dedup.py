@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.components import connected
 from scrubline.llm.shingles import mix64, shingle_sets
-from scrubline.llm.storage import ship_code, written
+from scrubline.llm.storage import free_name, ship_code, written
 
 BANDS = 20
 ROWS = 5
@@ -225,10 +225,10 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     without an id all stay.
     """
     found = written(near_duplicates(docs, id_col, text_col, **options), "components")
-    own_id = F.col(id_col).cast("long")
-    dropped = found.where(~F.col("kept")).select(F.col(id_col).alias("_id")).distinct()
-    kept = docs.join(dropped, own_id == F.col("_id"), "left_anti")
-    repeated = found.where("kept").groupBy(F.col(id_col).alias("_id")).count().where("count > 1").select("_id")
+    own_id, gone, place = F.col(id_col).cast("long"), free_name(docs, "_id"), free_name(docs, "_place")
+    dropped = found.where(~F.col("kept")).select(F.col(id_col).alias(gone)).distinct()
+    kept = docs.join(dropped, own_id == F.col(gone), "left_anti")
+    repeated = found.where("kept").groupBy(F.col(id_col).alias(gone)).count().where("count > 1").select(gone)
     one = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col), text_col)
-    first = kept.join(repeated, own_id == F.col("_id"), "left_semi").withColumn("_place", F.row_number().over(one))
-    return kept.join(repeated, own_id == F.col("_id"), "left_anti").unionByName(first.where("_place = 1").drop("_place"))
+    first = kept.join(repeated, own_id == F.col(gone), "left_semi").withColumn(place, F.row_number().over(one))
+    return kept.join(repeated, own_id == F.col(gone), "left_anti").unionByName(first.where(F.col(place) == 1).drop(place))

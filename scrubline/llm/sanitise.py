@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubline.llm.storage import written
+from scrubline.llm.storage import free_name, written
 
 #: Patterns by kind. Possessive repeats and look-behinds keep them linear on any text; they match what
 #: the plain patterns without them match, leftmost and without overlaps.
@@ -185,16 +185,17 @@ def sanitised(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     source = _source(docs, id_col, text_col)
     revealing = written(_revealing_terms(written(_pattern_spans(source), "spans"), source), "revealing")
     columns = docs.columns
+    own, pattern_col, parts = (free_name(docs, name) for name in ("_copy", "_pattern", "_parts"))
     copy = F.xxhash64(F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    out = docs.join(revealing.toDF("_copy", "_pattern"), copy == F.col("_copy"), "left")
+    out = docs.join(revealing.toDF(own, pattern_col), copy == F.col(own), "left")
     for kind, pattern in PATTERNS.items():
-        out = out.withColumn("_parts", _parts(F.col(text_col), F.lit(pattern))).withColumn(
-            text_col, F.when(F.col(text_col).isNotNull(), F.array_join(F.transform("_parts", _generalised(kind)), ""))
+        out = out.withColumn(parts, _parts(F.col(text_col), F.lit(pattern))).withColumn(
+            text_col, F.when(F.col(text_col).isNotNull(), F.array_join(F.transform(parts, _generalised(kind)), ""))
         )
     # Terms go last and only between the values: a term within an address would hide the address from its pattern.
     without_terms = F.transform(
         _parts(F.col(text_col), F.lit(f"<(?:{'|'.join(PATTERNS)})>")),
-        lambda part: F.concat(F.regexp_replace(part["gap"], F.col("_pattern"), "<term>"), F.coalesce(part["value"], F.lit(""))),
+        lambda part: F.concat(F.regexp_replace(part["gap"], F.col(pattern_col), "<term>"), F.coalesce(part["value"], F.lit(""))),
     )
-    out = out.withColumn(text_col, F.when(F.col("_pattern").isNull(), F.col(text_col)).otherwise(F.array_join(without_terms, "")))
+    out = out.withColumn(text_col, F.when(F.col(pattern_col).isNull(), F.col(text_col)).otherwise(F.array_join(without_terms, "")))
     return out.select(*columns)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from scrubline.llm.near_dedup import without_near_duplicates
+from scrubline.llm.quality import keep_good
+from scrubline.llm.sanitise import sanitised
 
 
 def test_documents_that_share_four_fifths_are_near_duplicates(spark):
@@ -11,3 +14,14 @@ def test_documents_that_share_four_fifths_are_near_duplicates(spark):
     texts = [words, words[:94] + [f"x{i}" for i in range(10)], [f"y{i}" for i in range(15)] + words[15:]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
+def test_columns_of_any_name_come_through(spark):
+    # Made-up documents with the columns of a document store and others named like a program's own.
+    extra = ["_id", "_mark", "_copy", "_parts", "_pattern", "_place", "id", "mark"]
+    rows = [(i, f"plain words about subject {i} and mail a{i}@example.org", "en", *range(len(extra))) for i in range(4)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string, " + ", ".join(f"{c} int" for c in extra))
+    trusted = docs.select("doc_id")
+    for kept in (keep_good(docs, trusted), without_near_duplicates(docs), sanitised(docs)):
+        assert kept.columns == docs.columns
+        assert {r["doc_id"]: r["_mark"] for r in kept.collect()} == dict.fromkeys(range(4), 1)

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from scrubline.llm.packing import configure, pack_documents, plan_large, plan_small
+from scrubline.llm.tokens import token_ids
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(FILE), reason="TOKENIZER_DIR names no vocabulary")
@@ -57,6 +58,17 @@ def test_documents_come_back_from_their_sequences(spark):
     assert pack_documents(twice, vocabulary).count() == 4
 
 
+@needs_vocabulary
+def test_white_space_of_any_length_is_encoded():
+    with open(FILE, encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokenizer = Tokenizer.from_file(FILE)
+    for run in (" ", "\n", " \n\u3000"):
+        for text in (f"a{run * 10_000}b", f"a {run * 10_000}", f"{run * 10_000}<|endoftext|>{run * 9_000} c"):
+            assert token_ids(vocabulary, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(token_ids(vocabulary, f"a{run * 2_000_000}b")) > 10_000
+
+
 def lengths_of(rng: random.Random, n: int, kind: str) -> dict[int, int]:
     out: dict = defaultdict(int)
     for _ in range(n):
