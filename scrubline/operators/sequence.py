@@ -1,64 +1,45 @@
 """Dense, gap-free sequence numbers without a single-partition window.
 
 A global ``row_number()`` funnels every row through one task. Instead, rows
-are cut into key-range buckets whose bounds come from an approximate
-quantile sketch (one number per bucket, the only thing that reaches the
-driver), numbered inside each bucket in parallel, and shifted by the running
-total of the bucket sizes. The bucket-size table has one row per bucket, so
-its broadcast is bounded by the bucket count, not by the data.
+are range-partitioned and sorted in place, so that a row's number is its
+place in its own partition plus the sizes of the partitions before it. The
+sorted rows are written once: their places are then facts that a lost
+executor cannot change. Only partition sizes, one number per partition, are
+added up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrubline.sources.storage import job_folder, materialize
 
-#: Rows that one bucket holds on average.
-BUCKET_ROWS = 500_000
+#: ``monotonically_increasing_id`` keeps the row's place in its lower bits and the partition above them.
+PLACE_BITS = 33
 
 
-def _bucket_of(order_key: Column, bounds: list[float]) -> Column:
-    """Index of the key-range bucket holding ``order_key`` (bounds ascending)."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    # Number of bounds strictly below the key: a bucket index in [0, len(bounds)];
-    # NULL keys sort last, so they take the last bucket.
-    below = F.size(F.filter(arr, lambda b: b < order_key.cast("double")))
-    return F.when(order_key.isNull(), F.lit(len(bounds))).otherwise(below)
-
-
-def assign_sequence_ids(
-    df: DataFrame, order_col: str, id_col: str, start: int = 1, buckets: int | None = None
-) -> DataFrame:
+def assign_sequence_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering rows start, start+1, ... in ascending ``order_col``.
 
     Ties on ``order_col`` are broken by every other column, so the numbering
-    is repeatable; NULL keys come last.
+    is repeatable and a value that many rows share is spread over partitions;
+    NULL keys come last. ``partitions`` defaults to the session's setting.
     """
-    n_buckets = buckets or -(-df.count() // BUCKET_ROWS) or 1
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = df.approxQuantile(order_col, probs, 0.001)
-        bounds = sorted(set(b for b in bounds if b is not None))
-    else:
-        bounds = []
     ordering = [F.col(order_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in df.columns if c != order_col]
-    with_bucket = df.withColumn("_bucket", _bucket_of(F.col(order_col), bounds))
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select(F.col("_bucket").alias("_b"), "_offset")
-    numbered = with_bucket.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*ordering)))
-    joined = numbered.join(F.broadcast(offsets), numbered["_bucket"] == offsets["_b"], "inner")
-    first = F.lit(int(start)).cast("long")
-    return joined.withColumn(id_col, (first + F.col("_offset") + F.col("_rn") - F.lit(1)).cast("long")).drop(
-        "_bucket", "_b", "_offset", "_rn"
+    ranged = df.repartitionByRange(partitions, *ordering) if partitions else df.repartitionByRange(*ordering)
+    placed = ranged.sortWithinPartitions(*ordering).withColumn("_at", F.monotonically_increasing_id())
+    placed = materialize(placed, job_folder(df.sparkSession, "rows_in_order"))
+    part = F.shiftright("_at", PLACE_BITS)
+    before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (
+        placed.groupBy(part.alias("_part"))
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
     )
+    place = F.col("_at").bitwiseAND((1 << PLACE_BITS) - 1)
+    numbered = placed.join(offsets, part == F.col("_part")).withColumn(id_col, F.lit(int(start)).cast("long") + F.col("_before") + place)
+    return numbered.drop("_at", "_part", "_before")
 
 
 def split_returns(

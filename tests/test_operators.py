@@ -75,7 +75,7 @@ def test_dense_ids_follow_key_order(spark):
     rng = random.Random(3)
     keys = rng.sample(range(1, 10**9), 3000) + [None]
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, payload int")
-    out = assign_sequence_ids(df, "k", "seq", start=101, buckets=16).collect()
+    out = assign_sequence_ids(df, "k", "seq", start=101, partitions=16).collect()
     ordered = sorted(out, key=lambda r: (r["k"] is None, r["k"] or 0))
     assert [r["seq"] for r in ordered] == list(range(101, 101 + len(keys)))
 
