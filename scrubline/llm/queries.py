@@ -15,6 +15,7 @@ from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
 from scrubline.llm.packing import pack_documents
 from scrubline.llm.quality import score
+from scrubline.llm.resampling import resample
 from scrubline.llm.rotated_codes import nearest_neighbours
 from scrubline.llm.sanitise import KINDS, PATTERNS, personal_data
 from scrubline.llm.storage import scratch_path
@@ -103,3 +104,8 @@ def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every page."""
     return main_text(table(spark, base_dir, "pages"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Importance of every document for texts like the benchmark's, and the rank of the twentieth that is drawn."""
+    return resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
