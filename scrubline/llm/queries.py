@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.ball_tree import highest_products
 from scrubline.llm.html_text import main_text
+from scrubline.llm.lexical_search import best_documents
 from scrubline.llm.licences import full_texts, known_licences, licence_matches
 from scrubline.llm.mixing import fair_mix
 from scrubline.llm.near_dedup import near_duplicates
 from scrubline.llm.packing import pack_documents
+from scrubline.llm.pieces import decode_documents, encode_documents
 from scrubline.llm.quality import score
 from scrubline.llm.resampling import resample
 from scrubline.llm.rotated_codes import nearest_neighbours
@@ -109,3 +111,23 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importance of every document for texts like the benchmark's, and the rank of the twentieth that is drawn."""
     return resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def best_documents_per_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty documents that answer each benchmark item best by its terms."""
+    return best_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """Content of a SentencePiece model; by default the byte-fallback vocabulary in the folder TOKENIZER_DIR."""
+    return pathlib.Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+
+
+def documents_in_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and the digest of the text that they decode to."""
+    model = piece_model()
+    decoded = decode_documents(encode_documents(table(spark, base_dir, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from scrubline.llm.shingles import groups, separated
+from scrubline.llm.shingles import groups, mix64, separated, span_hashes
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 _INSIDE = np.zeros(256, dtype=bool)
+_VALUES = mix64(np.arange(256, dtype=np.uint64))
 _INSIDE[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
@@ -30,6 +31,10 @@ class Terms:
     ends: np.ndarray
     owner: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every term."""
+        return span_hashes(self.data, self.starts, self.ends, _VALUES)
+
 
 def terms_of(column: pa.Array) -> Iterator[Terms]:
     """Terms of the texts in ``column``, some texts at a time; a null text has none."""
