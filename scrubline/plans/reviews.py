@@ -20,17 +20,12 @@ from scrubline.operators.repair import blank_to_null
 from scrubline.plans import retail
 from scrubline.plans.customers import alias_pairs, email_survivor_map, merge_by_email, survivor_order
 from scrubline.plans.order_items import latest_lines, numbered_returns, returns_of, sold_lines
-from scrubline.plans.orders import clean_order_tables
 from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import ORDER_BILLS
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables, read_table
 
 
-#: Start of the newest load of orders.
-LOAD_START = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
-
-
 def line_amount(quantity: Column, price: Column, discount: Column) -> Column:
     """quantity x price less the discount in percent, exact to four places."""
     cents = quantity.cast("decimal(12,0)") * price * (F.lit(100) - discount).cast("decimal(6,0)")
@@ -222,24 +217,35 @@ def double_submit_review(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def unified_orders(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
-    """Each person's orders under one customer id, an order submitted twice in one day once.
+def merged_people(customers: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Id maps of the two customer merges, by email and then by alias, among customers with an email.
 
-    Customers without an email never merge. Writes the customers left after
-    both merges and the removed orders with the order kept instead.
+    Writes the customers left after both merges.
     """
-    t = Tables(spark, base_dir)
     email = F.nullif(normal_form("email"), F.lit(""))
-    rows = t.customers.withColumn("_email", email)
-    named = keep_first(rows.where("_email is not null"), ["_email"], survivor_order(t.customers))
+    rows = customers.withColumn("_email", email)
+    named = keep_first(rows.where("_email is not null"), ["_email"], survivor_order(customers))
     left = materialize(named.unionByName(rows.where("_email is null")), f"{folder}/merged_by_email")
-    survivors = email_survivor_map(t.customers, email)
+    survivors = materialize(email_survivor_map(customers, email), f"{folder}/survivors")
     aliases = materialize(alias_pairs(left, F.col("_email")), f"{folder}/aliases")
     materialize(delete_by_keys(left.drop("_email"), "customer_id", aliases, "alias_customer_id"), f"{folder}/customers")
+    return survivors, aliases
 
-    orders = latest_versions(t.shop_orders, "order_id")
-    orders = remap_foreign_key(orders, "customer_id", survivors, "old_customer_id", "new_customer_id")
-    orders = remap_foreign_key(orders, "customer_id", aliases, "alias_customer_id", "original_customer_id")
+
+def orders_of_people(orders: DataFrame, survivors: DataFrame, aliases: DataFrame, column: str = "customer_id") -> DataFrame:
+    """``orders`` with the customer id in ``column`` replaced by the one that is left after both merges."""
+    orders = remap_foreign_key(orders, column, survivors, "old_customer_id", "new_customer_id")
+    return remap_foreign_key(orders, column, aliases, "alias_customer_id", "original_customer_id")
+
+
+def unified_orders(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """Each person's orders under one customer id, an order submitted twice in one day once.
+
+    Customers without an email never merge. Writes the customers left after
+    both merges and the removed orders with the order kept instead.
+    """
+    t = Tables(spark, base_dir)
+    orders = orders_of_people(latest_versions(t.shop_orders, "order_id"), *merged_people(t.customers, folder))
     orders = orders.select(
         *("order_id", "customer_id", parse_store_day("order_date").alias("order_day"), "order_status"),
         blank_to_null("payment_method").alias("payment_method"),
@@ -258,46 +264,28 @@ def unified_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return unified_orders(spark, base_dir, job_folder(spark, "unified_order_history", base_dir))
 
 
-def analysis_ready_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sold lines with day, customer, channel, category, brand and net amount; written as a table."""
-    t = Tables(spark, base_dir)
-    folder = job_folder(spark, "analysis_ready_sales", base_dir)
-    orders = unified_orders(spark, base_dir, folder).select("order_id", "order_day", "customer_id", "marketing_channel")
-    one_each = keep_first(t.products, ["product_id"], column_order(t.products))
-    products = clean_product_table(one_each).select(F.col("product_id").alias("_id"), "category", "brand")
-    lines = sold_lines(latest_lines(t.order_items), t.products)
+def sales_rows(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Sold lines of ``orders`` with day, customer, channel, category, brand and net amount.
+
+    ``lines`` and ``orders`` hold one row per id; returned lines are left out.
+    """
+    one_each = keep_first(products, ["product_id"], column_order(products))
+    known = clean_product_table(one_each).select(F.col("product_id").alias("_id"), "category", "brand")
     amount = line_amount(F.col("quantity"), F.col("unit_price_at_order"), F.col("discount_pct"))
-    sales = lines.join(orders, "order_id").join(products, F.col("product_id") == F.col("_id"), "left")
-    return materialize(
-        sales.select(
-            *("order_item_id", "order_id", "order_day", "customer_id", "marketing_channel", "product_id", "category", "brand", "quantity"),
-            amount.alias("net_amount"),
-        ),
-        f"{folder}/sales",
+    orders = orders.select("order_id", "order_day", "customer_id", "marketing_channel")
+    sales = sold_lines(lines, products).join(orders, "order_id").join(known, F.col("product_id") == F.col("_id"), "left")
+    return sales.select(
+        *("order_item_id", "order_id", "order_day", "customer_id", "marketing_channel", "product_id", "category", "brand", "quantity"),
+        amount.alias("net_amount"),
     )
 
 
-def clean_order_changes(spark: SparkSession, base_dir: str, load_start: dt.datetime = LOAD_START) -> DataFrame:
-    """Cleaned orders that the load from ``load_start`` on added, changed or removed.
-
-    The changes are applied to the cleaned orders as they were before the
-    load, and the result is written as their new version.
-    """
-    folder = job_folder(spark, "clean_order_changes", base_dir, load_start)
-    loaded = Tables(spark, base_dir).shop_orders
-    earlier = loaded.where(F.coalesce(F.col("ingested_at") < F.lit(load_start), F.lit(True)))
-    before = materialize(clean_order_tables(earlier)[0], f"{folder}/before")
-    after = clean_order_tables(loaded)[0]
-    columns = before.columns
-    old = before.select(F.col("order_id").alias("_id"), F.struct(*columns).alias("old"))
-    new = after.select("order_id", F.struct(*columns).alias("new"))
-    both = new.join(old, F.col("order_id") == F.col("_id"), "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    changes = both.select(change.alias("change"), F.coalesce("new", "old").alias("row"))
-    changes = materialize(changes.select("row.order_id", "change", *[f"row.{c}" for c in columns if c != "order_id"]), f"{folder}/changes")
-    current = delete_by_keys(before, "order_id", changes).unionByName(changes.where("change <> 'removed'").drop("change"))
-    materialize(current, f"{folder}/orders")
-    return changes
+def analysis_ready_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold lines ready for analysis, see :func:`sales_rows`; written as a table."""
+    t = Tables(spark, base_dir)
+    folder = job_folder(spark, "analysis_ready_sales", base_dir)
+    sales = sales_rows(latest_lines(t.order_items), unified_orders(spark, base_dir, folder), t.products)
+    return materialize(sales, f"{folder}/sales")
 
 
 def customer_merge_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.sources.schemas import RAW_TABLES
@@ -63,6 +64,17 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def files_mark(rows: DataFrame) -> str:
+    """A mark of rows read from files that changes when their files do.
+
+    Only what filters need is read. Marks add up: files that come later leave
+    the mark of earlier rows as it is.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    rows, total = rows.select(file.cast("decimal(38,0)").alias("file")).agg(F.count("file"), F.sum("file")).first()
+    return f"{rows}:{total or 0}"
+
+
 class Tables:
     """Lazy accessor for the raw tables under one folder: ``Tables(spark, d).customers``."""
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from scrubline.plans import customers, orders, profiling, reviews
 from scrubline.sources.schemas import CUSTOMERS, ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
-from scrubline.sources.storage import job_folder, latest_version
 
 
 def at(day: int, second: int = 0) -> dt.datetime:
@@ -86,18 +85,6 @@ def test_channel_rates_add_up(spark, small_dir):
         assert round(sum(r["orders"] * r[rate] for r in rows)) == job(spark, small_dir).count()
 
 
-def test_changes_of_a_load_lead_from_the_old_orders_to_the_new(spark, shop, small_dir):
-    found = {(r["order_id"], r["change"]) for r in reviews.clean_order_changes(spark, shop, at(1, 5)).collect()}
-    # Of the orders that arrive later, 17 repeats 16 (no date twice) and 18 repeats 13.
-    assert found == {(11, "added"), (12, "added"), (16, "added")}
-    changes = reviews.clean_order_changes(spark, small_dir)
-    assert {r["change"] for r in changes.select("change").distinct().collect()} <= {"added", "changed", "removed"}
-    folder = job_folder(spark, "clean_order_changes", small_dir, reviews.LOAD_START)
-    applied = spark.read.parquet(latest_version(spark, f"{folder}/orders"))
-    clean = orders.clean_orders(spark, small_dir)
-    assert applied.exceptAll(clean).count() == clean.exceptAll(applied).count() == 0
-
-
 def test_every_merged_customer_is_in_the_trail(spark, shop, small_dir):
     found = {tuple(r) for r in reviews.customer_merge_audit_trail(spark, shop).collect()}
     assert found == {(2, "email", 1, 1), (3, "alias", 1, 1)}
