@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubline.sources.storage import job_folder, materialize
+from scrubline.sources.storage import job_folder, work_copy
 
 #: ``monotonically_increasing_id`` keeps the row's place in its lower bits and the partition above them.
 PLACE_BITS = 33
@@ -29,7 +29,7 @@ def assign_sequence_ids(df: DataFrame, order_col: str, id_col: str, start: int =
     ordering = [F.col(order_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in df.columns if c != order_col]
     ranged = df.repartitionByRange(partitions, *ordering) if partitions else df.repartitionByRange(*ordering)
     placed = ranged.sortWithinPartitions(*ordering).withColumn("_at", F.monotonically_increasing_id())
-    placed = materialize(placed, job_folder(df.sparkSession, "rows_in_order"))
+    placed = work_copy(placed, job_folder(df.sparkSession, "rows_in_order"))
     part = F.shiftright("_at", PLACE_BITS)
     before = F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = (

@@ -26,7 +26,7 @@ from scrubline.plans.orders import CLEAN_ORDER_COLUMNS
 from scrubline.plans.reviews import merged_people, orders_of_people, sales_rows
 from scrubline.sources.ranges import SPAN, RangedTables
 from scrubline.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
-from scrubline.sources.storage import job_folder, latest_version, materialize, new_version, publish_version
+from scrubline.sources.storage import job_folder, latest_version, materialize, new_version, publish_version, work_copy
 from scrubline.sources.tables import Tables, files_mark
 
 #: Start of the newest load of orders and lines.
@@ -49,17 +49,17 @@ def changed_orders(stored: DataFrame, load: DataFrame, with_twins: Callable[[Dat
     the lowest id is ``kept``; an order with NULL there is always kept. An
     order that the load does not name changes when its twin comes or goes.
     """
-    fresh = materialize(with_twins(_changed_versions(stored, load, "order_id")), f"{work}/new_orders")
+    fresh = work_copy(with_twins(_changed_versions(stored, load, "order_id")), f"{work}/new_orders")
     earlier = stored.join(fresh.select("order_id"), "order_id", "left_semi")
     groups = fresh.select("twins").unionByName(earlier.select("twins")).where("twins is not null").distinct()
     others = delete_by_keys(stored, "order_id", fresh).join(groups, "twins", "left_semi").select(*stored.columns)
-    members = materialize(fresh.withColumn("kept", F.lit(None).cast("boolean")).unionByName(others), f"{work}/twins")
+    members = work_copy(fresh.withColumn("kept", F.lit(None).cast("boolean")).unionByName(others), f"{work}/twins")
     lowest = members.where("twins is not null").groupBy(*splittable("twins")).agg(F.min("order_id").alias("_lowest"))
     lowest = lowest.select(F.col("twins").alias("_twins"), "_lowest")
     judged = members.join(lowest, F.col("twins") == F.col("_twins"), "left").drop("_twins")
     now = F.col("twins").isNull() | (F.col("order_id") == F.col("_lowest"))
     judged = judged.where(~F.col("kept").eqNullSafe(now)).withColumn("kept", now).drop("_lowest")
-    return materialize(judged, f"{work}/changed_orders")
+    return work_copy(judged, f"{work}/changed_orders")
 
 
 class CleanOrders:
@@ -128,10 +128,10 @@ class SalesTable:
         work = f"{self.folder}/work"
         stored_orders, stored_lines = self.tables.read("orders", self.orders), self.tables.read("lines", ORDER_ITEMS)
         changed = changed_orders(stored_orders, orders, self._with_twins, work)
-        versions = materialize(_changed_versions(stored_lines, lines, "order_item_id"), f"{work}/new_lines")
+        versions = work_copy(_changed_versions(stored_lines, lines, "order_item_id"), f"{work}/new_lines")
         others = delete_by_keys(stored_lines, "order_item_id", versions)
         touched = others.join(changed.select("order_id"), "order_id", "left_semi").select(*versions.columns)
-        touched = materialize(versions.unionByName(touched), f"{work}/touched_lines")
+        touched = work_copy(versions.unionByName(touched), f"{work}/touched_lines")
 
         now = delete_by_keys(stored_orders, "order_id", changed).unionByName(changed)
         after = sales_rows(touched, self._of_people(now), self.products)

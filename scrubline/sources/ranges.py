@@ -80,7 +80,7 @@ class RangedTables:
     def commit(self, load: str) -> None:
         """Make everything replaced since the last commit visible under the name of the load."""
         sequence = (self.commits().agg(F.max("sequence")).first()[0] or 0) + 1
-        rows = self.spark.createDataFrame([(None, None)], "table_name string, range long")
+        rows = self.spark.range(1).select(F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("long").alias("range"))
         for staged in self.staged:
             rows = rows.unionByName(staged)
         rows = rows.select(F.lit(sequence).cast("long").alias("sequence"), F.lit(load).alias("load"), F.lit(self.run).alias("run"), "table_name", "range")

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -61,9 +62,6 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | None =
         return None
 
 
-_VERSIONS = "version string, written_at bigint"
-
-
 def new_version(path: str) -> str:
     """A folder under ``path`` that no other run writes to."""
     return f"{path}/{uuid.uuid4().hex}"
@@ -71,8 +69,8 @@ def new_version(path: str) -> str:
 
 def publish_version(spark: SparkSession, path: str, version: str) -> None:
     """Make ``version`` the one that :func:`latest_version` finds under ``path``."""
-    row = spark.createDataFrame([(version, time.time_ns())], _VERSIONS)
-    row.coalesce(1).write.mode("append").parquet(f"{path}/_versions")
+    row = spark.range(1, numPartitions=1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("written_at"))
+    row.write.mode("append").parquet(f"{path}/_versions")
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
@@ -81,6 +79,13 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return None if versions is None else versions.selectExpr("max_by(version, written_at)").first()[0]
 
 
+def work_copy(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``path`` and read it back: a step of a job that nobody looks up later."""
+    version = new_version(path)
+    df.write.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new version under ``path`` and read it back, cutting its lineage.
 
@@ -96,4 +101,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet table at ``path``, or an empty one when nothing was written yet."""
     df = read_if_present(spark, path, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+    if df is not None:
+        return df
+    # A filter that is never true lets the optimiser drop all joins with the empty table.
+    return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
