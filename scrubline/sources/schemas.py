@@ -7,6 +7,7 @@ so a drifting export is caught by ``scrubline.sources.tables.validate``.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -92,6 +93,13 @@ ORDER_BILLS = _schema(
     ("total_amount", MONEY),
 )
 
+ORDER_SUBMISSIONS = _schema(
+    ("order_id", LongType()),
+    ("customer_id", LongType()),
+    ("submitted_at", TimestampType()),
+    ("basket", ArrayType(_schema(("product_id", LongType()), ("quantity", IntegerType())))),
+)
+
 CITY_VARIANTS = _schema(
     ("entry_no", IntegerType()),
     ("variant", StringType()),
@@ -110,7 +118,7 @@ RAW_TABLES: dict[str, StructType] = {
 }
 
 # Tables of other systems that some reviews compare with.
-OTHER_TABLES: dict[str, StructType] = {"order_bills": ORDER_BILLS}
+OTHER_TABLES: dict[str, StructType] = {"order_bills": ORDER_BILLS, "order_submissions": ORDER_SUBMISSIONS}
 
 # The five store tables that the cleaning pipeline repairs.
 STORE_TABLES = ("customers", "shop_orders", "order_items", "products", "inventory")

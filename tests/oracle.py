@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("customers", "shop_orders", "order_items", "products", "inventory", "prior_returns", "city_variants", "order_bills")
+TABLES = ("customers", "shop_orders", "order_items", "products", "inventory", "prior_returns", "city_variants", "order_bills", "order_submissions")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from scrubline.plans import customers, inventory, order_items, orders, products, profiling, reviews
+from scrubline.plans import customers, inventory, order_items, orders, products, profiling, reviews, submissions
 from scrubline.streaming import jobs as streams
 
 CASES = [
@@ -88,6 +88,7 @@ CASES = [
     (reviews.quantity_and_launch_extremes, reviews.QUANTITY_AND_LAUNCH_EXTREMES_SQL),
     (reviews.returns_ledger, reviews.RETURNS_LEDGER_SQL),
     (reviews.order_total_consistency, reviews.ORDER_TOTAL_CONSISTENCY_SQL),
+    (submissions.remove_repeated_submissions, submissions.REMOVE_REPEATED_SUBMISSIONS_SQL),
     (streams.stream_order_upsert, orders.LATEST_ORDER_VERSIONS_SQL),
     (streams.stream_line_dedup, streams.STREAM_LINE_DEDUP_SQL),
     (streams.stream_returns_capture, streams.STREAM_RETURNS_CAPTURE_SQL),

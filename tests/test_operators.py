@@ -8,8 +8,10 @@ import random
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from scrubline.operators import bursts
 from scrubline.operators.audit import Rule, audit_rows, count_rules
 from scrubline.operators.dedupe import group_min_losers, keep_first, latest_versions, survivor_map
 from scrubline.operators.graph import connected_components
@@ -80,6 +82,20 @@ def test_dense_ids_follow_key_order(spark):
     assert [r["seq"] for r in ordered] == list(range(101, 101 + len(keys)))
 
 
+@pytest.mark.parametrize("slice_seconds", [3600, 7])
+def test_bursts_hold_across_slices(spark, monkeypatch, slice_seconds):
+    monkeypatch.setattr(bursts, "SLICE", slice_seconds)
+    rng = random.Random(8)
+    rows = [(rng.choice([1, 1, 1, 2, None]), rng.randint(0, 4000), i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k long, s long, i long").withColumn("t", F.timestamp_seconds("s"))
+    found = {r["i"]: r["burst"] for r in bursts.number_bursts(df, ["k"], "t", ["i"], gap=10).collect()}
+    last, number = {}, {}
+    for k, s, i in sorted(rows, key=lambda r: r[1:]):
+        number[k] = number.get(k, 0) + (k not in last or s - last[k] > 10)
+        last[k] = s
+        assert found[i] == number[k]
+
+
 def test_keep_first_groups_nulls_and_breaks_ties(spark):
     df = spark.createDataFrame([(None, 3), (None, 1), ("x", 2), ("x", 2), ("y", 5)], "k string, v int")
     out = list(map(tuple, keep_first(df, ["k"], [F.col("v").asc()]).collect()))
