@@ -35,20 +35,16 @@ _ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset(
     "head nav header footer aside form button select option dialog menu svg math canvas audio video object applet map".split()
 )
-_ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?"
-    r"|alert|popup|modal|sidebar|widget|menu|nav(?:bar|igation)?|breadcrumbs?|pagination|footer|masthead|site-header"
-    r"|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search)(?:$|[\s_-])",
-    re.IGNORECASE,
+_ASIDE_WORD = (
+    "(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|sidebar"
+    "|widget|menu|nav(?:bar|igation)?|breadcrumbs?|pagination|footer|masthead|comments?|disqus|replies|respond|share|sharing|social|related"
+    "|recommended|newsletter|subscribe|signup|login|search)"
 )
-#: Within an article, a name must say as a whole that the part is not the author's text.
+#: A name must say as a whole that the part is not the author's text: a search result may be an article.
 _ASIDE_PART = re.compile(
-    r"(?:(?:site|page|post|entry|article|blog|user|google)[_-]+)?"
-    r"(?:ads?|adverts?|advertisements?|advertising|sponsored|promo(?:tion)?s?|banner|cookies?|consent|gdpr|popup|modal|sidebar|widget"
-    r"|menu|nav(?:bar|igation)?|breadcrumbs?|pagination|footer|masthead|comments?|disqus|replies|respond|share|sharing|social|related"
-    r"|recommended|newsletter|subscribe|signup|login)"
-    r"(?:[_-]+(?:area|bar|block|box|buttons?|container|content|form|icons?|inner|left|links?|list|media|menu|notice|posts?|articles?|reading"
-    r"|right|section|slot|stories|thread|unit|widget|wrapper))*",
+    rf"(?:(?:site|page|post|entry|article|blog|user|google|main|top|bottom)[_-]+)*(?:site-header|{_ASIDE_WORD})"
+    r"(?:[_-]+(?:area|bar|block|body|box|buttons?|container|content|form|icons?|inner|item|left|links?|list|media|posts?|articles?|reading"
+    rf"|right|section|slot|stories|thread|unit|wrapper|\d+|{_ASIDE_WORD}))*",
     re.IGNORECASE,
 )
 _ASIDE_ROLE = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
@@ -67,14 +63,12 @@ _PRIME = (1 << 61) - 1
 _BASE = 1_000_003
 
 
-def _named_aside(name: str, named: dict[str, str], in_article: bool) -> bool:
+def _named_aside(name: str, named: dict[str, str]) -> bool:
     """Whether an element's class or id declares it no part of the article.
 
     Ids of sections, headings and other prose are often made from the words
-    of a heading, so within an article they say nothing.
+    of a heading, so they say nothing.
     """
-    if not in_article:
-        return any(_ASIDE_NAME.search(named.get(k, "")) for k in ("class", "id"))
     names = named.get("class", "").split()
     if name != "section" and name not in _PROSE and "section" not in names:
         names += named.get("id", "").split()
@@ -143,7 +137,7 @@ class Page:
                 or "hidden" in named
                 or named.get("aria-hidden") == "true"
                 or named.get("role", "").lower() in _ASIDE_ROLE
-                or name not in ("html", "body", *_ARTICLE) and _named_aside(name, named, self.articles > 0)
+                or name not in ("html", "body", "main") and _named_aside(name, named)
             )
         prose = name in _PROSE and self.articles > 0
         self.open.append((name, len(self.texts), len(self.prefix) - 1, aside, prose))

@@ -66,3 +66,31 @@ def test_ids_made_from_headings_delete_nothing_of_an_article():
         "<div class='related-posts'>Other</div><div id='comments'>Nice</div><section class='comments'>Thanks</section></article>"
     )
     assert page.text(set()) == "Title Impact One. Search Two."
+
+
+def test_names_decide_as_a_whole_on_pages_without_an_article():
+    page = Page(
+        "<div class='post search-result'><h2 id='social-impact'>Impact</h2><section id='related-work'><p>One.</p></section></div>"
+        "<div class='cookie-banner'>We use cookies</div><div id='site-nav'>Home</div><div class='comment-list'>Nice</div>"
+    )
+    assert page.text(set()) == "Impact One."
+
+
+def test_comments_marked_as_articles_go():
+    inside = "<article><p>Story.</p><article class='comment'><p>First!</p></article></article>"
+    beside = "<article class='post'><p>Story.</p></article><article class='comment' id='c1'><p>First!</p></article>"
+    assert Page(inside).text(set()) == Page(beside).text(set()) == "Story."
+
+
+def test_counting_decides_where_no_name_helps(spark):
+    # Made-up sites whose parts carry no names: what recurs on a host goes, what only this page has stays.
+    def page(host, i):
+        parts = [f"<div><b>Menu of {host}</b></div>", f"<div><p>Story {host} {i}</p></div>", f"<div><i>Imprint {host}</i></div>"]
+        return f"https://{host}.example/{i}", "<body>" + "".join(parts) + "</body>"
+
+    rows = [(k, *page(host, i)) for k, (host, i) in enumerate((h, i) for h in "abc" for i in range({"a": 9, "b": 5, "c": 4}[h]))]
+    found = {r["url"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for _, url, source in rows:
+        host, i = url[8], url.rsplit("/", 1)[1]
+        parts = [f"Menu of {host}", f"Story {host} {i}", f"Imprint {host}"]
+        assert found[url] == (" ".join(parts) if host == "c" else parts[1])
