@@ -53,6 +53,8 @@ def token_ids(vocabulary: str, text: str) -> np.ndarray:
     Of a run of white space before a word, the last character goes with the word.
     """
     encoding, found, start = encoder(vocabulary), [], 0
+    if not LONG_SPACE.search(text):
+        return encoding.encode_to_numpy(text, allowed_special="all")
     ends = tuple(encoding.special_tokens_set)
     for run in LONG_SPACE.finditer(text):
         end = run.end()
