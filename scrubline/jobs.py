@@ -12,7 +12,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrubline.plans import customers, inventory, learning, loads, order_items, orders, people, pipeline, products, profiling, reviews, submissions
+from scrubline.plans import customers, inventory, learning, load_profile, loads, order_items, orders, people, pipeline, products, profiling, reviews, submissions
 from scrubline.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +31,6 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
 
 JOBS: dict[str, Job] = {
     name: job
-    for module in (customers, inventory, orders, order_items, products, profiling, learning, pipeline, reviews, loads, submissions, people, streams)
+    for module in (customers, inventory, orders, order_items, products, profiling, learning, pipeline, reviews, loads, submissions, people, load_profile, streams)
     for name, job in _jobs_of(module).items()
 }

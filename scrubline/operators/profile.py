@@ -9,9 +9,11 @@ Whole-table statistics are a single ``agg`` with no shuffle of rows at all.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
@@ -156,6 +158,41 @@ def encoding_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataF
     return counts.select("table_name", "column_name", "value", utf8_hex("value").alias("hex"), "row_count")
 
 
+#: Characters that take no room on screen.
+UNSEEN = "\u200b\u200c\u200d\u2060\ufeff"
+
+#: Cyrillic letters, each above the Latin letter that it looks like.
+CYRILLIC = "АВЕКМНОРСТХаеорсухіј"
+LATIN = "ABEKMHOPCTXaeopcyxij"
+
+
+def _decomposed(values: Column) -> Column:
+    """Texts with every accent as a character of its own."""
+
+    @F.pandas_udf("string")
+    def decompose(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: text and unicodedata.normalize("NFD", text))
+
+    return decompose(values)
+
+
+def look_alikes(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Stored values that look like another value of their column, with the one that most rows use.
+
+    Two values look alike if they differ only in how accents are composed, in
+    characters that take no room, in the kind of their white space, in padding
+    or in Cyrillic for Latin letters. Case can be seen, so it counts. NULL is
+    left out. Texts are compared once per distinct value, not once per row.
+    """
+    counts = value_counts(df, table, columns).where("value is not null")
+    seen = F.translate(F.regexp_replace(_decomposed(F.col("value")), f"[{UNSEEN}]", ""), CYRILLIC, LATIN)
+    seen = F.trim(F.regexp_replace(seen, r"[\t\p{Zs}]", " "))
+    groups = Window.partitionBy("table_name", "column_name", "_seen")
+    usual = F.min(F.struct(-F.col("row_count"), "value")).over(groups)["value"]
+    named = counts.withColumn("_seen", seen).withColumn("usual_spelling", usual).withColumn("_spellings", F.count(F.lit(1)).over(groups))
+    return named.where("_spellings > 1").select("table_name", "column_name", "value", "usual_spelling", "row_count")
+
+
 def count_missing(df: DataFrame, col: str, trim: bool = True) -> DataFrame:
     """Number of NULL or empty values (empty after trimming when ``trim``): column missing."""
     c = F.col(col)

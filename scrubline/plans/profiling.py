@@ -16,6 +16,7 @@ from scrubline.operators.integrity import has_parent
 from scrubline.operators.profile import (
     distinct_estimates,
     encoding_profile,
+    look_alikes,
     null_profile,
     range_summary,
     spelling_variants as spelling_variants_of,
@@ -241,6 +242,12 @@ def text_encoding_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union([encoding_profile(t.customers, "customers", ["city"]), encoding_profile(t.products, "products", ["category"])])
 
 
+def look_alike_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Towns and categories that look like another spelling but are stored in different bytes."""
+    t = Tables(spark, base_dir)
+    return look_alikes(t.customers, "customers", ["city"]).unionByName(look_alikes(t.products, "products", ["category"]))
+
+
 TEXT_ENCODING_PROFILE_SQL = """
 SELECT 'customers' AS table_name, 'city' AS column_name, city AS value, lower(hex(encode(city))) AS hex, count(*) AS row_count
 FROM customers GROUP BY city
