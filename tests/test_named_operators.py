@@ -121,7 +121,7 @@ def test_ranking_and_aliases(spark, people):
 def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
-    assert listed == set(JOBS) and len(JOBS) == 103
+    assert listed == set(JOBS) and len(JOBS) == 108
     assert {"phone_audit", "clean_all_tables", "stream_line_dedup", "late_orders"} <= listed
     assert not listed & {"new_clean_snapshot", "unified_orders", "table_stream"}
 
