@@ -214,6 +214,18 @@ def test_similar_pairs_find_near_copies_and_nothing_below_threshold(spark):
     assert len(set(got) & expect) >= 0.95 * len(expect)
 
 
+def test_texts_are_compared_where_candidates_meet(spark):
+    texts = [(n, f"Lampa biurowa Norvik {1000 + 7 * n}") for n in range(60)]
+    pairs = similar_text_pairs(spark.createDataFrame(texts, "name long, form string"), 0.8, key="name")
+    # One join finds and judges the candidates; a further one would shuffle all that are not similar.
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    sets = {n: {t.lower()[i : i + 3] for i in range(len(t) - 2)} for n, t in texts}
+    index = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    got = {(r["name_a"], r["name_b"]): r["similarity"] for r in pairs.collect()}
+    assert all(abs(index[pair] - s) < 1e-12 and s >= 0.8 for pair, s in got.items())
+    assert len(got) >= 0.95 * sum(s >= 0.8 for s in index.values())
+
+
 def test_latest_version_merge_is_order_independent(spark):
     ts = [dt.datetime(2025, 1, 1, h) for h in range(4)]
     rows = [
