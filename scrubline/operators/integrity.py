@@ -59,6 +59,18 @@ def remap_foreign_key(child: DataFrame, fk: str, id_map: DataFrame, old: str = "
     return child.join(m, child[fk] == m["_old"], "left").select(*cols)
 
 
+def chained_map(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One id map (old_id, new_id) that does what ``first`` and then ``second`` do.
+
+    Of both, the first column holds the old id, unique, and the second the new
+    one. The children are then shuffled for one remap and not for two.
+    """
+    first = first.select(*first.columns[:2]).toDF("old_id", "_via")
+    second = second.select(*second.columns[:2]).toDF("_old", "_new")
+    both = first.join(second, F.col("_via") == F.col("_old"), "left").select("old_id", F.coalesce("_new", "_via").alias("new_id"))
+    return both.unionByName(delete_by_keys(second, "_old", first, "old_id").toDF("old_id", "new_id"))
+
+
 def delete_by_keys(df: DataFrame, key: str, doomed: DataFrame, doomed_key: str | None = None) -> DataFrame:
     """Rows whose ``key`` is not among ``doomed`` keys; NULL keys always stay."""
     dk = doomed.select(F.col(doomed_key or key).alias("_dk"))

@@ -15,11 +15,11 @@ from scrubline.functions.dates import parse_store_day, utc_day, utc_midnight_mic
 from scrubline.functions.text import is_missing, is_padded, normal_form
 from scrubline.operators.audit import Rule, audit_columns, audit_rows
 from scrubline.operators.dedupe import column_order, keep_first, latest_versions
-from scrubline.operators.integrity import delete_by_keys, remap_foreign_key, splittable
+from scrubline.operators.integrity import chained_map, delete_by_keys, remap_foreign_key, splittable
 from scrubline.operators.repair import blank_to_null
 from scrubline.plans import retail
 from scrubline.plans.customers import alias_pairs, email_survivor_map, merge_by_email, survivor_order
-from scrubline.plans.order_items import latest_lines, numbered_returns, returns_of, sold_lines
+from scrubline.plans.order_items import latest_lines, numbered_returns, returns_of
 from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import ORDER_BILLS
 from scrubline.sources.storage import job_folder, materialize
@@ -234,8 +234,7 @@ def merged_people(customers: DataFrame, folder: str) -> tuple[DataFrame, DataFra
 
 def orders_of_people(orders: DataFrame, survivors: DataFrame, aliases: DataFrame, column: str = "customer_id") -> DataFrame:
     """``orders`` with the customer id in ``column`` replaced by the one that is left after both merges."""
-    orders = remap_foreign_key(orders, column, survivors, "old_customer_id", "new_customer_id")
-    return remap_foreign_key(orders, column, aliases, "alias_customer_id", "original_customer_id")
+    return remap_foreign_key(orders, column, chained_map(survivors, aliases))
 
 
 def unified_orders(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
@@ -253,7 +252,7 @@ def unified_orders(spark: SparkSession, base_dir: str, folder: str) -> DataFrame
     )
     orders = materialize(orders, f"{folder}/all_orders")
     days = orders.where("customer_id is not null and order_day is not null").groupBy(*splittable("customer_id", "order_day"))
-    kept = days.agg(F.min("order_id").alias("kept_order_id")).drop("_part")
+    kept = days.agg(F.min("order_id").alias("kept_order_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("_part", "n")
     removed = orders.join(kept, ["customer_id", "order_day"]).where("order_id <> kept_order_id").select("order_id", "kept_order_id")
     removed = materialize(removed, f"{folder}/removed_orders")
     return materialize(delete_by_keys(orders, "order_id", removed), f"{folder}/orders")
@@ -271,11 +270,19 @@ def sales_rows(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Data
     """
     one_each = keep_first(products, ["product_id"], column_order(products))
     known = clean_product_table(one_each).select(F.col("product_id").alias("_id"), "category", "brand")
+    placeholder = retail.PLACEHOLDER_PRODUCT["product_id"]
+    unknown = known.where(F.col("_id") == placeholder).select(F.struct("category", "brand")).scalar()
     amount = line_amount(F.col("quantity"), F.col("unit_price_at_order"), F.col("discount_pct"))
     orders = orders.select("order_id", "order_day", "customer_id", "marketing_channel")
-    sales = sold_lines(lines, products).join(orders, "order_id").join(known, F.col("product_id") == F.col("_id"), "left")
+    # One join tells both whether the product is known and what it is.
+    sold = lines.where(~F.coalesce(F.col("quantity") < 0, F.lit(False))).drop("ingested_at")
+    sales = sold.join(orders, "order_id").join(known, F.col("product_id") == F.col("_id"), "left").withColumn("_unknown", unknown)
+    found = F.col("_id").isNotNull()
     return sales.select(
-        *("order_item_id", "order_id", "order_day", "customer_id", "marketing_channel", "product_id", "category", "brand", "quantity"),
+        *("order_item_id", "order_id", "order_day", "customer_id", "marketing_channel"),
+        F.when(found, F.col("product_id")).otherwise(F.lit(placeholder).cast("long")).alias("product_id"),
+        *[F.when(found, F.col(c)).otherwise(F.col(f"_unknown.{c}")).alias(c) for c in ("category", "brand")],
+        "quantity",
         amount.alias("net_amount"),
     )
 

@@ -15,7 +15,7 @@ from scrubline.operators import bursts
 from scrubline.operators.audit import Rule, audit_rows, count_rules
 from scrubline.operators.dedupe import group_min_losers, keep_first, latest_versions, survivor_map
 from scrubline.operators.graph import connected_components
-from scrubline.operators.integrity import insert_if_absent, orphans, reassign_orphans, remap_foreign_key
+from scrubline.operators.integrity import chained_map, insert_if_absent, orphans, reassign_orphans, remap_foreign_key
 from scrubline.operators.quantiles import approx_group_quantiles, exact_group_quantiles, iqr_outliers
 from scrubline.operators.sequence import assign_sequence_ids
 from scrubline.operators.similarity import similar_text_pairs, within_one_edit
@@ -214,6 +214,16 @@ def test_similar_pairs_find_near_copies_and_nothing_below_threshold(spark):
     assert len(set(got) & expect) >= 0.95 * len(expect)
 
 
+def test_one_map_does_what_two_do_in_turn(spark):
+    first = spark.createDataFrame([(1, 2, "a"), (3, 4, "b"), (5, 6, "c")], "old long, new long, why string")
+    second = spark.createDataFrame([(2, 9), (3, 8), (7, 1)], "alias long, original long")
+    children = spark.createDataFrame([(n,) for n in [*range(1, 10), None]], "fk long")
+    in_turn = remap_foreign_key(remap_foreign_key(children, "fk", first, "old", "new"), "fk", second, "alias", "original")
+    at_once = remap_foreign_key(children, "fk", chained_map(first, second))
+    assert sorted(map(str, at_once.collect())) == sorted(map(str, in_turn.collect()))
+    assert sorted(map(tuple, chained_map(first, second).collect())) == [(1, 9), (3, 4), (5, 6), (7, 1)]
+
+
 def test_texts_are_compared_where_candidates_meet(spark):
     texts = [(n, f"Lampa biurowa Norvik {1000 + 7 * n}") for n in range(60)]
     pairs = similar_text_pairs(spark.createDataFrame(texts, "name long, form string"), 0.8, key="name")
