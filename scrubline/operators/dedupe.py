@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.operators.integrity import delete_by_keys, remap_foreign_key, splittable
+from scrubline.sources.storage import work_copy
 
 
 def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
@@ -104,7 +105,7 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequen
 
 
 def merge_duplicates(
-    parent: DataFrame, child: DataFrame, id_col: str, key: Column, order: Sequence[Column], fk: str | None = None
+    parent: DataFrame, child: DataFrame, id_col: str, key: Column, order: Sequence[Column], fk: str | None = None, work: str | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keep the first parent row per ``key`` and point children of the others at it.
 
@@ -113,10 +114,13 @@ def merge_duplicates(
     NULL key also keep only their first row, but their children are not
     moved, since NULL matches no key. Groups are ranked once; an old id that
     reaches several survivors keeps the smallest. ``fk`` is the children's
-    reference column (default ``id_col``).
+    reference column (default ``id_col``). With ``work``, the survivors are
+    written there once, since the id map builds on them too.
     """
     keyed = parent.withColumn("_key", key)
     kept = keep_first(keyed, ["_key"], order)
+    if work is not None:
+        kept = work_copy(kept, work)
     winners = kept.where(F.col("_key").isNotNull()).select(F.col("_key").alias("_g"), F.col(id_col).alias("new_id"))
     members = keyed.where(F.col("_key").isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("old_id"), F.col("_key").alias("_m")

@@ -26,7 +26,7 @@ from scrubline.functions.text import (
 from scrubline.operators.audit import audit_columns, audit_rows
 from scrubline.operators.dedupe import merge_duplicates, survivor_map
 from scrubline.operators.graph import connected_components
-from scrubline.operators.integrity import alias_map, childless, remap_foreign_key, splittable
+from scrubline.operators.integrity import alias_map, chained_map, childless, remap_foreign_key, splittable
 from scrubline.operators.profile import duplicate_groups
 from scrubline.operators.repair import build_mapping, marked_if_not, normalized_email, replace_column, standardized_phone
 from scrubline.operators.similarity import within_one_edit
@@ -305,7 +305,7 @@ def email_survivor_map(customers: DataFrame, email_expr=None) -> DataFrame:
 
 
 def merge_by_email(
-    customers: DataFrame, orders: DataFrame, email_expr=None, whole_rows: bool = True
+    customers: DataFrame, orders: DataFrame, email_expr=None, whole_rows: bool = True, work: str | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Keep the rank-1 row per normal email and move the others' orders to it.
 
@@ -315,7 +315,7 @@ def merge_by_email(
     once; the id map joins every member to its group's survivor.
     """
     key = email_expr if email_expr is not None else normal_form("email")
-    kept, moved, id_map = merge_duplicates(customers, orders, "customer_id", key, survivor_order(customers, whole_rows))
+    kept, moved, id_map = merge_duplicates(customers, orders, "customer_id", key, survivor_order(customers, whole_rows), work=work)
     id_map = id_map.select(
         F.col("old_id").alias("old_customer_id"), F.col("new_id").alias("new_customer_id"), F.col("_key").alias("normal_email")
     )
@@ -568,25 +568,27 @@ AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_id)
 # ------------------------------------------------------------------ pipeline step
 
 
-def clean_customer_tables(customers: DataFrame, orders: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def clean_customer_tables(
+    customers: DataFrame, orders: DataFrame, variants: DataFrame, work: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Column repairs, then email merge, then alias merge.
 
     Returns (clean customers, orders remapped to surviving customers, town dictionary).
+    The customers left after the email merge are written to ``work`` once.
     """
     dictionary = build_city_dictionary(variants)
     repaired = with_marked_postal_codes(with_standard_cities(with_standard_phones(with_normal_emails(customers)), dictionary))
     email = F.col("email")
-    kept, moved, _ = merge_by_email(repaired, orders, email_expr=email)
-    kept = kept.drop("_email")
-    kept, moved, _ = merge_aliases(kept, moved, email_expr=email)
-    return kept, moved, dictionary
+    kept, _, by_email = merge_by_email(repaired, orders, email_expr=email, work=f"{work}/merged_by_email")
+    kept, _, by_alias = merge_aliases(kept.drop("_email"), orders, email_expr=email)
+    return kept, remap_foreign_key(orders, "customer_id", chained_map(by_email, by_alias)), dictionary
 
 
 def clean_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned customers; also writes them, the remapped orders and the town dictionary."""
     t = Tables(spark, base_dir)
-    kept, moved, dictionary = clean_customer_tables(t.customers, t.shop_orders, t.city_variants)
     folder = job_folder(spark, "clean_customers", base_dir)
+    kept, moved, dictionary = clean_customer_tables(t.customers, t.shop_orders, t.city_variants, f"{folder}/work")
     kept = materialize(kept, f"{folder}/customers")
     materialize(moved, f"{folder}/orders")
     materialize(dictionary, f"{folder}/city_dictionary")

@@ -38,7 +38,7 @@ def clean_all(spark: SparkSession, base_dir: str, snapshot: SnapshotWriter, work
     surviving customers, removed double-submit ids) go to ``work``.
     """
     t = Tables(spark, base_dir)
-    customers, orders, dictionary = clean_customer_tables(t.customers, t.shop_orders, t.city_variants)
+    customers, orders, dictionary = clean_customer_tables(t.customers, t.shop_orders, t.city_variants, work)
     customers = snapshot.add("customers", customers)
     orders = materialize(orders, f"{work}/orders_remapped")
     clean_orders, removed, quarantine = clean_order_tables(orders, work)
@@ -46,7 +46,7 @@ def clean_all(spark: SparkSession, base_dir: str, snapshot: SnapshotWriter, work
     clean_orders = snapshot.add("orders", clean_orders)
     snapshot.add("order_date_quarantine", quarantine)
     snapshot.add("customers_without_orders", childless(customers, "customer_id", clean_orders, "customer_id"))
-    latest = materialize(latest_lines(t.order_items), f"{work}/latest_lines")
+    latest = materialize(latest_lines(t.order_items).drop("ingested_at"), f"{work}/latest_lines")
     snapshot.add("order_items", sold_lines(delete_by_keys(latest, "order_id", removed), t.products))
     prior = t.prior_returns
     top = prior.agg(F.max("return_id")).first()[0] or 0

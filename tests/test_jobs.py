@@ -302,3 +302,10 @@ def test_load_counts_match_the_files(spark, mid_dir):
         table = pq.read_table(f"{mid_dir}/{name}.parquet")
         assert n == table.num_rows
         assert nulls == table.column(0).null_count
+
+
+def test_merged_customers_are_worked_out_once(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    kept, moved, _ = customers.clean_customer_tables(t.customers, t.shop_orders, t.city_variants, str(tmp_path))
+    # Both tables build on the written copy, so neither ranks the customers again.
+    assert not any("Window" in df._jdf.queryExecution().optimizedPlan().toString() for df in (kept, moved))
