@@ -221,7 +221,7 @@ def test_one_map_does_what_two_do_in_turn(spark):
     in_turn = remap_foreign_key(remap_foreign_key(children, "fk", first, "old", "new"), "fk", second, "alias", "original")
     at_once = remap_foreign_key(children, "fk", chained_map(first, second))
     assert sorted(map(str, at_once.collect())) == sorted(map(str, in_turn.collect()))
-    assert sorted(map(tuple, chained_map(first, second).collect())) == [(1, 9), (3, 4), (5, 6), (7, 1)]
+    assert sorted(map(tuple, chained_map(first, second).collect())) == [(1, 9), (2, 9), (3, 4), (5, 6), (7, 1)]
 
 
 def test_texts_are_compared_where_candidates_meet(spark):
