@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.operators.sequence import assign_sequence_ids
@@ -22,19 +22,6 @@ from scrubline.operators.sequence import assign_sequence_ids
 MISSING, DIFFERENT, CLOSE, EQUAL = range(4)
 
 
-def neighbours(records: DataFrame, order: Sequence[Column], reach: int, key: str = "record") -> DataFrame:
-    """Pairs ``a`` and ``b`` of keys that stand at most ``reach`` places apart when sorted by ``order``.
-
-    Records for which all of ``order`` is NULL are left out.
-    """
-    parts = [F.coalesce(c.cast("string"), F.lit("")) for c in order]
-    some = records.select(F.concat_ws("\x01", *parts).alias("_order"), key).where(F.coalesce(*order).isNotNull() if len(order) > 1 else order[0].isNotNull())
-    placed = assign_sequence_ids(some, "_order", "_place").select(key, "_place")
-    left = placed.select(F.col(key).alias("a"), F.explode(F.sequence(F.col("_place") + 1, F.col("_place") + reach)).alias("_at"))
-    pairs = left.join(placed.select(F.col(key).alias("b"), F.col("_place").alias("_at")), "_at")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
 def agreement(a: Column, b: Column, typos: int = 0) -> Column:
     """How far two values agree; up to ``typos`` edits count as close."""
     level = F.when(a.isNull() | b.isNull(), MISSING).when(a == b, EQUAL)
@@ -43,13 +30,33 @@ def agreement(a: Column, b: Column, typos: int = 0) -> Column:
     return level.otherwise(DIFFERENT)
 
 
-def compared(pairs: DataFrame, records: DataFrame, typos: Mapping[str, int], key: str = "record") -> DataFrame:
-    """``pairs`` with ``levels``, the agreement on each column named in ``typos``, in that order."""
-    facts = F.struct(*typos)
-    left, right = (records.select(F.col(key).alias(side), facts.alias(f"_{side}")) for side in ("a", "b"))
-    both = pairs.join(left, "a").join(right, "b")
-    levels = F.array(*(agreement(F.col(f"_a.{name}"), F.col(f"_b.{name}"), edits) for name, edits in typos.items()))
-    return both.select("a", "b", levels.alias("levels"))
+def neighbours(
+    records: DataFrame, order: Sequence[Column], reach: int, typos: Mapping[str, int] | None = None, key: str = "record", block: int = 1000
+) -> DataFrame:
+    """Pairs ``a`` and ``b`` of keys that stand at most ``reach`` places apart when sorted by ``order``.
+
+    With ``typos``, ``levels`` is their agreement on each column named there,
+    in that order. Records for which all of ``order`` is NULL are left out. Records
+    are shuffled in blocks of the sorted order and compared there, so that no
+    pair carries their facts.
+    """
+    typos, block = typos or {}, max(block, reach)
+    parts = [F.coalesce(c.cast("string"), F.lit("")) for c in order]
+    known = F.coalesce(*order).isNotNull() if len(order) > 1 else order[0].isNotNull()
+    some = records.select(F.concat_ws("\x01", *parts).alias("_order"), key).where(known)
+    placed = assign_sequence_ids(some, "_order", "_place").select(F.col(key).alias("_key"), "_place")
+    facts = placed.join(records.select(key, *typos), F.col("_key") == F.col(key)).select("_place", F.struct(key, *typos).alias("b"))
+    # The first records of a block are also neighbours of the last ones in the block before.
+    own = F.floor(F.col("_place") / block)
+    blocks = F.array_distinct(F.array(own, F.floor((F.col("_place") - reach) / block)))
+    rows = facts.select("*", own.alias("_own"), F.explode(blocks).alias("_block"))
+    near = Window.partitionBy("_block").orderBy("_place")
+    after = F.array(*[F.lead("b", i).over(near) for i in range(1, reach + 1)])
+    pairs = rows.select(F.col("b").alias("a"), "_own", "_block", after.alias("_after")).where("_own = _block")
+    pairs = pairs.select("a", F.explode("_after").alias("b")).where("b is not null")
+    levels = [agreement(F.col(f"a.{name}"), F.col(f"b.{name}"), edits) for name, edits in typos.items()]
+    a, b = F.col(f"a.{key}"), F.col(f"b.{key}")
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), *([F.array(*levels).alias("levels")] if levels else []))
 
 
 def _patterns(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +78,7 @@ def match_weights(candidates: DataFrame, rounds: int = 500) -> tuple[np.ndarray,
     """Weight of each fact's levels and the weight that all candidates start with, in natural logarithms.
 
     A pair whose weights and the start add up to more than 0 is more likely
-    one person than not. ``candidates`` has ``levels`` from :func:`compared`.
+    one person than not. ``candidates`` has ``levels`` from :func:`neighbours`.
     """
     patterns, counts = _patterns(candidates)
     facts = np.arange(patterns.shape[1])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.text import digits_only, normal_form, strip_all_alias_markers
 from scrubline.operators.graph import connected_components
 from scrubline.operators.integrity import remap_foreign_key
-from scrubline.operators.linkage import DIFFERENT, compared, evidence, match_weights, neighbours
+from scrubline.operators.linkage import DIFFERENT, evidence, match_weights, neighbours
 from scrubline.sources.storage import job_folder, materialize
 from scrubline.sources.tables import Tables
 
@@ -49,11 +49,11 @@ def people(customers: DataFrame, work: str) -> DataFrame:
     taken for one person, however much else they share.
     """
     records = materialize(customer_facts(customers), f"{work}/records")
-    found = [neighbours(records, [F.col(c) for c in order], REACH) for order in ORDERS]
+    found = [neighbours(records, [F.col(c) for c in order], REACH, FACTS) for order in ORDERS]
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
-    candidates = materialize(compared(pairs.distinct(), records, FACTS), f"{work}/candidates")
+    candidates = materialize(pairs.distinct(), f"{work}/candidates")
     place = {name: i for i, name in enumerate(FACTS)}
     others = (F.col("levels")[place["first"]] == DIFFERENT) & (F.col("levels")[place["birth"]] == DIFFERENT)
     if candidates.isEmpty():

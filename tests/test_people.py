@@ -71,3 +71,16 @@ def test_weights_come_near_the_shares_that_made_the_pairs(spark):
     weights, start = match_weights(candidates)
     assert np.allclose(weights[:, EQUAL], np.log(np.array(same) / apart), atol=0.35)
     assert abs(start - np.log(0.2 / 0.8)) < 0.2
+
+
+def test_neighbours_across_blocks_with_their_agreement(spark):
+    rows = [(n, f"name {n:02}", "x" if n % 3 else None) for n in range(40)]
+    table = spark.createDataFrame(rows, "record long, name string, city string")
+    found = [(r["a"], r["b"], *r["levels"]) for r in neighbours(table, [F.col("name")], 3, {"name": 1, "city": 0}, block=5).collect()]
+    names, cities = ([r[i] for r in rows] for i in (1, 2))
+
+    def level(a: int, b: int) -> int:
+        return CLOSE if sum(x != y for x, y in zip(names[a], names[b], strict=True)) == 1 else DIFFERENT
+
+    pairs = [(a, b) for a in range(40) for b in range(a + 1, min(a + 4, 40))]
+    assert sorted(found) == [(a, b, level(a, b), EQUAL if cities[a] and cities[b] else MISSING) for a, b in pairs]
