@@ -31,7 +31,7 @@ from scrubline.operators.profile import duplicate_groups
 from scrubline.operators.repair import build_mapping, marked_if_not, normalized_email, replace_column, standardized_phone
 from scrubline.operators.similarity import within_one_edit
 from scrubline.plans import retail
-from scrubline.sources.storage import job_folder, materialize
+from scrubline.sources.storage import job_folder, materialize, work_copy
 from scrubline.sources.tables import Tables
 
 # ------------------------------------------------------------------ audits
@@ -434,9 +434,17 @@ p AS (SELECT a.alias_customer_id, min(k.customer_id) AS original_customer_id
 ALIAS_CUSTOMER_MAP_SQL = f"WITH {_ALIAS_PAIRS_SQL} SELECT * FROM p"
 
 
-def merge_aliases(customers: DataFrame, orders: DataFrame, email_expr=None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Move orders of matched aliases to their original and drop the aliases' rows."""
+def merge_aliases(
+    customers: DataFrame, orders: DataFrame, email_expr=None, work: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Move orders of matched aliases to their original and drop the aliases' rows.
+
+    With ``work``, the pairs of alias and original are written there once,
+    since all three outputs build on them.
+    """
     pairs = alias_pairs(customers, email_expr)
+    if work is not None:
+        pairs = work_copy(pairs, work)
     moved = remap_foreign_key(orders, "customer_id", pairs, "alias_customer_id", "original_customer_id")
     kept = customers.join(pairs.select(F.col("alias_customer_id").alias("_a")), F.col("customer_id") == F.col("_a"), "left_anti")
     return kept, moved, pairs
@@ -574,13 +582,14 @@ def clean_customer_tables(
     """Column repairs, then email merge, then alias merge.
 
     Returns (clean customers, orders remapped to surviving customers, town dictionary).
-    The customers left after the email merge are written to ``work`` once.
+    The customers left after the email merge and the pairs of alias and
+    original are written to ``work`` once.
     """
     dictionary = build_city_dictionary(variants)
     repaired = with_marked_postal_codes(with_standard_cities(with_standard_phones(with_normal_emails(customers)), dictionary))
     email = F.col("email")
     kept, _, by_email = merge_by_email(repaired, orders, email_expr=email, work=f"{work}/merged_by_email")
-    kept, _, by_alias = merge_aliases(kept.drop("_email"), orders, email_expr=email)
+    kept, _, by_alias = merge_aliases(kept.drop("_email"), orders, email_expr=email, work=f"{work}/aliases")
     return kept, remap_foreign_key(orders, "customer_id", chained_map(by_email, by_alias)), dictionary
 
 

@@ -231,6 +231,11 @@ CLEAN_ORDER_COLUMNS = [
 ]
 
 
+def removed_orders(orders: DataFrame, kept: DataFrame) -> DataFrame:
+    """Ids of ``orders`` that no row of ``kept`` has."""
+    return orders.select("order_id").join(kept.select("order_id"), "order_id", "left_anti").distinct()
+
+
 def clean_order_tables(orders: DataFrame, work: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Latest version per id, double submits dropped, blank payments NULL, dates parsed.
 
@@ -242,7 +247,7 @@ def clean_order_tables(orders: DataFrame, work: str | None = None) -> tuple[Data
     if work is not None:
         current = materialize(current, f"{work}/latest_orders")
     kept = keep_first(current, ["customer_id", "order_date"], [F.col("order_id").asc_nulls_last()])
-    removed = current.select("order_id").join(kept.select("order_id"), "order_id", "left_anti").distinct()
+    removed = removed_orders(current, kept)
     day = parse_store_day("order_date")
     clean = {"order_date": day, "payment_method": blank_to_null("payment_method")}
     parsed = kept.select(*[clean.get(c, F.col(c)).alias(c) for c in CLEAN_ORDER_COLUMNS])

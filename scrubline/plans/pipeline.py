@@ -4,8 +4,8 @@
 and merges, order de-duplication and dates, the no-orders segment, returns,
 categories and price flags, the placeholder product and orphan lines,
 stock), writes the results as one snapshot and returns its manifest. Results that later steps read (merged customers,
-cleaned orders, orders remapped to survivors, removed order ids, the latest
-version of every order line) are read back from their written copies, so
+cleaned orders, removed order ids, the latest version of every line of the
+orders that stay) are read back from their written copies, so
 each step has a short, durable lineage and the largest table is
 de-duplicated once rather than once per use.
 """
@@ -22,7 +22,7 @@ from scrubline.plans import checks, retail
 from scrubline.plans.customers import clean_customer_tables
 from scrubline.plans.inventory import clean_inventory_table
 from scrubline.plans.order_items import extract_return_table, latest_lines, numbered_returns, returns_of, sold_lines
-from scrubline.plans.orders import clean_order_tables
+from scrubline.plans.orders import clean_order_tables, removed_orders
 from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import RETURNS, STORE_TABLES
 from scrubline.sources.snapshot import SnapshotWriter, read_manifest, read_snapshot_table, snapshot_summary, write_snapshot
@@ -33,33 +33,33 @@ from scrubline.sources.tables import Tables
 def clean_all(spark: SparkSession, base_dir: str, snapshot: SnapshotWriter, work: str, as_of: dt.date = retail.AS_OF) -> None:
     """Write every cleaned table into ``snapshot``, in pipeline order.
 
-    Tables that later steps build on are read back from the snapshot, and the
-    two intermediate results that are not outputs (orders remapped to the
-    surviving customers, removed double-submit ids) go to ``work``.
+    Tables that later steps build on are read back from the snapshot, and
+    intermediate results that are not outputs (such as the removed
+    double-submit ids) go to ``work``.
     """
     t = Tables(spark, base_dir)
     customers, orders, dictionary = clean_customer_tables(t.customers, t.shop_orders, t.city_variants, work)
     customers = snapshot.add("customers", customers)
-    orders = materialize(orders, f"{work}/orders_remapped")
-    clean_orders, removed, quarantine = clean_order_tables(orders, work)
-    removed = materialize(removed, f"{work}/removed_order_ids")
+    clean_orders, _, quarantine = clean_order_tables(orders, work)
     clean_orders = snapshot.add("orders", clean_orders)
+    # The written orders tell which ids are gone, so double submits are not looked for twice.
+    removed = materialize(removed_orders(t.shop_orders, clean_orders), f"{work}/removed_order_ids")
     snapshot.add("order_date_quarantine", quarantine)
     snapshot.add("customers_without_orders", childless(customers, "customer_id", clean_orders, "customer_id"))
-    latest = materialize(latest_lines(t.order_items).drop("ingested_at"), f"{work}/latest_lines")
-    snapshot.add("order_items", sold_lines(delete_by_keys(latest, "order_id", removed), t.products))
+    lines = delete_by_keys(latest_lines(t.order_items).drop("ingested_at"), "order_id", removed)
+    lines = materialize(lines, f"{work}/latest_lines")
+    snapshot.add("order_items", sold_lines(lines, t.products))
     prior = t.prior_returns
     top = prior.agg(F.max("return_id")).first()[0] or 0
-    returns = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(_new_returns(t, latest, removed, as_of), int(top) + 1))
+    returns = prior.select(*RETURNS.fieldNames()).unionByName(numbered_returns(_new_returns(t, lines, as_of), int(top) + 1))
     snapshot.add("returns", returns)
     snapshot.add("products", clean_product_table(t.products))
     snapshot.add("inventory", clean_inventory_table(t.inventory))
     snapshot.add("city_dictionary", dictionary)
 
 
-def _new_returns(t: Tables, latest: DataFrame, removed: DataFrame, as_of: dt.date) -> DataFrame:
+def _new_returns(t: Tables, lines: DataFrame, as_of: dt.date) -> DataFrame:
     """This run's returns: negative lines of kept orders not returned in an earlier run."""
-    lines = delete_by_keys(latest, "order_id", removed, "order_id")
     fresh = returns_of(lines, as_of)
     seen = t.prior_returns.select(F.col("order_item_id").alias("_seen"))
     return fresh.join(seen, F.col("order_item_id") == F.col("_seen"), "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from scrubline.sources.storage import read_if_present
+from scrubline.sources.storage import COMPRESSION, read_if_present
 
 MANIFEST = "_manifest"
 
@@ -48,7 +48,7 @@ class SnapshotWriter:
     def add(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` and return it read back from the snapshot."""
         path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
         back = self.spark.read.schema(df.schema).parquet(path)
         self.rows.append((name, back.count(), len(back.columns)))
         return back

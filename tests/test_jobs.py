@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from scrubline.plans import checks, customers, inventory, learning, order_items, orders, pipeline, products, profiling
+from scrubline.sources.snapshot import SnapshotWriter
 from scrubline.sources.storage import job_folder, latest_version
 from scrubline.sources.tables import SchemaMismatch, Tables
 
@@ -309,3 +310,11 @@ def test_merged_customers_are_worked_out_once(spark, small_dir, tmp_path):
     kept, moved, _ = customers.clean_customer_tables(t.customers, t.shop_orders, t.city_variants, str(tmp_path))
     # Both tables build on the written copy, so neither ranks the customers again.
     assert not any("Window" in df._jdf.queryExecution().optimizedPlan().toString() for df in (kept, moved))
+
+
+def test_cleaning_stores_lines_once_and_without_those_of_removed_orders(spark, small_dir, tmp_path):
+    pipeline.clean_all(spark, small_dir, SnapshotWriter(spark, str(tmp_path / "snapshot")), str(tmp_path / "work"))
+    removed, lines = (spark.read.parquet(latest_version(spark, f"{tmp_path}/work/{name}")) for name in ("removed_order_ids", "latest_lines"))
+    assert not removed.isEmpty() and not lines.isEmpty()
+    assert lines.join(removed, "order_id", "left_semi").isEmpty()
+    assert not (tmp_path / "work" / "orders_remapped").exists()
