@@ -77,6 +77,43 @@ def delete_by_keys(df: DataFrame, key: str, doomed: DataFrame, doomed_key: str |
     return df.join(dk, df[key] == dk["_dk"], "left_anti")
 
 
+#: Words of 64 bits that mark wanted keys in :func:`rows_of_keys`, at most; every task gets them all.
+MARK_WORDS = 1 << 20
+
+
+def rows_of_keys(df: DataFrame, key: str, wanted: DataFrame, others: bool = False) -> DataFrame:
+    """Rows whose ``key`` is among those of ``wanted``, or with ``others`` all other rows.
+
+    For a large ``df`` of which few rows are wanted: hashes of the wanted keys,
+    marked in a table of bounded size, tell most other rows apart where they
+    are, so that only the rest is shuffled for the exact join.
+    """
+    keys = wanted.select(F.col(key).alias("_wanted")).where("_wanted is not null").groupBy(*splittable("_wanted")).agg(F.lit(True).alias("_hit"))
+
+    def spot(c: str) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(64 * MARK_WORDS))
+
+    bit = F.expr("shiftleft(1L, cast(_spot % 64 as int))")
+    marks = keys.select(spot("_wanted").alias("_spot")).groupBy(F.shiftright("_spot", 6).alias("_word")).agg(F.bit_or(bit).alias("_marks"))
+    marked = df.join(F.broadcast(marks), F.shiftright(spot(key), 6) == F.col("_word"), "left" if others else "inner")
+    likely = F.coalesce(F.getbit("_marks", (spot(key) % 64).cast("int")) == 1, F.lit(False))
+    # Semi and anti joins would move below the join with the marks and shuffle every row.
+    exact = marked.where(likely).join(keys, F.col(key) == F.col("_wanted"), "left" if others else "inner")
+    if not others:
+        return exact.select(*df.columns)
+    return marked.where(~likely).select(*df.columns).unionByName(exact.where("_hit is null").select(*df.columns))
+
+
+def remap_few(child: DataFrame, fk: str, id_map: DataFrame) -> DataFrame:
+    """:func:`remap_foreign_key` for a map (old_id, new_id) that names few of the children: only those are shuffled.
+
+    Reads ``child`` twice, so it should be a stored table.
+    """
+    ids = id_map.select(F.col("old_id").alias(fk))
+    moved = remap_foreign_key(rows_of_keys(child, fk, ids), fk, id_map)
+    return rows_of_keys(child, fk, ids, others=True).unionByName(moved)
+
+
 def insert_if_absent(df: DataFrame, rows: DataFrame, key: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Append ``rows`` whose ``key`` is not yet present; columns they lack take ``defaults``, else NULL."""
     types = dict(df.dtypes)

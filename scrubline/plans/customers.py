@@ -26,7 +26,7 @@ from scrubline.functions.text import (
 from scrubline.operators.audit import audit_columns, audit_rows
 from scrubline.operators.dedupe import merge_duplicates, survivor_map
 from scrubline.operators.graph import connected_components
-from scrubline.operators.integrity import alias_map, chained_map, childless, remap_foreign_key, splittable
+from scrubline.operators.integrity import alias_map, chained_map, childless, remap_few, remap_foreign_key, splittable
 from scrubline.operators.profile import duplicate_groups
 from scrubline.operators.repair import build_mapping, marked_if_not, normalized_email, replace_column, standardized_phone
 from scrubline.operators.similarity import within_one_edit
@@ -583,14 +583,14 @@ def clean_customer_tables(
 
     Returns (clean customers, orders remapped to surviving customers, town dictionary).
     The customers left after the email merge and the pairs of alias and
-    original are written to ``work`` once.
+    original are written to ``work`` once, and so is the map of merged ids.
     """
     dictionary = build_city_dictionary(variants)
     repaired = with_marked_postal_codes(with_standard_cities(with_standard_phones(with_normal_emails(customers)), dictionary))
     email = F.col("email")
     kept, _, by_email = merge_by_email(repaired, orders, email_expr=email, work=f"{work}/merged_by_email")
     kept, _, by_alias = merge_aliases(kept.drop("_email"), orders, email_expr=email, work=f"{work}/aliases")
-    return kept, remap_foreign_key(orders, "customer_id", chained_map(by_email, by_alias)), dictionary
+    return kept, remap_few(orders, "customer_id", work_copy(chained_map(by_email, by_alias), f"{work}/merged_ids")), dictionary
 
 
 def clean_customers(spark: SparkSession, base_dir: str) -> DataFrame:

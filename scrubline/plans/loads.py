@@ -3,7 +3,7 @@
 A load changes the orders and lines that it names, and through them others: an
 order may lose its place to an earlier one of the same customer and day, or
 get it back, and the lines of such orders come and go. Only these rows are
-worked out again, and only the key ranges that hold them are rewritten. The
+worked out again and written. The
 first load into an empty table is the full cleaning, so any split of the rows
 into loads ends in the same tables.
 """
@@ -15,12 +15,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from scrubline.functions.dates import parse_store_day
 from scrubline.operators.changes import row_changes
 from scrubline.operators.dedupe import latest_versions
-from scrubline.operators.integrity import delete_by_keys, splittable
+from scrubline.operators.integrity import rows_of_keys, splittable
 from scrubline.operators.repair import blank_to_null
 from scrubline.plans.orders import CLEAN_ORDER_COLUMNS
 from scrubline.plans.reviews import merged_people, orders_of_people, sales_rows
@@ -36,7 +36,7 @@ LOAD_START = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 def _changed_versions(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
     """The newest version of each id that the load names, if it differs from the stored one."""
     columns = load.columns
-    named = stored.select(*columns).join(load.select(key).distinct(), key, "left_semi").select(*columns)
+    named = rows_of_keys(stored.select(*columns), key, load)
     newest = latest_versions(named.unionByName(load), key)
     same = named.select(F.col(key).alias("_id"), F.struct(*columns).alias("_stored"))
     return newest.join(same, (F.col(key) == F.col("_id")) & F.struct(*columns).eqNullSafe(F.col("_stored")), "left_anti")
@@ -50,16 +50,18 @@ def changed_orders(stored: DataFrame, load: DataFrame, with_twins: Callable[[Dat
     order that the load does not name changes when its twin comes or goes.
     """
     fresh = work_copy(with_twins(_changed_versions(stored, load, "order_id")), f"{work}/new_orders")
-    earlier = stored.join(fresh.select("order_id"), "order_id", "left_semi")
+    earlier = rows_of_keys(stored, "order_id", fresh)
     groups = fresh.select("twins").unionByName(earlier.select("twins")).where("twins is not null").distinct()
-    others = delete_by_keys(stored, "order_id", fresh).join(groups, "twins", "left_semi").select(*stored.columns)
-    members = work_copy(fresh.withColumn("kept", F.lit(None).cast("boolean")).unionByName(others), f"{work}/twins")
-    lowest = members.where("twins is not null").groupBy(*splittable("twins")).agg(F.min("order_id").alias("_lowest"))
-    lowest = lowest.select(F.col("twins").alias("_twins"), "_lowest")
-    judged = members.join(lowest, F.col("twins") == F.col("_twins"), "left").drop("_twins")
-    now = F.col("twins").isNull() | (F.col("order_id") == F.col("_lowest"))
-    judged = judged.where(~F.col("kept").eqNullSafe(now)).withColumn("kept", now).drop("_lowest")
-    return work_copy(judged, f"{work}/changed_orders")
+    others = work_copy(rows_of_keys(rows_of_keys(stored, "twins", groups), "order_id", fresh, others=True), f"{work}/twins")
+    members = fresh.withColumn("kept", F.lit(None).cast("boolean")).unionByName(others)
+    lowest = members.where("twins is not null").groupBy(*splittable("twins")).agg(F.min("order_id").alias("_lowest"), F.count(F.lit(1)).alias("n"))
+    lowest = lowest.where("n > 1").select(F.col("twins").alias("_twins"), "_lowest")
+    lowest = work_copy(lowest, f"{work}/lowest")
+    repeated = lowest.select(F.col("_twins").alias("twins"))
+    judged = rows_of_keys(members, "twins", repeated).join(lowest, F.col("twins") == F.col("_twins")).drop("_twins")
+    single = rows_of_keys(members, "twins", repeated, others=True).withColumn("_lowest", F.col("order_id"))
+    now = F.col("order_id") == F.col("_lowest")
+    return judged.unionByName(single).where(~F.col("kept").eqNullSafe(now)).withColumn("kept", now).drop("_lowest")
 
 
 class CleanOrders:
@@ -84,14 +86,18 @@ class CleanOrders:
 
     def apply(self, load: str, orders: DataFrame) -> DataFrame:
         """Take in loaded orders; returns the cleaned orders that this added, changed or removed."""
+        self.tables.merge_parts("orders", self.schema)
         stored = self.tables.read("orders", self.schema)
-        changed = changed_orders(stored, orders, self._with_twins, f"{self.folder}/work")
-        before = stored.join(changed.select("order_id"), "order_id", "left_semi").select(*stored.columns)
+        changed = self.tables.put("orders", changed_orders(stored, orders, self._with_twins, f"{self.folder}/work"))
+        before = rows_of_keys(stored, "order_id", changed)
         changes = materialize(row_changes(self._clean(before), self._clean(changed), "order_id"), f"{self.folder}/changes/{load}")
-        self.tables.replace("orders", "order_id", changed.select("order_id"), changed)
         self.tables.commit(load)
         return changes
 
+    def changes(self, load: str) -> DataFrame:
+        """What :meth:`apply` returned for a load."""
+        return self.tables.spark.read.parquet(latest_version(self.tables.spark, f"{self.folder}/changes/{load}"))
+
 
 class SalesTable:
     """Sold lines under ``folder``, kept up to date load by load while customers and products stay as they are."""
@@ -108,6 +114,8 @@ class SalesTable:
         self.orders = _order_schema(self._with_twins(spark.createDataFrame([], SHOP_ORDERS)))
         none = spark.createDataFrame([], ORDER_ITEMS)
         self.sales = _nullable(sales_rows(none, self._of_people(spark.createDataFrame([], self.orders)), products).schema)
+        # Sales are stored as the changes that each load made.
+        self.stored = StructType([self.sales[0], StructField("change", StringType()), *self.sales[1:]])
 
     def _with_twins(self, orders: DataFrame) -> DataFrame:
         orders = orders_of_people(orders.withColumn("person", F.col("customer_id")), *self.people, column="person")
@@ -121,30 +129,31 @@ class SalesTable:
 
     def rows(self) -> DataFrame:
         """The sold lines after the last load."""
-        return self.tables.read("sales", self.sales)
+        return self.tables.read("sales", self.stored).where("change <> 'removed'").drop("change")
 
     def apply(self, load: str, orders: DataFrame, lines: DataFrame) -> DataFrame:
         """Take in loaded orders and lines; returns the sold lines that this added, changed or removed."""
         work = f"{self.folder}/work"
+        for name, schema in (("orders", self.orders), ("lines", ORDER_ITEMS), ("sales", self.stored)):
+            self.tables.merge_parts(name, schema)
         stored_orders, stored_lines = self.tables.read("orders", self.orders), self.tables.read("lines", ORDER_ITEMS)
-        changed = changed_orders(stored_orders, orders, self._with_twins, work)
-        versions = work_copy(_changed_versions(stored_lines, lines, "order_item_id"), f"{work}/new_lines")
-        others = delete_by_keys(stored_lines, "order_item_id", versions)
-        touched = others.join(changed.select("order_id"), "order_id", "left_semi").select(*versions.columns)
-        touched = work_copy(versions.unionByName(touched), f"{work}/touched_lines")
-
-        now = delete_by_keys(stored_orders, "order_id", changed).unionByName(changed)
-        after = sales_rows(touched, self._of_people(now), self.products)
-        before = self.rows().join(touched.select("order_item_id"), "order_item_id", "left_semi").select(*after.columns)
-        changes = materialize(row_changes(before, after, "order_item_id"), f"{self.folder}/changes/{load}")
-
-        self.tables.replace("orders", "order_id", changed.select("order_id"), changed)
-        self.tables.replace("lines", "order_item_id", versions.select("order_item_id"), versions)
-        current = changes.where("change <> 'removed'").select(*after.columns)
-        self.tables.replace("sales", "order_item_id", changes.select("order_item_id"), current)
+        changed = changed_orders(stored_orders, orders, lambda new: self._with_twins(work_copy(new, f"{work}/versions")), work)
+        changed = self.tables.put("orders", changed)
+        versions = self.tables.put("lines", _changed_versions(stored_lines, lines, "order_item_id"))
+        others = rows_of_keys(rows_of_keys(stored_lines, "order_id", changed), "order_item_id", versions, others=True)
+        touched = versions.unionByName(work_copy(others, f"{work}/touched_lines"))
+
+        unchanged = rows_of_keys(rows_of_keys(stored_orders, "order_id", touched), "order_id", changed, others=True)
+        after = sales_rows(touched, self._of_people(unchanged.unionByName(changed)), self.products)
+        before = rows_of_keys(self.rows(), "order_item_id", touched).select(*after.columns)
+        changes = self.tables.put("sales", row_changes(before, after, "order_item_id"))
         self.tables.commit(load)
         return changes
 
+    def changes(self, load: str) -> DataFrame:
+        """What :meth:`apply` returned for a load."""
+        return self.tables.part("sales", load)
+
 
 def _nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType) for f in schema.fields])
@@ -168,7 +177,7 @@ def _after_load(spark: SparkSession, root: str, open_table: Callable, tables: li
     table = open_table(folder) if folder else None
     loads = table.tables.loads() if table else []
     if before != after and loads[-2:] == [before, after]:
-        return spark.read.parquet(latest_version(spark, f"{folder}/changes/{after}"))
+        return table.changes(after)
     if loads[-1:] != [before]:
         folder = new_version(root)
         table = open_table(folder)

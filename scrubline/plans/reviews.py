@@ -15,14 +15,14 @@ from scrubline.functions.dates import parse_store_day, utc_day, utc_midnight_mic
 from scrubline.functions.text import is_missing, is_padded, normal_form
 from scrubline.operators.audit import Rule, audit_columns, audit_rows
 from scrubline.operators.dedupe import column_order, keep_first, latest_versions
-from scrubline.operators.integrity import chained_map, delete_by_keys, remap_foreign_key, splittable
+from scrubline.operators.integrity import chained_map, delete_by_keys, remap_few, splittable
 from scrubline.operators.repair import blank_to_null
 from scrubline.plans import retail
 from scrubline.plans.customers import alias_pairs, email_survivor_map, merge_by_email, survivor_order
 from scrubline.plans.order_items import latest_lines, numbered_returns, returns_of
 from scrubline.plans.products import clean_product_table
 from scrubline.sources.schemas import ORDER_BILLS
-from scrubline.sources.storage import job_folder, materialize
+from scrubline.sources.storage import job_folder, materialize, work_copy
 from scrubline.sources.tables import Tables, read_table
 
 
@@ -234,7 +234,7 @@ def merged_people(customers: DataFrame, folder: str) -> tuple[DataFrame, DataFra
 
 def orders_of_people(orders: DataFrame, survivors: DataFrame, aliases: DataFrame, column: str = "customer_id") -> DataFrame:
     """``orders`` with the customer id in ``column`` replaced by the one that is left after both merges."""
-    return remap_foreign_key(orders, column, chained_map(survivors, aliases))
+    return remap_few(orders, column, chained_map(survivors, aliases))
 
 
 def unified_orders(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
@@ -244,7 +244,8 @@ def unified_orders(spark: SparkSession, base_dir: str, folder: str) -> DataFrame
     both merges and the removed orders with the order kept instead.
     """
     t = Tables(spark, base_dir)
-    orders = orders_of_people(latest_versions(t.shop_orders, "order_id"), *merged_people(t.customers, folder))
+    latest = work_copy(latest_versions(t.shop_orders, "order_id"), f"{folder}/latest_orders")
+    orders = orders_of_people(latest, *merged_people(t.customers, folder))
     orders = orders.select(
         *("order_id", "customer_id", parse_store_day("order_date").alias("order_day"), "order_status"),
         blank_to_null("payment_method").alias("payment_method"),

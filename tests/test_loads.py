@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scrubline.operators.changes import with_changes
 from scrubline.plans import loads, orders, reviews
+from scrubline.sources import ranges
 from scrubline.sources.ranges import RangedTables
 from scrubline.sources.schemas import SHOP_ORDERS
 from scrubline.sources.tables import Tables
@@ -91,3 +92,16 @@ def test_jobs_go_on_from_the_stored_table(spark, own_dir):
     duckdb.sql(f"CREATE OR REPLACE TEMP TABLE o AS SELECT * FROM '{stored}' WHERE order_id % 2 = 0")
     duckdb.sql(f"COPY o TO '{stored}' (FORMAT parquet)")
     assert loads.refresh_sales_after_load(spark, own_dir).count() < first.count()
+
+
+def test_a_small_load_writes_only_changed_rows_and_many_parts_become_one(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "MANY_PARTS", 2)
+    o = Tables(spark, small_dir).shop_orders
+    table = loads.CleanOrders(spark, str(tmp_path))
+    table.apply("first", arrived(o, None, "2025-06-01"))
+    one = arrived(o, "2025-06-01", None).where("customer_id is not null").orderBy("order_id", "ingested_at").limit(1)
+    table.apply("one", one)
+    assert table.tables.part("orders", "one").count() <= 2 and len(table.tables._parts("orders")) == 2
+    table.apply("rest", arrived(o, "2025-06-01", None))
+    assert len(table.tables._parts("orders")) == 2
+    assert same_rows(table.rows(), orders.clean_orders(spark, small_dir))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scrubline.operators import bursts
+from scrubline.operators import bursts, integrity
 from scrubline.operators.audit import Rule, audit_rows, count_rules
 from scrubline.operators.dedupe import group_min_losers, keep_first, latest_versions, survivor_map
 from scrubline.operators.graph import connected_components
@@ -271,3 +271,13 @@ def test_csv_round_trip_keeps_values(spark, tmp_path):
     write_csv(strings, str(tmp_path / "s"))
     got = [r[0] for r in read_csv(spark, str(tmp_path / "s"), strings.schema).collect()]
     assert sorted(got, key=str) == sorted([" a ", "", None], key=str)
+
+
+def test_rows_of_keys_split_a_table_exactly(spark, monkeypatch):
+    # With a single word of marks most keys share a bit, so the exact join has to decide.
+    monkeypatch.setattr(integrity, "MARK_WORDS", 1)
+    table = spark.range(500).selectExpr("nullif(id % 100, 7) AS k", "id").repartition(3)
+    wanted = spark.createDataFrame([(3,), (3,), (50,), (7,), (None,), (1000,)], "k long")
+    found, rest = (integrity.rows_of_keys(table, "k", wanted, others=o).collect() for o in (False, True))
+    assert sorted(r["id"] for r in found) == sorted(i for i in range(500) if i % 100 in (3, 50))
+    assert sorted(r["id"] for r in found + rest) == list(range(500))
